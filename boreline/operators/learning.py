@@ -32,8 +32,10 @@ def rop_model(rows: DataFrame, features=DRILLING_FEATURES, seed: int = 7) -> Dat
     train = data.where(~held_out())
     test = data.where(held_out())
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    model = GBTRegressor(featuresCol="features", labelCol="rop", maxIter=40, maxDepth=5,
-                         seed=seed).fit(assembler.transform(train))
+    # Absolute loss fits the conditional median, which is what mean absolute
+    # error rewards, and keeps no-data readings from pulling the trees.
+    model = GBTRegressor(featuresCol="features", labelCol="rop", lossType="absolute", maxIter=40,
+                         maxDepth=5, seed=seed).fit(assembler.transform(train))
     mean_rop = train.agg(F.avg("rop")).first()[0]
     scored = model.transform(assembler.transform(test))
     return scored.groupBy("well_info_id").agg(
