@@ -201,3 +201,5 @@ SELECT 'sensor_only', api, well_info_id, NULL::VARCHAR,
 UNION ALL
 SELECT 'header_only', wellida, NULL::BIGINT, idwell,
        k IS NOT NULL AND k IN (SELECT k FROM so WHERE k IS NOT NULL) FROM ho"""
+
+SECTION_WINDOW_TABLE_SQL = _S.with_ctes(_S.WINDOWS, body="SELECT * FROM windows")
