@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boreline.functions.columns import on_bottom
 from boreline.operators import cleaning, phases
+from boreline.session import checkpoint_root
 from boreline.sources.tables import read_table
 
 # Time that closes open phases in scheduled reports, fixed so reruns agree.
@@ -57,12 +58,35 @@ class Inputs:
         return phases.curve_lateral_window(self.catalog(phases.CURVE_LATERAL_SECTIONS), self.as_of)
 
     def windows(self, section: str | None = None) -> DataFrame:
-        inter = self.intermediate_window() if section in (None, "intermediate") else None
-        cl = self.curve_lateral_window() if section in (None, "curve_lateral") else None
-        return phases.section_windows(inter, cl)
+        """Drilling windows, materialized once per job: they feed several branches."""
+        key = f"_windows_{section}"
+        if key not in self._cache:
+            inter = self.intermediate_window() if section in (None, "intermediate") else None
+            cl = self.curve_lateral_window() if section in (None, "curve_lateral") else None
+            self._cache[key] = self._materialize(phases.section_windows(inter, cl))
+        return self._cache[key]
 
     def window_rows(self, section: str | None = None) -> DataFrame:
-        return phases.rows_in_windows(self.clean_traces(), self.windows(section))
+        """Clean readings inside the windows, materialized once per job.
+
+        Profiles and best-day passes read these rows several times (numbering,
+        bounds, joins); a checkpoint under ``spark.checkpoint.dir`` computes
+        the cleaning shuffle and the window join once and cuts the lineage,
+        so a lost executor does not replay them either.
+        """
+        key = f"_rows_{section}"
+        if key not in self._cache:
+            self._cache[key] = self._materialize(
+                phases.rows_in_windows(self.clean_traces(), self.windows(section)))
+        return self._cache[key]
+
+    def on_bottom_rows(self, condition) -> DataFrame:
+        """Clean on-bottom readings of whole wells, materialized once per job."""
+        return self._materialize(self.clean_traces().where(condition))
+
+    def _materialize(self, df: DataFrame) -> DataFrame:
+        checkpoint_root(self.spark)
+        return df.checkpoint()
 
 
 def section_on_bottom(section: str):

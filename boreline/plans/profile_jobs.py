@@ -42,7 +42,7 @@ def on_bottom_traces(spark: SparkSession, source_dir: str, states=ROTATING_STATE
 def trace_rolling_mean(spark: SparkSession, source_dir: str, window_rows: int = 90,
                        digits: int | None = REPORT_DIGITS) -> DataFrame:
     """Trailing means of ROP, weight on bit and rotary speed over on-bottom readings."""
-    rows = Inputs(spark, source_dir).clean_traces().where(on_bottom(ROTATING_STATES))
+    rows = _on_bottom_rows(spark, source_dir)
     channels = ["rop", "wt_on_bit", "rotary"]
     smoothed = profiles.smooth_on_bottom(rows.select(*WELL, "timepoint", "hole_depth", *channels),
                                          WELL, channels, window_rows, suffix="_avg")
@@ -61,7 +61,7 @@ def trace_depth_progress(spark: SparkSession, source_dir: str, lag_rows: int = L
 
 
 def _on_bottom_rows(spark, source_dir):
-    return Inputs(spark, source_dir).clean_traces().where(on_bottom(ROTATING_STATES))
+    return Inputs(spark, source_dir).on_bottom_rows(on_bottom(ROTATING_STATES))
 
 
 def on_bottom_depth_bounds(spark: SparkSession, source_dir: str, bin_size: int = 90) -> DataFrame:
