@@ -102,12 +102,23 @@ def trailing_means(df: DataFrame, keys: Sequence[str], channels: Sequence[str],
     spread = df.withColumn("_block", F.explode(blocks))
     frame = (Window.partitionBy(*keys, "_block").orderBy(pos_col)
              .rowsBetween(-(window_rows - 1), 0))
+    ordered = Window.partitionBy(*keys, "_block").orderBy(pos_col)
+    running = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    # Missing values in a frame are counted by differencing exact integer
+    # running counts, so only the mean needs the sliding frame.
     smoothed = spread
     for ch in channels:
         smoothed = smoothed.withColumn(
-            f"{ch}{suffix}",
-            F.when(F.count(ch).over(frame) == window_rows, F.avg(ch).over(frame)))
-    return smoothed.where(F.col("_block") == own_block).drop("_block")
+            f"_nulls_{ch}", F.sum(F.col(ch).isNull().cast("long")).over(running))
+    for ch in channels:
+        in_frame = F.col(f"_nulls_{ch}") - F.coalesce(
+            F.lag(f"_nulls_{ch}", window_rows).over(ordered), F.lit(0))
+        smoothed = smoothed.withColumn(f"_frame_nulls_{ch}", in_frame)
+    for ch in channels:
+        full = (pos >= window_rows) & (F.col(f"_frame_nulls_{ch}") == 0)
+        smoothed = smoothed.withColumn(f"{ch}{suffix}", F.when(full, F.avg(ch).over(frame)))
+    helpers = [f"_nulls_{ch}" for ch in channels] + [f"_frame_nulls_{ch}" for ch in channels]
+    return smoothed.where(F.col("_block") == own_block).drop("_block", *helpers)
 
 
 def asof_previous(probes: DataFrame, bases: DataFrame, keys: Sequence[str], probe_time: str,
