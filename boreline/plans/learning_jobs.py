@@ -13,7 +13,7 @@ ANOMALY_CHANNELS = ["rop", "wt_on_bit", "rotary", "diff_press", "pressure", "pum
 
 
 def rop_model_by_section(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
-    """Predict on-bottom curve-lateral ROP from six channels, judged on held-out wells."""
+    """Predict on-bottom curve-lateral ROP from six channels, evaluated on held-out wells."""
     rows = (Inputs(spark, source_dir, as_of).window_rows("curve_lateral")
             .where(section_on_bottom("curve_lateral")))
     for c in ["rop", *learning.DRILLING_FEATURES]:
@@ -22,7 +22,7 @@ def rop_model_by_section(spark: SparkSession, source_dir: str, as_of=REPORT_AS_O
 
 
 def on_bottom_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Tell on-bottom readings from off-bottom ones by channels alone, judged on held-out wells."""
+    """Tell on-bottom readings from off-bottom ones by channels alone, evaluated on held-out wells."""
     rows = Inputs(spark, source_dir).clean_traces()
     for c in ["rsup", "rsub", *learning.DRILLING_FEATURES]:
         rows = rows.where(F.col(c).isNotNull())
