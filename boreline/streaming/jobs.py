@@ -64,6 +64,20 @@ def quarantine_from_states(states: DataFrame) -> DataFrame:
             .select(*TRACE_COLUMNS, reason.alias("reason")))
 
 
+def replace_wells(result: DataFrame, wells: DataFrame, path: str) -> None:
+    """Replace the partitions of ``wells`` in a table partitioned by well.
+
+    Wells without result rows get one marker row of NULLs, since a dynamic
+    overwrite with no rows would leave their old partition in place.
+    """
+    result = result.checkpoint()
+    markers = wells.join(result.select("well_info_id").distinct(), "well_info_id", "left_anti")
+    filler = markers.select("well_info_id", *[F.lit(None).cast(f.dataType).alias(f.name)
+                                              for f in result.schema.fields
+                                              if f.name != "well_info_id"])
+    _write_partitions(result.unionByName(filler), path, ["well_info_id"])
+
+
 def _watch_target(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """The folder to watch and a file-name filter for a file or folder path."""
     jvm = spark.sparkContext._jvm
@@ -78,12 +92,16 @@ class TraceIngest:
     """State folder and batch logic of one trace ingest."""
 
     def __init__(self, spark: SparkSession, out_dir: str, hourly: bool = False,
-                 stalls_min_seconds: int | None = None):
+                 stalls_min_seconds: int | None = None, per_well: dict | None = None):
+        """``per_well`` maps a table name to a function of the touched wells' clean
+        readings; its result (keyed by ``well_info_id``) replaces those wells'
+        partitions of that table after every batch."""
         checkpoint_root(spark)
         self.spark = spark
         self.out = out_dir.rstrip("/")
         self.hourly = hourly
         self.stalls_min_seconds = stalls_min_seconds
+        self.per_well = per_well or {}
 
     @property
     def rows_path(self) -> str:
@@ -109,6 +127,11 @@ class TraceIngest:
             self._refresh_hourly(touched)
         if self.stalls_min_seconds is not None:
             self._refresh_stalls(touched)
+        if self.per_well:
+            wells = touched.select("well_info_id").distinct()
+            clean = self.clean().join(wells, "well_info_id", "left_semi")
+            for name, compute in self.per_well.items():
+                replace_wells(compute(clean), wells, f"{self.out}/{name}")
 
     def _refresh_hourly(self, touched: DataFrame) -> None:
         clean = clean_from_states(self.states().join(touched, PART, "left_semi"))
@@ -134,6 +157,9 @@ class TraceIngest:
         _write_partitions(alerts.unionByName(filler).checkpoint(), f"{self.out}/alerts",
                           ["well_info_id"])
 
+    def per_well_table(self, name: str, marker_col: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.out}/{name}").where(F.col(marker_col).isNotNull())
+
     def alerts(self) -> DataFrame:
         return (self.spark.read.parquet(f"{self.out}/alerts").where(F.col("start_time").isNotNull())
                 .select("well_info_id", "start_time", "end_time", "hole_depth", "readings"))
@@ -182,3 +208,112 @@ def stream_stalled_drilling_alerts(spark: SparkSession, source_dir: str, min_sec
                          stalls_min_seconds=min_seconds)
     ingest.run(table_path(source_dir, "traces"))
     return ingest.alerts()
+
+
+def _curve_lateral_windows(spark: SparkSession, source_dir: str, as_of) -> DataFrame:
+    from boreline.plans.inputs import Inputs
+    return Inputs(spark, source_dir, as_of).windows("curve_lateral")
+
+
+def stream_best_24h_footage(spark: SparkSession, source_dir: str, as_of=None,
+                            lag_rows: int = 86_400, out_dir: str | None = None) -> DataFrame:
+    """Best curve-lateral 24-hour footage per well, kept current as readings stream in.
+
+    The well, job and phase tables are read as they stand.  After each batch
+    the touched wells' best day is recomputed from all their clean readings
+    inside the window, so late readings move positions and can change an
+    earlier best; other wells' rows are not rewritten.
+    """
+    from boreline.operators import footage, phases
+    from boreline.plans.inputs import REPORT_AS_OF
+    windows = _curve_lateral_windows(spark, source_dir, as_of or REPORT_AS_OF)
+    keys = ["well_info_id", "section"]
+
+    def best(clean: DataFrame) -> DataFrame:
+        rows = phases.rows_in_windows(clean, windows)
+        return footage.best_footage(footage.numbered_depths(rows, keys), keys, lag_rows).drop("best_pos")
+
+    ingest = TraceIngest(spark, out_dir or fresh_output_dir(spark, "best_day_stream"),
+                         per_well={"best_24h": best})
+    ingest.run(table_path(source_dir, "traces"))
+    return ingest.per_well_table("best_24h", "section").select(
+        "well_info_id", "section", "best_footage", "start_depth", "end_depth", "end_time")
+
+
+def stream_curve_lateral_profile(spark: SparkSession, source_dir: str, as_of=None,
+                                 out_dir: str | None = None, digits: int | None = 6) -> DataFrame:
+    """Curve-lateral depth profile of every well, kept current as readings stream in.
+
+    Smoothing and bin edges depend on every reading of a well, so a batch
+    replaces the whole profile of each well it touched, computed from all of
+    that well's clean readings; untouched wells keep their stored rows.
+    """
+    from boreline.functions.columns import round_doubles
+    from boreline.operators import phases, profiles
+    from boreline.plans.inputs import REPORT_AS_OF, section_on_bottom
+    windows = _curve_lateral_windows(spark, source_dir, as_of or REPORT_AS_OF)
+    channels = profiles.PROFILE_CHANNELS
+
+    def profile(clean: DataFrame) -> DataFrame:
+        rows = phases.rows_in_windows(clean, windows).where(section_on_bottom("curve_lateral"))
+        prof = profiles.cumulative_time(profiles.depth_profile(rows, ["well_info_id"], channels),
+                                        ["well_info_id"]).drop("hours")
+        prof = prof.join(windows.select("well_info_id", "well_name"), "well_info_id")
+        return round_doubles(prof, [*channels, "time"], digits).select(
+            "well_info_id", "depth", *channels, "time", "well_name")
+
+    ingest = TraceIngest(spark, out_dir or fresh_output_dir(spark, "profile_stream"),
+                         per_well={"profile": profile})
+    ingest.run(table_path(source_dir, "traces"))
+    return ingest.per_well_table("profile", "depth").select(
+        "well_info_id", "depth", *channels, "time", "well_name")
+
+
+def stream_phase_window_refresh(spark: SparkSession, source_dir: str, as_of=None,
+                                out_dir: str | None = None) -> DataFrame:
+    """Drilling windows kept current as phase versions stream in.
+
+    Each batch folds its versions into the current-phase table (the newest
+    ``sysmoddate`` per phase id wins, so replays and late old versions change
+    nothing) and rebuilds the window table from it; windows that a new
+    version removes disappear.  Both tables are small next to the readings.
+    """
+    from boreline.operators import cleaning, phases
+    from boreline.plans.inputs import REPORT_AS_OF
+    from boreline.sources.tables import read_table
+    out = (out_dir or fresh_output_dir(spark, "window_stream")).rstrip("/")
+    well_info = read_table(spark, source_dir, "well_info")
+    header = read_table(spark, source_dir, "well_header")
+    job = read_table(spark, source_dir, "job")
+    close_at = as_of or REPORT_AS_OF
+    state = {"current": None}
+
+    def load_current():
+        if state["current"] is not None:
+            return state["current"]
+        try:
+            return spark.read.schema(SCHEMAS["job_phase"]).parquet(f"{out}/phases")
+        except Exception:
+            return None
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        previous = load_current()
+        merged = batch if previous is None else previous.unionByName(batch)
+        current = cleaning.job_phase_current(merged).checkpoint()
+        current.write.mode("overwrite").parquet(f"{out}/phases")
+        state["current"] = current
+        inter = phases.intermediate_window(phases.phase_catalog(
+            well_info, phases.phase_job_rows(header, job, current, phases.INTERMEDIATE_SECTIONS)), close_at)
+        cl = phases.curve_lateral_window(phases.phase_catalog(
+            well_info, phases.phase_job_rows(header, job, current, phases.CURVE_LATERAL_SECTIONS)), close_at)
+        phases.section_windows(inter, cl).write.mode("overwrite").parquet(f"{out}/windows")
+
+    folder, pattern = _watch_target(spark, table_path(source_dir, "job_phase"))
+    reader = spark.readStream.schema(SCHEMAS["job_phase"])
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    query = (reader.parquet(folder).writeStream.foreachBatch(process)
+             .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(f"{out}/windows").select(
+        "well_info_id", "section", "well_name", "start_time", "end_time")

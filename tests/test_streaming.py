@@ -37,3 +37,72 @@ def test_ingest_with_restart_equals_batch(spark, odd_dir, scratch):
     hourly = trace_jobs.hourly_channel_stats(spark, odd_dir, digits=None)
     got_h = ingest.hourly_stats()
     assert got_h.count() == hourly.count()
+
+
+def _feed(spark, source_dir, table, folder, parts, order_col=None):
+    import os
+    raw = spark.read.parquet(f"{source_dir}/{table}.parquet")
+    if order_col:
+        # Newest versions first: later batches bring older versions.
+        ranked = raw.withColumn("_p", F.when(F.col(order_col) >= F.lit("2025-01-01").cast("timestamp_ntz"),
+                                             0).otherwise(1))
+    else:
+        ranked = raw.withColumn("_p", (F.rand(3) * parts).cast("int"))
+    os.makedirs(folder, exist_ok=True)
+    paths = []
+    for p in range(parts):
+        part = f"{folder}/../stage-{table}-{p}"
+        ranked.where(F.col("_p") == p).drop("_p").coalesce(1).write.mode("overwrite").parquet(part)
+        paths.append(part)
+    return paths
+
+
+def _copy_in(part, feed, tag):
+    import os
+    for f in os.listdir(part):
+        if f.endswith(".parquet"):
+            shutil.copy(os.path.join(part, f), os.path.join(feed, f"{tag}-{f}"))
+
+
+def test_best_day_stream_equals_batch(spark, sf001, scratch):
+    from boreline.plans import footage_jobs
+    from boreline.operators import footage, phases
+    from boreline.plans.inputs import REPORT_AS_OF, Inputs
+    feed = f"{scratch}/feed"
+    windows = Inputs(spark, sf001, REPORT_AS_OF).windows("curve_lateral")
+    keys = ["well_info_id", "section"]
+
+    def best(clean):
+        rows = phases.rows_in_windows(clean, windows)
+        return footage.best_footage(footage.numbered_depths(rows, keys), keys, 100).drop("best_pos")
+
+    parts = _feed(spark, sf001, "traces", feed, 2)
+    ingest = TraceIngest(spark, f"{scratch}/state", per_well={"best_24h": best})
+    for i, part in enumerate(parts):
+        _copy_in(part, feed, i)
+        ingest.run(feed)
+    got = ingest.per_well_table("best_24h", "section").select(
+        "well_info_id", "section", "best_footage", "start_depth", "end_depth", "end_time")
+    exp = footage_jobs.best_24h_footage(spark, sf001, lag_rows=100).where(F.col("section") == "curve_lateral")
+    assert exp.count() > 0
+    assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+
+
+def test_phase_window_stream_ignores_late_old_versions(spark, sf001, scratch):
+    import os
+    from boreline.plans import phase_jobs
+    from boreline.streaming import jobs
+    feed = f"{scratch}/phases"
+    os.makedirs(feed)
+    parts = _feed(spark, sf001, "job_phase", feed, 2, order_col="sysmoddate")
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    for t in ["well_info", "well_header", "job"]:
+        shutil.copy(f"{sf001}/{t}.parquet", f"{src}/{t}.parquet")
+    os.makedirs(f"{src}/job_phase.parquet")
+    out = f"{scratch}/win"
+    for i, part in enumerate(parts):
+        _copy_in(part, f"{src}/job_phase.parquet", i)
+        got = jobs.stream_phase_window_refresh(spark, src, out_dir=out)
+    exp = phase_jobs.section_window_table(spark, sf001)
+    assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
