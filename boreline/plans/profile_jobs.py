@@ -60,6 +60,12 @@ def trace_depth_progress(spark: SparkSession, source_dir: str, lag_rows: int = L
                     (F.col("hole_depth") - F.col("_earlier")).alias("depth_progress")))
 
 
+def hole_depth_monotone_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each clean reading with the closest never-decreasing depth series of its well."""
+    from boreline.operators.monotone import monotone_fit
+    return monotone_fit(Inputs(spark, source_dir).clean_traces(), WELL)
+
+
 def _on_bottom_rows(spark, source_dir):
     return Inputs(spark, source_dir).on_bottom_rows(on_bottom(ROTATING_STATES))
 
