@@ -26,21 +26,26 @@ def traces_clean(traces: DataFrame) -> DataFrame:
     repeats count once, and a (well, second) still carried by two different
     rows is dropped entirely.  One hash aggregation on (well, second) does
     all of it: per column, the key keeps its value only when every copy
-    agrees (same minimum and maximum, and either all or none NULL).  The
+    agrees (same minimum and maximum, NULL counted as a value).  The
     aggregation key includes the second, so one busy well is spread over
-    all tasks, and every aggregate is fixed-width, so the partial
+    all tasks, and the twenty aggregates are fixed-width, so the partial
     aggregation before the shuffle runs in generated code.
     """
     rows = finite_readings(traces).where(F.col("hole_depth").isNotNull())
-    aggs = [F.count(F.lit(1)).alias("_n")]
+    # After the NaN rule no reading is NaN, so NaN can stand for NULL: Spark
+    # orders NaN above every number and treats NaN = NaN as true, so a column
+    # agrees across copies exactly when its minimum equals its maximum.
+    aggs = []
     for c in TRACE_VALUE_COLUMNS:
-        aggs += [F.count(c).alias(f"_nn_{c}"), F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}")]
+        marked = F.coalesce(F.col(c), F.lit(float("nan")))
+        aggs += [F.min(marked).alias(f"_lo_{c}"), F.max(marked).alias(f"_hi_{c}")]
     grouped = rows.groupBy(*KEY).agg(*aggs)
     agree = F.lit(True)
     for c in TRACE_VALUE_COLUMNS:
-        nn, lo, hi = F.col(f"_nn_{c}"), F.col(f"_lo_{c}"), F.col(f"_hi_{c}")
-        agree = agree & ((nn == 0) | ((nn == F.col("_n")) & (lo == hi)))
-    return grouped.where(agree).select(*KEY, *[F.col(f"_lo_{c}").alias(c) for c in TRACE_VALUE_COLUMNS])
+        agree = agree & (F.col(f"_lo_{c}") == F.col(f"_hi_{c}"))
+    return grouped.where(agree).select(
+        *KEY, *[F.when(F.isnan(f"_lo_{c}"), F.lit(None).cast("double")).otherwise(F.col(f"_lo_{c}")).alias(c)
+                for c in TRACE_VALUE_COLUMNS])
 
 
 def trace_quarantine(traces: DataFrame) -> DataFrame:
