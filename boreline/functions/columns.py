@@ -64,6 +64,22 @@ def nan_count_deep(c: Column, dtype: T.DataType) -> Column:
     return F.lit(0).cast("long")
 
 
+# Readings are summed as exact decimals: sums then do not depend on the order
+# in which tasks add them, and a frame of zeros sums to exactly zero.
+EXACT = "decimal(38,12)"
+
+
+def exact(c: str | Column) -> Column:
+    return col_of(c).cast(EXACT)
+
+
+def exact_mean(c: str | Column) -> Column:
+    """Mean of the non-NULL values from an exact decimal sum, as a double."""
+    c = col_of(c)
+    n = F.count(c)
+    return F.when(n > 0, F.sum(exact(c)).cast("double") / n)
+
+
 def on_bottom(states: Iterable[float] = (1,), min_diff_press: float | None = None) -> Column:
     """Bit on bottom by rig-state codes: rsup = 1 and rsub in ``states``.
 

@@ -68,11 +68,12 @@ def bin_grid(bounds: DataFrame, keys: Sequence[str], bin_size: int = 90) -> Data
 
 
 def smooth_on_bottom(on_bottom_rows: DataFrame, keys: Sequence[str], channels: Sequence[str],
-                     window_rows: int = 90, suffix: str = "", block_rows: int = 100_000) -> DataFrame:
+                     window_rows: int = 90, suffix: str = "", block_rows: int = 100_000,
+                     keep_sums: bool = False) -> DataFrame:
     """Trailing ``window_rows`` means of the channels over each key's on-bottom readings."""
     numbered = sequence_rows(on_bottom_rows, keys, "timepoint", pos_col="pos")
     return trailing_means(numbered, keys, channels, window_rows, pos_col="pos",
-                          block_rows=block_rows, suffix=suffix)
+                          block_rows=block_rows, suffix=suffix, keep_sums=keep_sums)
 
 
 def depth_profile(on_bottom_rows: DataFrame, keys: Sequence[str],
@@ -85,13 +86,19 @@ def depth_profile(on_bottom_rows: DataFrame, keys: Sequence[str],
     """
     keys = list(keys)
     rows = on_bottom_rows.select(*keys, "timepoint", "hole_depth", *channels)
-    smoothed = smooth_on_bottom(rows, keys, channels, window_rows, block_rows=block_rows)
+    smoothed = smooth_on_bottom(rows, keys, channels, window_rows, block_rows=block_rows,
+                                keep_sums=True)
     bounds = depth_bounds(rows, keys, bin_size).where(F.col("bins") >= 1)
     binned = (smoothed.join(bounds.select(*keys, "depth_in", "bins"), keys)
               .withColumn("bin", bin_of(F.col("hole_depth"), F.col("depth_in"), F.col("bins"),
                                         bin_size))
               .where(F.col("bin").isNotNull()))
-    means = binned.groupBy(*keys, "bin").agg(*[F.avg(c).alias(c) for c in channels])
+    # A bin's mean of smoothed values is the sum of the exact frame sums over
+    # window_rows times the number of smoothed values.
+    means = binned.groupBy(*keys, "bin").agg(*[
+        F.when(F.count(f"{c}_frame_sum") > 0,
+               F.sum(f"{c}_frame_sum").cast("double")
+               / (F.count(f"{c}_frame_sum") * window_rows)).alias(c) for c in channels])
     grid = bin_grid(bounds, keys, bin_size).select(*keys, "bin", "depth")
     return grid.join(means, [*keys, "bin"], "left").select(*keys, "depth", *channels)
 

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boreline.functions.columns import truncate_ntz
+from boreline.functions.columns import EXACT, exact, truncate_ntz
 
 CHUNK = "_chunk"
 
@@ -81,7 +81,7 @@ def running_total(df: DataFrame, keys: Sequence[str], value_col: str, out_col: s
 
 def trailing_means(df: DataFrame, keys: Sequence[str], channels: Sequence[str],
                    window_rows: int, pos_col: str = "pos", block_rows: int = 100_000,
-                   suffix: str = "") -> DataFrame:
+                   suffix: str = "", keep_sums: bool = False) -> DataFrame:
     """Mean of each channel over this row and the ``window_rows - 1`` rows before it.
 
     The mean is NULL unless all ``window_rows`` values are present, so the
@@ -89,7 +89,12 @@ def trailing_means(df: DataFrame, keys: Sequence[str], channels: Sequence[str],
     blocks of ``block_rows`` positions; each block also receives the last
     ``window_rows - 1`` rows of the block before it, so every frame is
     complete inside one block and no task holds more than
-    ``block_rows + window_rows - 1`` rows.  The result is exact.
+    ``block_rows + window_rows - 1`` rows.
+
+    Frame sums are differences of running sums taken in exact decimals, so
+    each row costs a constant amount of work and the result does not depend
+    on summation order; a frame of zeros sums to exactly zero.  With
+    ``keep_sums`` the exact frame sum is kept as ``<channel>_frame_sum``.
     """
     if window_rows < 1 or block_rows < window_rows:
         raise ValueError("need 1 <= window_rows <= block_rows")
@@ -100,25 +105,27 @@ def trailing_means(df: DataFrame, keys: Sequence[str], channels: Sequence[str],
     blocks = F.when(F.lit(window_rows > 1) & in_tail,
                     F.array(own_block, own_block + 1)).otherwise(F.array(own_block))
     spread = df.withColumn("_block", F.explode(blocks))
-    frame = (Window.partitionBy(*keys, "_block").orderBy(pos_col)
-             .rowsBetween(-(window_rows - 1), 0))
     ordered = Window.partitionBy(*keys, "_block").orderBy(pos_col)
     running = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    # Missing values in a frame are counted by differencing exact integer
-    # running counts, so only the mean needs the sliding frame.
-    smoothed = spread
+    out = spread
     for ch in channels:
-        smoothed = smoothed.withColumn(
-            f"_nulls_{ch}", F.sum(F.col(ch).isNull().cast("long")).over(running))
+        out = (out.withColumn(f"_nulls_{ch}", F.sum(F.col(ch).isNull().cast("long")).over(running))
+                  .withColumn(f"_sum_{ch}", F.coalesce(F.sum(exact(ch)).over(running),
+                                                       F.lit(0).cast(EXACT))))
+    helpers = []
     for ch in channels:
-        in_frame = F.col(f"_nulls_{ch}") - F.coalesce(
-            F.lag(f"_nulls_{ch}", window_rows).over(ordered), F.lit(0))
-        smoothed = smoothed.withColumn(f"_frame_nulls_{ch}", in_frame)
+        nulls = F.col(f"_nulls_{ch}") - F.coalesce(F.lag(f"_nulls_{ch}", window_rows).over(ordered),
+                                                   F.lit(0))
+        total = F.col(f"_sum_{ch}") - F.coalesce(F.lag(f"_sum_{ch}", window_rows).over(ordered),
+                                                 F.lit(0).cast(EXACT))
+        full = (pos >= window_rows) & (nulls == 0)
+        out = out.withColumn(f"{ch}_frame_sum", F.when(full, total))
+        helpers += [f"_nulls_{ch}", f"_sum_{ch}"]
     for ch in channels:
-        full = (pos >= window_rows) & (F.col(f"_frame_nulls_{ch}") == 0)
-        smoothed = smoothed.withColumn(f"{ch}{suffix}", F.when(full, F.avg(ch).over(frame)))
-    helpers = [f"_nulls_{ch}" for ch in channels] + [f"_frame_nulls_{ch}" for ch in channels]
-    return smoothed.where(F.col("_block") == own_block).drop("_block", *helpers)
+        out = out.withColumn(f"{ch}{suffix}", F.col(f"{ch}_frame_sum").cast("double") / window_rows)
+    if not keep_sums:
+        helpers += [f"{ch}_frame_sum" for ch in channels]
+    return out.where(F.col("_block") == own_block).drop("_block", *helpers)
 
 
 def asof_previous(probes: DataFrame, bases: DataFrame, keys: Sequence[str], probe_time: str,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boreline.functions.columns import on_bottom, seconds_between, truncate_ntz
+from boreline.functions.columns import exact_mean, on_bottom, seconds_between, truncate_ntz
 from boreline.operators.series import running_total, sequence_rows
 from boreline.sources.schemas import TRACE_VALUE_COLUMNS
 
@@ -29,7 +29,7 @@ def hourly_channel_stats(clean: DataFrame) -> DataFrame:
     return hour.groupBy(*WELL, "hour").agg(
         F.count(F.lit(1)).alias("readings"), F.count(F.when(ob, 1)).alias("on_bottom_readings"),
         F.max("hole_depth").alias("max_depth"),
-        *[F.avg(F.when(ob, F.col(c))).alias(f"avg_{c}") for c in ["rop", "wt_on_bit", "rotary", "diff_press"]])
+        *[exact_mean(F.when(ob, F.col(c))).alias(f"avg_{c}") for c in ["rop", "wt_on_bit", "rotary", "diff_press"]])
 
 
 def daily_drilling_summary(clean: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def daily_drilling_summary(clean: DataFrame) -> DataFrame:
     return (day.groupBy(*WELL, "day").agg(
                 F.count(F.lit(1)).alias("readings"), F.count(F.when(ob, 1)).alias("on_bottom_readings"),
                 F.min("hole_depth").alias("min_depth"), F.max("hole_depth").alias("max_depth"),
-                F.avg(F.when(ob, F.col("rop"))).alias("avg_rop_on_bottom"))
+                exact_mean(F.when(ob, F.col("rop"))).alias("avg_rop_on_bottom"))
             .select(*WELL, "day", "readings", "on_bottom_readings", "min_depth", "max_depth",
                     (F.col("max_depth") - F.col("min_depth")).alias("footage"), "avg_rop_on_bottom"))
 

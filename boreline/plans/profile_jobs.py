@@ -193,7 +193,7 @@ ON_BOTTOM_TRACES_SQL = _S.with_ctes(_S.CLEAN, body=f"SELECT * FROM clean WHERE {
 
 TRACE_ROLLING_MEAN_SQL = _S.with_ctes(_S.CLEAN, body=f"""
 SELECT well_info_id, timepoint, hole_depth,
-       {', '.join(_S.r6(f'CASE WHEN count({c}) OVER w = 90 THEN avg({c}) OVER w END') + f' AS {c}_avg'
+       {', '.join(_S.r6(f'CASE WHEN count({c}) OVER w = 90 THEN (sum({c}::DECIMAL(38,12)) OVER w)::DOUBLE / 90 END') + f' AS {c}_avg'
                   for c in ['rop', 'wt_on_bit', 'rotary'])}
 FROM clean WHERE {_OB}
 WINDOW w AS (PARTITION BY well_info_id ORDER BY timepoint ROWS BETWEEN 89 PRECEDING AND CURRENT ROW)""")

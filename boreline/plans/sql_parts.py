@@ -112,8 +112,11 @@ def with_ctes(*blocks: str, body: str) -> str:
 def profile(rows: str, on_bottom: str, channels, keys="well_info_id", prefix="p") -> str:
     """Depth-profile blocks over ``rows``: ``{prefix}_out`` holds key, depth, bin and means."""
     sm = ", ".join(
-        f"CASE WHEN count({c}) OVER w = 90 THEN avg({c}) OVER w END AS {c}" for c in channels)
-    means = ", ".join(f"avg({c}) AS {c}" for c in channels)
+        f"CASE WHEN count({c}) OVER w = 90 THEN sum({c}::DECIMAL(38,12)) OVER w END AS {c}"
+        for c in channels)
+    means = ", ".join(
+        f"CASE WHEN count({c}) > 0 THEN sum({c})::DOUBLE / (90 * count({c})) END AS {c}"
+        for c in channels)
     picks = ", ".join(f"a.{c}" for c in channels)
     return f"""
 {prefix}_ob AS (SELECT * FROM {rows} WHERE {on_bottom}),
@@ -159,3 +162,9 @@ def best(num: str, name: str, lag: int, keys="well_info_id, section") -> str:
 def r6(c: str) -> str:
     """Reporting precision used by the jobs, infinities kept."""
     return f"CASE WHEN isinf({c}) OR isnan({c}) THEN {c} ELSE round({c}, 6) END"
+
+
+def exact_avg(expr: str) -> str:
+    """Mean from an exact decimal sum, as the jobs compute it."""
+    return (f"CASE WHEN count({expr}) > 0 "
+            f"THEN sum(({expr})::DECIMAL(38,12))::DOUBLE / count({expr}) END")

@@ -68,7 +68,7 @@ HOURLY_CHANNEL_STATS_SQL = _S.with_ctes(_S.CLEAN, body=f"""
 SELECT well_info_id, date_trunc('hour', timepoint) AS hour, count(*) AS readings,
        count(*) FILTER (WHERE rsup = 1 AND rsub = 1) AS on_bottom_readings,
        max(hole_depth) AS max_depth,
-       {', '.join(_S.r6(f'avg({c}) FILTER (WHERE rsup = 1 AND rsub = 1)') + f' AS avg_{c}'
+       {', '.join(_S.r6(_S.exact_avg(f'CASE WHEN rsup = 1 AND rsub = 1 THEN {c} END')) + f' AS avg_{c}'
                   for c in ['rop', 'wt_on_bit', 'rotary', 'diff_press'])}
 FROM clean GROUP BY well_info_id, date_trunc('hour', timepoint)""")
 
@@ -77,7 +77,7 @@ SELECT well_info_id, timepoint::DATE AS day, count(*) AS readings,
        count(*) FILTER (WHERE rsup = 1 AND rsub = 1) AS on_bottom_readings,
        min(hole_depth) AS min_depth, max(hole_depth) AS max_depth,
        max(hole_depth) - min(hole_depth) AS footage,
-       {_S.r6('avg(rop) FILTER (WHERE rsup = 1 AND rsub = 1)')} AS avg_rop_on_bottom
+       {_S.r6(_S.exact_avg('CASE WHEN rsup = 1 AND rsub = 1 THEN rop END'))} AS avg_rop_on_bottom
 FROM clean GROUP BY well_info_id, timepoint::DATE""")
 
 TRACE_GAP_REPORT_SQL = _S.with_ctes(_S.CLEAN, """
