@@ -66,19 +66,23 @@ def hole_depth_monotone_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     return monotone_fit(Inputs(spark, source_dir).clean_traces(), WELL)
 
 
-def _on_bottom_rows(spark, source_dir):
-    return Inputs(spark, source_dir).on_bottom_rows(on_bottom(ROTATING_STATES))
+def _on_bottom_rows(spark, source_dir, reused: bool = True):
+    """Clean on-bottom readings; materialized when the job reads them more than once."""
+    inp = Inputs(spark, source_dir)
+    if reused:
+        return inp.on_bottom_rows(on_bottom(ROTATING_STATES))
+    return inp.clean_traces().where(on_bottom(ROTATING_STATES))
 
 
 def on_bottom_depth_bounds(spark: SparkSession, source_dir: str, bin_size: int = 90) -> DataFrame:
     """Per well, first and last on-bottom depth in time order and the full bins between."""
-    return profiles.depth_bounds(_on_bottom_rows(spark, source_dir), WELL, bin_size).select(
+    return profiles.depth_bounds(_on_bottom_rows(spark, source_dir, False), WELL, bin_size).select(
         *WELL, "depth_in", "depth_out", "bins", "on_bottom_rows")
 
 
 def profile_bin_grid(spark: SparkSession, source_dir: str, bin_size: int = 90) -> DataFrame:
     """Every depth bin of every well's profile, empty ones included."""
-    bounds = profiles.depth_bounds(_on_bottom_rows(spark, source_dir), WELL, bin_size)
+    bounds = profiles.depth_bounds(_on_bottom_rows(spark, source_dir, False), WELL, bin_size)
     return profiles.bin_grid(bounds, WELL, bin_size)
 
 
@@ -151,17 +155,18 @@ _ICH = INTERMEDIATE_CHANNELS
 
 TRACES_CLEAN_SQL = _S.with_ctes(_S.CLEAN, body="SELECT * FROM clean")
 
-TRACE_QUARANTINE_SQL = _S.with_ctes(_S.CLEAN, body=f"""
-, g AS (SELECT *, count(*) AS copies FROM clean_src WHERE hole_depth IS NOT NULL GROUP BY ALL),
-v AS (SELECT *, count(*) OVER (PARTITION BY well_info_id, timepoint) AS variants FROM g)
+TRACE_QUARANTINE_SQL = _S.with_ctes(
+    _S.CLEAN,
+    "g AS (SELECT *, count(*) AS copies FROM clean_src WHERE hole_depth IS NOT NULL GROUP BY ALL)",
+    "v AS (SELECT *, count(*) OVER (PARTITION BY well_info_id, timepoint) AS variants FROM g)",
+    body=f"""
 SELECT *, 'null_depth' AS reason FROM clean_src WHERE hole_depth IS NULL
 UNION ALL
 SELECT {', '.join(TRACE_COLUMNS)}, 'conflict' FROM (
   SELECT *, unnest(range(copies)) AS i FROM v WHERE variants > 1)
 UNION ALL
 SELECT {', '.join(TRACE_COLUMNS)}, 'repeat' FROM (
-  SELECT *, unnest(range(copies - 1)) AS i FROM v WHERE variants = 1 AND copies > 1)""").replace(
-    "WITH clean_src", "WITH clean_src", 1).replace(")\n, g AS", "),\ng AS", 1)
+  SELECT *, unnest(range(copies - 1)) AS i FROM v WHERE variants = 1 AND copies > 1)""")
 
 _VALS = _S.VALUES
 TRACE_QUALITY_SUMMARY_SQL = f"""
