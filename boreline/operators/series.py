@@ -40,15 +40,13 @@ def sequence_rows(df: DataFrame, keys: Sequence[str], order_col: str = "timepoin
     keys = list(keys)
     c = _chunked(df, order_col, chunk)
     aggs = [F.count(F.lit(1)).alias("_n")]
-    if prev_cols:
-        aggs.append(F.max_by(F.struct(*prev_cols), F.col(order_col)).alias("_last"))
+    aggs += [F.max_by(F.col(p), F.col(order_col)).alias(f"_last_{p}") for p in prev_cols]
     per_chunk = c.groupBy(*keys, CHUNK).agg(*aggs)
     w_chunks = Window.partitionBy(*keys).orderBy(CHUNK)
     cols = [*keys, CHUNK,
             F.coalesce(F.sum("_n").over(w_chunks.rowsBetween(Window.unboundedPreceding, -1)),
                        F.lit(0)).alias("_offset")]
-    if prev_cols:
-        cols.append(F.lag("_last", 1).over(w_chunks).alias("_prev_last"))
+    cols += [F.lag(f"_last_{p}", 1).over(w_chunks).alias(f"_prev_last_{p}") for p in prev_cols]
     offsets = per_chunk.select(*cols)
 
     w_rows = Window.partitionBy(*keys, CHUNK).orderBy(order_col)
@@ -56,11 +54,11 @@ def sequence_rows(df: DataFrame, keys: Sequence[str], order_col: str = "timepoin
     for p in prev_cols:
         out = out.withColumn(
             f"prev_{p}",
-            F.when(F.col("_rn") == 1, F.col("_prev_last").getField(p))
+            F.when(F.col("_rn") == 1, F.col(f"_prev_last_{p}"))
              .otherwise(F.lag(p, 1).over(w_rows)))
     if pos_col:
         out = out.withColumn(pos_col, (F.col("_offset") + F.col("_rn")).cast("long"))
-    return out.drop(CHUNK, "_offset", "_rn", *(["_prev_last"] if prev_cols else []))
+    return out.drop(CHUNK, "_offset", "_rn", *[f"_prev_last_{p}" for p in prev_cols])
 
 
 def running_total(df: DataFrame, keys: Sequence[str], value_col: str, out_col: str,
@@ -149,8 +147,17 @@ def asof_previous(probes: DataFrame, bases: DataFrame, keys: Sequence[str], prob
                       F.lit(None).cast(b.schema["_v"].dataType).alias("_v"),
                       F.struct(*payload_cols).alias("_p"))
     u = _chunked(b.unionByName(p), "_t", chunk)
-    per_chunk = u.groupBy(*keys, CHUNK).agg(
-        F.max_by("_v", F.when(F.col("_kind") == 0, F.col("_t"))).alias("_last"))
+    # Per-field max_by keeps the aggregation buffers fixed-width; the struct
+    # is rebuilt on the small per-chunk table.
+    fields = [*value_cols, base_time]
+    base_order = F.when(F.col("_kind") == 0, F.col("_t"))
+    per_chunk = (u.groupBy(*keys, CHUNK)
+                 .agg(*[F.max_by(F.col("_v").getField(f), base_order).alias(f"_l_{i}")
+                        for i, f in enumerate(fields)])
+                 .select(*keys, CHUNK,
+                         F.when(F.col(f"_l_{len(fields) - 1}").isNotNull(),
+                                F.struct(*[F.col(f"_l_{i}").alias(f) for i, f in enumerate(fields)]))
+                          .alias("_last")))
     w_chunks = (Window.partitionBy(*keys).orderBy(CHUNK)
                 .rowsBetween(Window.unboundedPreceding, -1))
     carry_in = per_chunk.select(*keys, CHUNK,

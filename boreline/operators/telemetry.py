@@ -15,11 +15,12 @@ WELL = ["well_info_id"]
 def minute_downsample(clean: DataFrame) -> DataFrame:
     """The last reading of each well and minute, with the minute's reading count."""
     minute = clean.withColumn("minute", truncate_ntz("minute", "timepoint"))
+    # One max_by per column keeps every buffer fixed-width, so the partial
+    # aggregation is a hash aggregation; times are unique per well.
     last = minute.groupBy(*WELL, "minute").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.max_by(F.struct("timepoint", *TRACE_VALUE_COLUMNS), F.col("timepoint")).alias("_last"))
-    return last.select(*WELL, "minute", F.col("_last.timepoint").alias("timepoint"), "readings",
-                       *[F.col(f"_last.{c}").alias(c) for c in TRACE_VALUE_COLUMNS])
+        F.count(F.lit(1)).alias("readings"), F.max("timepoint").alias("timepoint"),
+        *[F.max_by(c, "timepoint").alias(c) for c in TRACE_VALUE_COLUMNS])
+    return last.select(*WELL, "minute", "timepoint", "readings", *TRACE_VALUE_COLUMNS)
 
 
 def hourly_channel_stats(clean: DataFrame) -> DataFrame:
