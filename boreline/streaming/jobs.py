@@ -78,6 +78,12 @@ def replace_wells(result: DataFrame, wells: DataFrame, path: str) -> None:
     _write_partitions(result.unionByName(filler), path, ["well_info_id"])
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def _watch_target(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """The folder to watch and a file-name filter for a file or folder path."""
     jvm = spark.sparkContext._jvm
@@ -116,25 +122,44 @@ class TraceIngest:
     def quarantine(self) -> DataFrame:
         return quarantine_from_states(self.states())
 
+    def _partitions(self, table: str, touched_pairs, by_day: bool = True) -> DataFrame | None:
+        """Only the touched partitions of a partitioned table, read by path.
+
+        Listing the whole table each batch would grow with its history; the
+        touched (well, day) pairs are bounded by one batch.
+        """
+        root = f"{self.out}/{table}"
+        if by_day:
+            paths = [f"{root}/well_info_id={w}/day={d}" for w, d in touched_pairs]
+        else:
+            paths = sorted({f"{root}/well_info_id={w}" for w, _ in touched_pairs})
+        fs_paths = [p for p in paths if _exists(self.spark, p)]
+        if not fs_paths:
+            return None
+        return self.spark.read.option("basePath", root).parquet(*fs_paths)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = finite_readings(batch).withColumn("day", F.to_date("timepoint"))
         _write_partitions(rows.withColumn("batch", F.lit(batch_id)), f"{self.out}/raw",
                           ["well_info_id", "day", "batch"])
-        touched = rows.select(*PART).distinct().checkpoint()
-        raw = self.spark.read.parquet(f"{self.out}/raw").join(touched, PART, "left_semi")
+        pairs = [(r.well_info_id, r.day) for r in rows.select(*PART).distinct().collect()]
+        if not pairs:
+            return
+        touched = self.spark.createDataFrame(pairs, "well_info_id long, day date")
+        raw = self._partitions("raw", pairs)
         _write_partitions(row_states(raw.drop("batch")), self.rows_path, PART)
         if self.hourly:
-            self._refresh_hourly(touched)
+            self._refresh_hourly(touched, pairs)
         if self.stalls_min_seconds is not None:
-            self._refresh_stalls(touched)
+            self._refresh_stalls(touched, pairs)
         if self.per_well:
             wells = touched.select("well_info_id").distinct()
-            clean = self.clean().join(wells, "well_info_id", "left_semi")
+            clean = clean_from_states(self._partitions("rows", pairs, by_day=False))
             for name, compute in self.per_well.items():
                 replace_wells(compute(clean), wells, f"{self.out}/{name}")
 
-    def _refresh_hourly(self, touched: DataFrame) -> None:
-        clean = clean_from_states(self.states().join(touched, PART, "left_semi"))
+    def _refresh_hourly(self, touched: DataFrame, pairs) -> None:
+        clean = clean_from_states(self._partitions("rows", pairs))
         stats = telemetry.hourly_channel_stats(clean).withColumn("day", F.to_date("hour"))
         markers = touched.join(stats.select(*PART).distinct(), PART, "left_anti")
         filler = markers.select(*PART, *[F.lit(None).cast(f.dataType).alias(f.name)
@@ -146,9 +171,9 @@ class TraceIngest:
                 .select("well_info_id", "hour", "readings", "on_bottom_readings", "max_depth",
                         "avg_rop", "avg_wt_on_bit", "avg_rotary", "avg_diff_press"))
 
-    def _refresh_stalls(self, touched: DataFrame) -> None:
+    def _refresh_stalls(self, touched: DataFrame, pairs) -> None:
         wells = touched.select("well_info_id").distinct()
-        clean = self.clean().join(wells, "well_info_id", "left_semi")
+        clean = clean_from_states(self._partitions("rows", pairs, by_day=False))
         alerts = telemetry.stalled_drilling(clean, self.stalls_min_seconds)
         markers = wells.join(alerts.select("well_info_id").distinct(), "well_info_id", "left_anti")
         filler = markers.select("well_info_id", *[F.lit(None).cast(f.dataType).alias(f.name)
