@@ -31,7 +31,10 @@ def traces_clean(traces: DataFrame) -> DataFrame:
     all tasks, and the twenty aggregates are fixed-width, so the partial
     aggregation before the shuffle runs in generated code.
     """
-    rows = finite_readings(traces).where(F.col("hole_depth").isNotNull())
+    # A NULL raw depth stays NULL under the NaN rule, so that part of the
+    # depth filter goes to the Parquet scan before the rule is applied.
+    rows = finite_readings(traces.where(F.col("hole_depth").isNotNull())).where(
+        F.col("hole_depth").isNotNull())
     # After the NaN rule no reading is NaN, so NaN can stand for NULL: Spark
     # orders NaN above every number and treats NaN = NaN as true, so a column
     # agrees across copies exactly when its minimum equals its maximum.
