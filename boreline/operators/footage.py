@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boreline.functions.columns import on_bottom
-from boreline.operators.series import asof_previous, sequence_rows
+from boreline.operators.series import asof_previous, lag_by_rows, sequence_rows
 
 LAG_ROWS = 86_400
 
@@ -22,14 +22,15 @@ def numbered_depths(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def best_footage(numbered: DataFrame, keys: Sequence[str], lag_rows: int = LAG_ROWS) -> DataFrame:
     """Largest ``hole_depth[i] - hole_depth[i - lag_rows]`` per key, earliest row on ties.
 
-    The row ``lag_rows`` positions earlier is found by an equi-join on
-    (key, position), which spreads a long well over all tasks; the maximum
-    is a partial aggregate.  Keys with ``lag_rows`` rows or fewer give none.
+    The row ``lag_rows`` positions earlier comes from position blocks with a
+    halo (``series.lag_by_rows``), which spreads a long well over all tasks;
+    the maximum is a partial aggregate.  Keys with ``lag_rows`` rows or fewer
+    give none.
     """
     keys = list(keys)
-    base = numbered.select(*keys, (F.col("pos") + lag_rows).alias("pos"),
-                           F.col("hole_depth").alias("start_depth"))
-    gains = (numbered.join(base, [*keys, "pos"])
+    lagged = lag_by_rows(numbered, keys, ["hole_depth"], lag_rows, prefix="start_")
+    gains = (lagged.withColumnRenamed("start_hole_depth", "start_depth")
+             .where(F.col("start_depth").isNotNull())
              .withColumn("gain", F.col("hole_depth") - F.col("start_depth")))
     best = gains.groupBy(*keys).agg(
         F.min(F.struct((-F.col("gain")).alias("neg_gain"), "pos", "start_depth",
@@ -49,8 +50,12 @@ def next_footage(numbered: DataFrame, best: DataFrame, keys: Sequence[str],
     ``next_is_partial`` is true.
     """
     keys = list(keys)
-    after = numbered.select(*keys, (F.col("pos") - lag_rows).alias("best_pos"),
-                            F.col("hole_depth").alias("_next_depth"))
+    # One row per key looks up the reading lag_rows later: the best table is
+    # tiny, so this join is broadcast and the readings are only scanned.
+    targets = best.select(*keys, (F.col("best_pos") + lag_rows).alias("pos"))
+    after = (numbered.join(targets, [*keys, "pos"], "left_semi")
+             .select(*keys, (F.col("pos") - lag_rows).alias("best_pos"),
+                     F.col("hole_depth").alias("_next_depth")))
     last = numbered.groupBy(*keys).agg(F.max_by("hole_depth", "pos").alias("_last_depth"))
     joined = (best.join(after, [*keys, "best_pos"], "left").join(last, keys))
     nxt = F.coalesce("_next_depth", "_last_depth")

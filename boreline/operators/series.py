@@ -126,6 +126,29 @@ def trailing_means(df: DataFrame, keys: Sequence[str], channels: Sequence[str],
     return out.where(F.col("_block") == own_block).drop("_block", *helpers)
 
 
+def lag_by_rows(df: DataFrame, keys: Sequence[str], value_cols: Sequence[str], lag_rows: int,
+                pos_col: str = "pos", block_rows: int | None = None,
+                prefix: str = "lag_") -> DataFrame:
+    """Value of the row ``lag_rows`` positions earlier in the same key, NULL when none.
+
+    Rows are grouped into blocks of ``block_rows`` positions (at least four
+    times the lag), and each block also receives the ``lag_rows`` rows before
+    it, so the earlier row is always in the same window partition.  One
+    shuffle of about ``1 + lag_rows / block_rows`` times the rows, and no
+    task holds more than ``block_rows + lag_rows`` rows.
+    """
+    keys = list(keys)
+    block = block_rows or max(4 * lag_rows, 100_000)
+    pos = F.col(pos_col)
+    own_block = F.floor((pos - 1) / block)
+    last_block = F.floor((pos - 1 + lag_rows) / block)
+    spread = df.withColumn("_block", F.explode(F.sequence(own_block, last_block)))
+    w = Window.partitionBy(*keys, "_block").orderBy(pos_col)
+    for c in value_cols:
+        spread = spread.withColumn(f"{prefix}{c}", F.lag(c, lag_rows).over(w))
+    return spread.where(F.col("_block") == own_block).drop("_block")
+
+
 def asof_previous(probes: DataFrame, bases: DataFrame, keys: Sequence[str], probe_time: str,
                   base_time: str, value_cols: Sequence[str], out_col: str = "base",
                   chunk: str = "hour") -> DataFrame:

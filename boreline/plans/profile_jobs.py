@@ -9,6 +9,7 @@ from boreline.functions.columns import on_bottom, round_doubles
 from boreline.operators import cleaning, profiles
 from boreline.operators.footage import LAG_ROWS, numbered_depths
 from boreline.operators.profiles import INTERMEDIATE_CHANNELS, PROFILE_CHANNELS
+from boreline.operators.series import lag_by_rows
 from boreline.plans import sql_parts
 from boreline.plans.inputs import REPORT_AS_OF, REPORT_DIGITS, ROTATING_STATES, Inputs, section_on_bottom
 from boreline.sources.schemas import TRACE_COLUMNS
@@ -53,11 +54,9 @@ def trace_rolling_mean(spark: SparkSession, source_dir: str, window_rows: int =
 def trace_depth_progress(spark: SparkSession, source_dir: str, lag_rows: int = LAG_ROWS) -> DataFrame:
     """Depth gained at each reading since the reading ``lag_rows`` rows earlier."""
     numbered = numbered_depths(Inputs(spark, source_dir).clean_traces(), WELL)
-    earlier = numbered.select(*WELL, (F.col("pos") + lag_rows).alias("pos"),
-                              F.col("hole_depth").alias("_earlier"))
-    return (numbered.join(earlier, [*WELL, "pos"], "left")
-            .select(*WELL, "timepoint", "hole_depth",
-                    (F.col("hole_depth") - F.col("_earlier")).alias("depth_progress")))
+    lagged = lag_by_rows(numbered, WELL, ["hole_depth"], lag_rows, prefix="earlier_")
+    return lagged.select(*WELL, "timepoint", "hole_depth",
+                         (F.col("hole_depth") - F.col("earlier_hole_depth")).alias("depth_progress"))
 
 
 def hole_depth_monotone_fit(spark: SparkSession, source_dir: str) -> DataFrame:

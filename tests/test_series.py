@@ -72,3 +72,17 @@ def test_asof_previous_matches_merge_asof(spark):
             assert base is None
         else:
             assert base["t"] == e
+
+
+def test_lag_by_rows_matches_shift(spark):
+    from boreline.operators.series import lag_by_rows
+    df = sequence_rows(_frame(spark), ["w"], "t", "pos", chunk="minute")
+    pdf = df.toPandas().sort_values(["w", "pos"])
+    for lag, block in [(7, 10), (25, 10), (3, 1000)]:
+        got = lag_by_rows(df, ["w"], ["v", "t"], lag, block_rows=block).toPandas()
+        exp = pdf.assign(lag_v=pdf.groupby("w")["v"].shift(lag), lag_t=pdf.groupby("w")["t"].shift(lag))
+        merged = got.merge(exp, on=["w", "pos"], suffixes=("", "_exp"))
+        assert len(merged) == len(pdf) == len(got)
+        same_t = (merged["lag_t"] == merged["lag_t_exp"]) | (merged["lag_t"].isna() & merged["lag_t_exp"].isna())
+        same_v = (merged["lag_v"] == merged["lag_v_exp"]) | (merged["lag_v"].isna() & merged["lag_v_exp"].isna())
+        assert same_t.all() and same_v.all()
