@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boreline.functions.columns import hours_per_bin
+from boreline.session import checkpoint_root
 from boreline.operators.series import sequence_rows, trailing_means
 
 PROFILE_CHANNELS = ["wt_on_bit", "rotary", "diff_press", "pressure", "pump_rate", "ctor", "rop"]
@@ -128,15 +129,48 @@ def cumulative_time(profile: DataFrame, keys: Sequence[str], bin_size: int = 90,
             .withColumn("time", F.when(F.col("hours").isNotNull(), F.sum("hours").over(w))))
 
 
-def rank_wells_by_depth(profile: DataFrame) -> DataFrame:
+def rank_wells_by_depth(profile: DataFrame, partitions: int | None = None) -> DataFrame:
     """Rank wells by mean ROP within each depth label; ties share a rank.
 
-    The window is partitioned by depth label, and a label holds at most one
-    row per well.
+    rank = 1 + the number of wells with a strictly larger ROP at the label.
+    One label can hold a row for every well, so rows are range-partitioned
+    by (depth, ROP descending), which splits a crowded label over many
+    tasks.  Each row is ranked inside its range partition, and the rows of
+    the same label in earlier partitions are added from a small table with
+    one row per partition and label.  Rows in earlier partitions all have a
+    ROP at least as large; those equal to the row's ROP (a tie crossing a
+    partition boundary) sit at the tails of earlier partitions and are
+    subtracted, so the rank is exact.
     """
+    spark = profile.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     finite = profile.where(F.col("rop").isNotNull() & ~F.isnan("rop")
                            & (F.abs(F.col("rop")) != F.lit(float("inf"))))
-    w = Window.partitionBy("depth").orderBy(F.col("rop").desc())
-    return finite.select("depth", "well_info_id", "well_name", "rop",
-                         F.rank().over(w).cast("long").alias("rank"),
-                         F.count(F.lit(1)).over(Window.partitionBy("depth")).alias("wells_at_depth"))
+    ranged = (finite.select("depth", "well_info_id", "well_name", "rop")
+              .repartitionByRange(n, F.col("depth"), F.col("rop").desc())
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint())
+    local = ranged.withColumn(
+        "_local", F.rank().over(Window.partitionBy("_pid", "depth").orderBy(F.col("rop").desc())))
+    stats = ranged.groupBy("_pid", "depth").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("rop").alias("_min"), F.max("rop").alias("_max"))
+    tails = ranged.join(stats.select("_pid", "depth", "_min"), ["_pid", "depth"]).where(
+        F.col("rop") == F.col("_min")).groupBy("_pid", "depth").agg(F.count(F.lit(1)).alias("_tail"))
+    stats = stats.join(tails, ["_pid", "depth"])
+    before = Window.partitionBy("depth").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.select("_pid", "depth", "_max",
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_earlier"),
+                           F.sum("_n").over(Window.partitionBy("depth")).alias("wells_at_depth"))
+    earlier_ties = (offsets.alias("p")
+                    .join(stats.alias("q"), (F.col("p.depth") == F.col("q.depth"))
+                          & (F.col("q._min") == F.col("p._max")) & (F.col("q._pid") < F.col("p._pid")))
+                    .groupBy(F.col("p._pid").alias("_pid"), F.col("p.depth").alias("depth"))
+                    .agg(F.sum("q._tail").alias("_ties")))
+    offsets = offsets.join(earlier_ties, ["_pid", "depth"], "left")
+    ranked = local.join(offsets, ["_pid", "depth"]).withColumn(
+        "rank", (F.col("_earlier") + F.col("_local")
+                 - F.when(F.col("rop") == F.col("_max"), F.coalesce(F.col("_ties"), F.lit(0)))
+                    .otherwise(F.lit(0))).cast("long"))
+    return ranked.select("depth", "well_info_id", "well_name", "rop", "rank",
+                         F.col("wells_at_depth").cast("long").alias("wells_at_depth"))

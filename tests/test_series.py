@@ -86,3 +86,25 @@ def test_lag_by_rows_matches_shift(spark):
         same_t = (merged["lag_t"] == merged["lag_t_exp"]) | (merged["lag_t"].isna() & merged["lag_t_exp"].isna())
         same_v = (merged["lag_v"] == merged["lag_v_exp"]) | (merged["lag_v"].isna() & merged["lag_v_exp"].isna())
         assert same_t.all() and same_v.all()
+
+
+def test_rank_by_depth_with_crowded_label_and_ties(spark):
+    from boreline.operators.profiles import rank_wells_by_depth
+    rng = np.random.default_rng(4)
+    rows = []
+    for w in range(600):
+        # Made-up profile rows: one crowded label, coarse values for many ties.
+        rows.append((90, w, f"w{w}", float(rng.integers(0, 15))))
+        if w % 7 == 0:
+            rows.append((180, w, f"w{w}", float(rng.integers(0, 3))))
+    rows.append((270, 1, "w1", float("inf")))
+    df = spark.createDataFrame(rows, "depth long, well_info_id long, well_name string, rop double")
+    got = rank_wells_by_depth(df, partitions=9).toPandas()
+    pdf = pd.DataFrame([r for r in rows if r[3] != float("inf")],
+                       columns=["depth", "well_info_id", "well_name", "rop"])
+    pdf["rank"] = pdf.groupby("depth")["rop"].rank(method="min", ascending=False).astype(int)
+    pdf["wells_at_depth"] = pdf.groupby("depth")["rop"].transform("size")
+    merged = got.merge(pdf, on=["depth", "well_info_id"], suffixes=("", "_exp"))
+    assert len(merged) == len(pdf) == len(got)
+    assert (merged["rank"] == merged["rank_exp"]).all()
+    assert (merged["wells_at_depth"] == merged["wells_at_depth_exp"]).all()
