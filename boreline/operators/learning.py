@@ -14,6 +14,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boreline.session import materialize
+
 DRILLING_FEATURES = ["wt_on_bit", "rotary", "diff_press", "pressure", "pump_rate", "ctor"]
 
 
@@ -100,7 +102,7 @@ def kmeans_clusters(points: DataFrame, cols: list[str], k: int = 4, seed: int =
         if new_centers == centers:
             break
         centers = new_centers
-        assigned = points.withColumn("cluster", _nearest(centers, cols)).checkpoint()
+        assigned = materialize(points.withColumn("cluster", _nearest(centers, cols)), "clusters")
     return assigned
 
 

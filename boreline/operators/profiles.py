@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boreline.functions.columns import hours_per_bin
-from boreline.session import checkpoint_root
+from boreline.session import materialize
 from boreline.operators.series import sequence_rows, trailing_means
 
 PROFILE_CHANNELS = ["wt_on_bit", "rotary", "diff_press", "pressure", "pump_rate", "ctor", "rop"]
@@ -143,14 +143,14 @@ def rank_wells_by_depth(profile: DataFrame, partitions: int | None = None) -> Da
     subtracted, so the rank is exact.
     """
     spark = profile.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     finite = profile.where(F.col("rop").isNotNull() & ~F.isnan("rop")
                            & (F.abs(F.col("rop")) != F.lit(float("inf"))))
     ranged = (finite.select("depth", "well_info_id", "well_name", "rop")
               .repartitionByRange(n, F.col("depth"), F.col("rop").desc())
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint())
+              .withColumn("_pid", F.spark_partition_id()))
+    # The partition number must stay fixed for both uses below.
+    ranged = materialize(ranged, "ranked_rows")
     local = ranged.withColumn(
         "_local", F.rank().over(Window.partitionBy("_pid", "depth").orderBy(F.col("rop").desc())))
     stats = ranged.groupBy("_pid", "depth").agg(

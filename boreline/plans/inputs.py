@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boreline.functions.columns import on_bottom
 from boreline.operators import cleaning, phases
-from boreline.session import checkpoint_root
+from boreline.session import materialize
 from boreline.sources.tables import read_table
 
 # Time that closes open phases in scheduled reports, fixed so reruns agree.
@@ -70,9 +70,9 @@ class Inputs:
         """Clean readings inside the windows, materialized once per job.
 
         Profiles and best-day passes read these rows several times (numbering,
-        bounds, joins); a checkpoint under ``spark.checkpoint.dir`` computes
-        the cleaning shuffle and the window join once and cuts the lineage,
-        so a lost executor does not replay them either.
+        bounds, joins); writing them once below ``spark.checkpoint.dir``
+        computes the cleaning shuffle and the window join a single time and
+        cuts the lineage, so a lost executor does not replay them either.
         """
         key = f"_rows_{section}"
         if key not in self._cache:
@@ -85,8 +85,7 @@ class Inputs:
         return self._materialize(self.clean_traces().where(condition))
 
     def _materialize(self, df: DataFrame) -> DataFrame:
-        checkpoint_root(self.spark)
-        return df.checkpoint()
+        return materialize(df, "job_input")
 
 
 def section_on_bottom(section: str):

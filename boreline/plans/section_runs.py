@@ -17,7 +17,7 @@ from boreline.operators.footage import LAG_ROWS
 from boreline.operators.profiles import INTERMEDIATE_CHANNELS, PROFILE_CHANNELS
 from boreline.plans import profile_jobs
 from boreline.plans.inputs import REPORT_AS_OF, REPORT_DIGITS, Inputs, section_on_bottom
-from boreline.session import checkpoint_root, fresh_output_dir
+from boreline.session import checkpoint_root, fresh_output_dir, materialize
 from boreline.sources import sinks
 
 WELL = ["well_info_id"]
@@ -157,9 +157,9 @@ def profile_table_refresh(spark: SparkSession, source_dir: str, as_of=REPORT_AS_
     inp = Inputs(spark, source_dir, as_of)
     windows = inp.windows("curve_lateral")
     rows = inp.window_rows("curve_lateral")
-    current = _fingerprints(windows, rows).checkpoint()
+    current = materialize(_fingerprints(windows, rows), "fingerprints")
     try:
-        previous = spark.read.parquet(state_path).checkpoint()
+        previous = materialize(spark.read.parquet(state_path), "fingerprints")
     except Exception:
         previous = None
     if previous is None:
@@ -167,7 +167,7 @@ def profile_table_refresh(spark: SparkSession, source_dir: str, as_of=REPORT_AS_
     else:
         changed = (current.join(previous.withColumnRenamed("fingerprint", "_old"), WELL, "full")
                    .where(~F.col("fingerprint").eqNullSafe(F.col("_old"))).select(*WELL))
-    changed = changed.checkpoint()
+    changed = materialize(changed, "changed_wells")
     fresh_rows = rows.join(changed, WELL, "left_semi")
     fresh_windows = windows.join(changed, WELL, "left_semi")
     prof = _profile(fresh_rows, fresh_windows, "curve_lateral", digits)

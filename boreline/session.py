@@ -57,3 +57,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the checkpoint root for one job's tables."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once as Parquet below the checkpoint root and read it back.
+
+    Cuts the lineage like ``checkpoint()``, but computes the plan a single
+    time and stores compressed columns, so later reads prune columns and
+    push filters.  Each call writes a new folder.
+    """
+    spark = df.sparkSession
+    path = fresh_output_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from boreline.operators import telemetry
 from boreline.operators.cleaning import finite_readings
-from boreline.session import checkpoint_root, fresh_output_dir
+from boreline.session import checkpoint_root, fresh_output_dir, materialize
 from boreline.sources.schemas import SCHEMAS, TRACE_COLUMNS
 from boreline.sources.tables import table_path
 
@@ -70,7 +70,7 @@ def replace_wells(result: DataFrame, wells: DataFrame, path: str) -> None:
     Wells without result rows get one marker row of NULLs, since a dynamic
     overwrite with no rows would leave their old partition in place.
     """
-    result = result.checkpoint()
+    result = materialize(result, "well_results")
     markers = wells.join(result.select("well_info_id").distinct(), "well_info_id", "left_anti")
     filler = markers.select("well_info_id", *[F.lit(None).cast(f.dataType).alias(f.name)
                                               for f in result.schema.fields
@@ -179,7 +179,7 @@ class TraceIngest:
         filler = markers.select("well_info_id", *[F.lit(None).cast(f.dataType).alias(f.name)
                                                   for f in alerts.schema.fields
                                                   if f.name != "well_info_id"])
-        _write_partitions(alerts.unionByName(filler).checkpoint(), f"{self.out}/alerts",
+        _write_partitions(materialize(alerts.unionByName(filler), "alerts"), f"{self.out}/alerts",
                           ["well_info_id"])
 
     def per_well_table(self, name: str, marker_col: str) -> DataFrame:
@@ -324,7 +324,7 @@ def stream_phase_window_refresh(spark: SparkSession, source_dir: str, as_of=None
     def process(batch: DataFrame, batch_id: int) -> None:
         previous = load_current()
         merged = batch if previous is None else previous.unionByName(batch)
-        current = cleaning.job_phase_current(merged).checkpoint()
+        current = materialize(cleaning.job_phase_current(merged), "phases")
         current.write.mode("overwrite").parquet(f"{out}/phases")
         state["current"] = current
         inter = phases.intermediate_window(phases.phase_catalog(
