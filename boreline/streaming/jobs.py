@@ -20,9 +20,12 @@ last committed batch.  Partitions not touched by a batch are never rewritten.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from boreline.functions.columns import on_bottom
 from boreline.operators import telemetry
 from boreline.operators.cleaning import finite_readings
 from boreline.session import checkpoint_root, fresh_output_dir, materialize
@@ -171,16 +174,83 @@ class TraceIngest:
                 .select("well_info_id", "hour", "readings", "on_bottom_readings", "max_depth",
                         "avg_rop", "avg_wt_on_bit", "avg_rotary", "avg_diff_press"))
 
+    def _days_of(self, well) -> list:
+        """Days present in the state table for one well, from the folder listing."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.rows_path}/well_info_id={well}")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(path)]
+        return sorted(dt.date.fromisoformat(n[4:]) for n in names if n.startswith("day="))
+
+    def _stall_continues(self, edges: list) -> set:
+        """Of (well, earlier day, later day) edges, those a stall runs across.
+
+        A stall crosses when the last reading of the earlier day and the first
+        of the later day are both on bottom at the same depth.
+        """
+        if not edges:
+            return set()
+        pairs = sorted({(w, d) for w, a, b in edges for d in (a, b)})
+        clean = clean_from_states(self._partitions("rows", pairs)).withColumn(
+            "day", F.to_date("timepoint")).withColumn("_ob", on_bottom((1,)))
+        ends = clean.groupBy("well_info_id", "day").agg(
+            F.min_by("hole_depth", "timepoint").alias("first_depth"),
+            F.min_by("_ob", "timepoint").alias("first_ob"),
+            F.max_by("hole_depth", "timepoint").alias("last_depth"),
+            F.max_by("_ob", "timepoint").alias("last_ob")).collect()
+        info = {(r.well_info_id, r.day): r for r in ends}
+        out = set()
+        for w, a, b in edges:
+            left, right = info.get((w, a)), info.get((w, b))
+            if left and right and left.last_ob and right.first_ob and left.last_depth == right.first_depth:
+                out.add((w, a, b))
+        return out
+
     def _refresh_stalls(self, touched: DataFrame, pairs) -> None:
-        wells = touched.select("well_info_id").distinct()
-        clean = clean_from_states(self._partitions("rows", pairs, by_day=False))
-        alerts = telemetry.stalled_drilling(clean, self.stalls_min_seconds)
-        markers = wells.join(alerts.select("well_info_id").distinct(), "well_info_id", "left_anti")
-        filler = markers.select("well_info_id", *[F.lit(None).cast(f.dataType).alias(f.name)
-                                                  for f in alerts.schema.fields
-                                                  if f.name != "well_info_id"])
-        _write_partitions(materialize(alerts.unionByName(filler), "alerts"), f"{self.out}/alerts",
-                          ["well_info_id"])
+        """Recompute alerts only over the touched day range of each well.
+
+        The range grows one stored day at a time while a stall runs across
+        its edge, so every stall inside it is whole and alerts outside it are
+        unaffected.  The well's alert partition is then rewritten from its
+        kept old alerts and the new ones.
+        """
+        days = {}
+        for w, d in pairs:
+            days.setdefault(w, []).append(d)
+        stored = {w: self._days_of(w) for w in days}
+        lo = {w: min(ds) for w, ds in days.items()}
+        hi = {w: max(ds) for w, ds in days.items()}
+        while True:
+            edges = []
+            for w in days:
+                before = [d for d in stored[w] if d < lo[w]]
+                after = [d for d in stored[w] if d > hi[w]]
+                if before:
+                    edges.append((w, before[-1], lo[w]))
+                if after:
+                    edges.append((w, hi[w], after[0]))
+            crossing = self._stall_continues(edges)
+            if not crossing:
+                break
+            for w, a, b in crossing:
+                if b == lo[w]:
+                    lo[w] = a
+                if a == hi[w]:
+                    hi[w] = b
+        span = [(w, d) for w in days for d in stored[w] if lo[w] <= d <= hi[w]]
+        clean = clean_from_states(self._partitions("rows", span))
+        fresh = telemetry.stalled_drilling(clean, self.stalls_min_seconds)
+        bounds = self.spark.createDataFrame([(w, lo[w], hi[w]) for w in days],
+                                            "well_info_id long, _lo date, _hi date")
+        old = self._partitions("alerts", [(w, None) for w in days], by_day=False)
+        if old is not None:
+            kept = (old.where(F.col("start_time").isNotNull()).join(bounds, "well_info_id")
+                    .where((F.to_date("start_time") < F.col("_lo")) | (F.to_date("start_time") > F.col("_hi")))
+                    .select(*fresh.columns))
+            fresh = fresh.unionByName(kept)
+        replace_wells(fresh, bounds.select("well_info_id"), f"{self.out}/alerts")
 
     def per_well_table(self, name: str, marker_col: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.out}/{name}").where(F.col(marker_col).isNotNull())

@@ -106,3 +106,50 @@ def test_phase_window_stream_ignores_late_old_versions(spark, sf001, scratch):
         got = jobs.stream_phase_window_refresh(spark, src, out_dir=out)
     exp = phase_jobs.section_window_table(spark, sf001)
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+
+
+def test_stall_alert_stream_equals_batch(spark, odd_dir, scratch):
+    from boreline.plans import trace_jobs
+    feed = f"{scratch}/feed"
+    parts = _feed(spark, odd_dir, "traces", feed, 3)
+    ingest = TraceIngest(spark, f"{scratch}/state", stalls_min_seconds=5)
+    for i, part in enumerate(parts):
+        _copy_in(part, feed, i)
+        ingest.run(feed)
+    got = ingest.alerts()
+    exp = trace_jobs.stalled_drilling_alerts(spark, odd_dir, min_seconds=5)
+    assert exp.count() > 0
+    assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+
+
+def test_stall_across_midnight_and_late_split(spark, scratch):
+    import datetime as dt
+    import os
+    from boreline.operators import telemetry
+    from boreline.operators.cleaning import traces_clean
+    from boreline.sources.schemas import SCHEMAS
+
+    # Made-up readings: a stall at 5000 ft from 23:40 to 00:20, arriving by day,
+    # then a late reading at another depth inside it.
+    def row(t, depth, rsub=1.0):
+        return (9, t, depth, 50.0, 300.0, 3000.0, 500.0, 10.0, 20.0, 80.0, 1.0, rsub)
+
+    start = dt.datetime(2024, 3, 1, 23, 30)
+    day1 = [row(start + dt.timedelta(seconds=10 * i), 4990.0 + min(i, 60) / 6) for i in range(60)]
+    stall = [row(dt.datetime(2024, 3, 1, 23, 40) + dt.timedelta(seconds=10 * i), 5000.0) for i in range(241)]
+    first = day1 + [r for r in stall if r[1].day == 1]
+    second = [r for r in stall if r[1].day == 2]
+    late = [row(dt.datetime(2024, 3, 2, 0, 5, 5), 5000.5)]
+    feed = f"{scratch}/feed"
+    os.makedirs(feed)
+    ingest = TraceIngest(spark, f"{scratch}/state", stalls_min_seconds=300)
+    batches = [first, second, late]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, SCHEMAS["traces"]).coalesce(1).write.parquet(f"{scratch}/b{i}")
+        _copy_in(f"{scratch}/b{i}", feed, i)
+        ingest.run(feed)
+        seen = [r for b in batches[: i + 1] for r in b]
+        exp = telemetry.stalled_drilling(traces_clean(spark.createDataFrame(seen, SCHEMAS["traces"])), 300)
+        got = ingest.alerts()
+        assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+    assert ingest.alerts().count() == 2
