@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boreline.functions.columns import on_bottom
@@ -23,16 +23,22 @@ def best_footage(numbered: DataFrame, keys: Sequence[str], lag_rows: int = LAG_R
     """Largest ``hole_depth[i] - hole_depth[i - lag_rows]`` per key, earliest row on ties.
 
     The row ``lag_rows`` positions earlier comes from position blocks with a
-    halo (``series.lag_by_rows``), which spreads a long well over all tasks;
-    the maximum is a partial aggregate.  Keys with ``lag_rows`` rows or fewer
-    give none.
+    halo (``series.lag_by_rows``), which spreads a long well over all tasks.
+    Each block keeps only the rows reaching its largest gain, in the same
+    partitions, and the earliest of the blocks' candidates wins.  Keys with
+    ``lag_rows`` rows or fewer give none.
     """
     keys = list(keys)
-    lagged = lag_by_rows(numbered, keys, ["hole_depth"], lag_rows, prefix="start_")
+    lagged = lag_by_rows(numbered, keys, ["hole_depth"], lag_rows, prefix="start_",
+                         block_col="_blk")
     gains = (lagged.withColumnRenamed("start_hole_depth", "start_depth")
              .where(F.col("start_depth").isNotNull())
              .withColumn("gain", F.col("hole_depth") - F.col("start_depth")))
-    best = gains.groupBy(*keys).agg(
+    # Inside the lag's own partitions, keep only each block's largest gains;
+    # the earliest-row tie rule then runs on a handful of candidates.
+    block_max = F.max("gain").over(Window.partitionBy(*keys, "_blk"))
+    candidates = gains.withColumn("_bmax", block_max).where(F.col("gain") == F.col("_bmax"))
+    best = candidates.groupBy(*keys).agg(
         F.min(F.struct((-F.col("gain")).alias("neg_gain"), "pos", "start_depth",
                        "hole_depth", "timepoint")).alias("_b"))
     return best.select(*keys, (-F.col("_b.neg_gain")).alias("best_footage"),

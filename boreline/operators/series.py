@@ -128,14 +128,15 @@ def trailing_means(df: DataFrame, keys: Sequence[str], channels: Sequence[str],
 
 def lag_by_rows(df: DataFrame, keys: Sequence[str], value_cols: Sequence[str], lag_rows: int,
                 pos_col: str = "pos", block_rows: int | None = None,
-                prefix: str = "lag_") -> DataFrame:
+                prefix: str = "lag_", block_col: str | None = None) -> DataFrame:
     """Value of the row ``lag_rows`` positions earlier in the same key, NULL when none.
 
     Rows are grouped into blocks of ``block_rows`` positions (at least four
     times the lag), and each block also receives the ``lag_rows`` rows before
     it, so the earlier row is always in the same window partition.  One
     shuffle of about ``1 + lag_rows / block_rows`` times the rows, and no
-    task holds more than ``block_rows + lag_rows`` rows.
+    task holds more than ``block_rows + lag_rows`` rows.  With ``block_col``
+    the block number is kept, and the result stays partitioned by it.
     """
     keys = list(keys)
     block = block_rows or max(4 * lag_rows, 100_000)
@@ -146,7 +147,8 @@ def lag_by_rows(df: DataFrame, keys: Sequence[str], value_cols: Sequence[str], l
     w = Window.partitionBy(*keys, "_block").orderBy(pos_col)
     for c in value_cols:
         spread = spread.withColumn(f"{prefix}{c}", F.lag(c, lag_rows).over(w))
-    return spread.where(F.col("_block") == own_block).drop("_block")
+    out = spread.where(F.col("_block") == own_block)
+    return out.withColumnRenamed("_block", block_col) if block_col else out.drop("_block")
 
 
 def asof_previous(probes: DataFrame, bases: DataFrame, keys: Sequence[str], probe_time: str,
