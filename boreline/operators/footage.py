@@ -80,9 +80,13 @@ def best_footage_by_clock(rows: DataFrame, keys: Sequence[str], span_seconds: in
     keys = list(keys)
     r = rows.select(*keys, "timepoint", "hole_depth")
     probes = r.withColumn("_probe_t", F.col("timepoint") - F.expr(f"INTERVAL {int(span_seconds)} SECOND"))
-    based = asof_previous(probes, r, keys, "_probe_t", "timepoint", ["hole_depth"], out_col="_base")
+    based = asof_previous(probes, r, keys, "_probe_t", "timepoint", ["hole_depth"], out_col="_base",
+                          chunk_col="_chunk_of_probe")
     gains = (based.where(F.col("_base").isNotNull())
              .withColumn("gain", F.col("hole_depth") - F.col("_base.hole_depth")))
+    # Keep each chunk's largest gains inside the as-of partitions first.
+    chunk_max = F.max("gain").over(Window.partitionBy(*keys, "_chunk_of_probe"))
+    gains = gains.withColumn("_cmax", chunk_max).where(F.col("gain") == F.col("_cmax"))
     best = gains.groupBy(*keys).agg(
         F.min(F.struct((-F.col("gain")).alias("neg_gain"), "timepoint",
                        F.col("_base.timepoint").alias("start_time"),

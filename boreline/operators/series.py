@@ -153,14 +153,15 @@ def lag_by_rows(df: DataFrame, keys: Sequence[str], value_cols: Sequence[str], l
 
 def asof_previous(probes: DataFrame, bases: DataFrame, keys: Sequence[str], probe_time: str,
                   base_time: str, value_cols: Sequence[str], out_col: str = "base",
-                  chunk: str = "hour") -> DataFrame:
+                  chunk: str = "hour", chunk_col: str | None = None) -> DataFrame:
     """Attach to each probe the latest base row of its key with base time <= probe time.
 
     ``out_col`` is a struct of ``value_cols`` plus ``base_time`` of that
     row, NULL when there is none.  Probes and bases are merged, and the last
     base seen is carried forward inside each key and chunk; a probe whose
     chunk holds no earlier base takes the last base of the nearest earlier
-    chunk from the per-chunk table.
+    chunk from the per-chunk table.  With ``chunk_col`` the probe's chunk is
+    kept, and the result stays partitioned by key and chunk.
     """
     keys = list(keys)
     payload_cols = [c for c in probes.columns if c not in keys]
@@ -192,4 +193,5 @@ def asof_previous(probes: DataFrame, bases: DataFrame, keys: Sequence[str], prob
     merged = (u.join(carry_in, [*keys, CHUNK])
                .withColumn("_seen", F.last("_v", ignorenulls=True).over(w_rows))
                .where(F.col("_kind") == 1))
-    return merged.select(*keys, "_p.*", F.coalesce("_seen", "_carry_in").alias(out_col))
+    extra = [F.col(CHUNK).alias(chunk_col)] if chunk_col else []
+    return merged.select(*keys, "_p.*", F.coalesce("_seen", "_carry_in").alias(out_col), *extra)
