@@ -28,3 +28,12 @@ def test_on_bottom_classifier_beats_majority(spark, sf001):
 def test_anomaly_scores_cover_clean_rows(spark, sf001):
     scores = learning_jobs.channel_anomaly_scores(spark, sf001)
     assert scores.where(F.col("score").isNull()).count() == 0
+
+
+def test_rop_model_beats_mean_on_held_out_wells(spark, data_root):
+    out = learning_jobs.rop_model_by_section(spark, f"{data_root}/sf0.1").toPandas()
+    assert len(out) > 1
+    rows = out["rows"].sum()
+    mae = (out["mae"] * out["rows"]).sum() / rows
+    base = (out["baseline_mae"] * out["rows"]).sum() / rows
+    assert mae < base
