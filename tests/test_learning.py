@@ -37,3 +37,24 @@ def test_rop_model_beats_mean_on_held_out_wells(spark, data_root):
     mae = (out["mae"] * out["rows"]).sum() / rows
     base = (out["baseline_mae"] * out["rows"]).sum() / rows
     assert mae < base
+
+
+def test_anomaly_score_flags_injected_fault(spark):
+    import datetime as dt
+
+    import numpy as np
+
+    from boreline.operators.learning import robust_scores
+    rng = np.random.default_rng(2)
+    t0 = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(2000):
+        rows.append((1, t0 + dt.timedelta(seconds=i), float(rng.normal(60, 5)), float(rng.normal(24, 2)),
+                     float(rng.normal(85, 4))))
+    # A made-up sensor fault: weight on bit far off while the rest looks normal.
+    rows[1234] = (1, t0 + dt.timedelta(seconds=1234), 60.0, 95.0, 85.0)
+    df = spark.createDataFrame(rows, "well_info_id long, timepoint timestamp_ntz, rop double, "
+                                     "wt_on_bit double, rotary double")
+    top = robust_scores(df, ["rop", "wt_on_bit", "rotary"]).orderBy(F.col("score").desc()).first()
+    assert top.timepoint == t0 + dt.timedelta(seconds=1234)
+    assert top.top_channel == "wt_on_bit"
