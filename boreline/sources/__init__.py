@@ -1,0 +1 @@
+"""Declared schemas, checked reads and sinks of the drilling source tables."""
