@@ -152,7 +152,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = LEAST_SIMILARITY) ->
     copies are joined first and go on as one document.  In each bucket of
     equal bands all documents are compared with one of them, never with each
     other.  Where a bucket then still holds several classes, one document of
-    each is compared with another pivot, until no comparison links classes.
+    each is compared with four others, until no comparison links classes.
 
     Documents with a null or wordless text are each their own class.  A text
     of under five words is a single shingle.  Repeated rows share a class.
@@ -169,17 +169,22 @@ def near_duplicate_classes(docs: DataFrame, least: float = LEAST_SIMILARITY) ->
     agree = F.size(F.filter(F.sequence(F.lit(1), F.lit(VALUES)),
                             lambda k: F.substring("sa", k, F.lit(1)) == F.substring("sb", k, F.lit(1))))
 
-    links = None
+    links = tried = None
     members = buckets.withColumn("class_id", F.col("doc_id"))
     while True:
-        pick = F.min(F.struct("class_id", "doc_id")) if links is None else F.max(F.struct("class_id", "doc_id"))
-        pivots = members.groupBy("band").agg(pick.alias("pivot"))
+        one, mixed = F.struct("class_id", "doc_id"), F.xxhash64("class_id", "band")
+        picks = [F.min(one)] if links is None else [F.min(one), F.max(one), F.min_by(one, mixed), F.max_by(one, mixed)]
+        pivots = members.groupBy("band").agg(F.array(*picks).alias("pivots")).select("band", F.explode("pivots").alias("pivot"))
         pairs = (members.join(pivots, "band").where(F.col("class_id") != F.col("pivot.class_id"))
                  .select(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b")).distinct())
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = (pairs.join(short.select(F.col("doc_id").alias("a"), F.col("signature").alias("sa")), "a")
                  .join(short.select(F.col("doc_id").alias("b"), F.col("signature").alias("sb")), "b")
                  .where(agree >= LEAST_AGREEMENT * VALUES).select("a", "b"))
-        found = materialize(similar_pairs(materialize(pairs, "candidates"), docs, least), "links")
+        pairs = materialize(pairs, "candidates")
+        tried = pairs if tried is None else tried.unionByName(pairs)
+        found = materialize(similar_pairs(pairs, docs, least), "links")
         if found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
