@@ -67,6 +67,8 @@ def nan_count_deep(c: Column, dtype: T.DataType) -> Column:
 # Readings are summed as exact decimals: sums then do not depend on the order
 # in which tasks add them, and a frame of zeros sums to exactly zero.
 EXACT = "decimal(38,12)"
+# Values from here on, such as 1e30 for "no data", do not fit a decimal sum and are summed apart.
+LARGE = 1e20
 
 
 def exact(c: str | Column) -> Column:
@@ -74,10 +76,12 @@ def exact(c: str | Column) -> Column:
 
 
 def exact_mean(c: str | Column) -> Column:
-    """Mean of the non-NULL values from an exact decimal sum, as a double."""
+    """Mean of the non-NULL values from an exact decimal sum, as a double; large values are added to it."""
     c = col_of(c)
     n = F.count(c)
-    return F.when(n > 0, F.sum(exact(c)).cast("double") / n)
+    usual = F.sum(F.when(F.abs(c) < LARGE, exact(c))).cast("double")
+    large = F.sum(F.when(F.abs(c) >= LARGE, c))
+    return F.when(n > 0, (F.coalesce(usual, F.lit(0.0)) + F.coalesce(large, F.lit(0.0))) / n)
 
 
 def on_bottom(states: Iterable[float] = (1,), min_diff_press: float | None = None) -> Column:

@@ -98,7 +98,7 @@ def depth_profile(on_bottom_rows: DataFrame, keys: Sequence[str],
     # window_rows times the number of smoothed values.
     means = binned.groupBy(*keys, "bin").agg(*[
         F.when(F.count(f"{c}_frame_sum") > 0,
-               F.sum(f"{c}_frame_sum").cast("double")
+               (F.sum(f"{c}_frame_sum").cast("double") + F.sum(f"{c}_frame_large"))
                / (F.count(f"{c}_frame_sum") * window_rows)).alias(c) for c in channels])
     grid = bin_grid(bounds, keys, bin_size).select(*keys, "bin", "depth")
     return grid.join(means, [*keys, "bin"], "left").select(*keys, "depth", *channels)

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boreline.functions.columns import EXACT, exact, truncate_ntz
+from boreline.functions.columns import EXACT, LARGE, exact, truncate_ntz
 
 CHUNK = "_chunk"
 
@@ -92,7 +92,8 @@ def trailing_means(df: DataFrame, keys: Sequence[str], channels: Sequence[str],
     Frame sums are differences of running sums taken in exact decimals, so
     each row costs a constant amount of work and the result does not depend
     on summation order; a frame of zeros sums to exactly zero.  With
-    ``keep_sums`` the exact frame sum is kept as ``<channel>_frame_sum``.
+    ``keep_sums`` the exact frame sum is kept as ``<channel>_frame_sum``, and
+    the sum of values too large for it as ``<channel>_frame_large``.
     """
     if window_rows < 1 or block_rows < window_rows:
         raise ValueError("need 1 <= window_rows <= block_rows")
@@ -105,25 +106,29 @@ def trailing_means(df: DataFrame, keys: Sequence[str], channels: Sequence[str],
     spread = df.withColumn("_block", F.explode(blocks))
     ordered = Window.partitionBy(*keys, "_block").orderBy(pos_col)
     running = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    out = spread
+    one_large = 1 << 32  # one running count holds missing values below this and large ones above
+    out = spread.select("*", *[c for ch in channels for c in (
+        F.sum(F.when(F.col(ch).isNull(), 1).when(F.abs(ch) >= LARGE, one_large).otherwise(0).cast("long"))
+        .over(running).alias(f"_odd_{ch}"),
+        F.coalesce(F.sum(F.when(F.abs(ch) < LARGE, exact(ch))).over(running), F.lit(0).cast(EXACT)).alias(f"_sum_{ch}"),
+        F.coalesce(F.sum(F.when(F.abs(ch) >= LARGE, F.col(ch))).over(running), F.lit(0.0)).alias(f"_large_{ch}"))])
+
+    def in_frame(c: str, ch: str):
+        name = f"_{c}_{ch}"
+        return (F.col(name) - F.lag(name, window_rows, 0).over(ordered)).alias(f"_in{name}")
+
+    out = out.select("*", *[in_frame(c, ch) for ch in channels for c in ("odd", "sum", "large")])
+    sums = []
     for ch in channels:
-        out = (out.withColumn(f"_nulls_{ch}", F.sum(F.col(ch).isNull().cast("long")).over(running))
-                  .withColumn(f"_sum_{ch}", F.coalesce(F.sum(exact(ch)).over(running),
-                                                       F.lit(0).cast(EXACT))))
-    helpers = []
-    for ch in channels:
-        nulls = F.col(f"_nulls_{ch}") - F.coalesce(F.lag(f"_nulls_{ch}", window_rows).over(ordered),
-                                                   F.lit(0))
-        total = F.col(f"_sum_{ch}") - F.coalesce(F.lag(f"_sum_{ch}", window_rows).over(ordered),
-                                                 F.lit(0).cast(EXACT))
-        full = (pos >= window_rows) & (nulls == 0)
-        out = out.withColumn(f"{ch}_frame_sum", F.when(full, total))
-        helpers += [f"_nulls_{ch}", f"_sum_{ch}"]
-    for ch in channels:
-        out = out.withColumn(f"{ch}{suffix}", F.col(f"{ch}_frame_sum").cast("double") / window_rows)
-    if not keep_sums:
-        helpers += [f"{ch}_frame_sum" for ch in channels]
-    return out.where(F.col("_block") == own_block).drop("_block", *helpers)
+        odd = F.col(f"_in_odd_{ch}")
+        full = (pos >= window_rows) & (odd % one_large == 0)
+        sums += [F.when(full, F.col(f"_in_sum_{ch}")).alias(f"{ch}_frame_sum"),
+                 F.when(full, F.when(odd > 0, F.col(f"_in_large_{ch}")).otherwise(0.0)).alias(f"{ch}_frame_large")]
+    out = out.where(F.col("_block") == own_block).select(*df.columns, *sums)
+    means = {f"{ch}{suffix}": (F.col(f"{ch}_frame_sum").cast("double") + F.col(f"{ch}_frame_large")) / window_rows
+             for ch in channels}
+    out = out.withColumns(means)
+    return out if keep_sums else out.drop(*[f"{ch}_frame_{k}" for ch in channels for k in ("sum", "large")])
 
 
 def lag_by_rows(df: DataFrame, keys: Sequence[str], value_cols: Sequence[str], lag_rows: int,

@@ -141,8 +141,8 @@ def offset_well_rop_ranking(spark: SparkSession, source_dir: str, as_of=REPORT_A
                             digits: int | None = REPORT_DIGITS) -> DataFrame:
     """Wells ranked by mean ROP at each depth label of the curve-lateral profile."""
     prof = section_profile(Inputs(spark, source_dir, as_of), "curve_lateral")
-    prof = round_doubles(prof.select(*WELL, "depth", "rop", "well_name"), ["rop"], digits)
-    return profiles.rank_wells_by_depth(prof)
+    ranked = profiles.rank_wells_by_depth(prof.select(*WELL, "depth", "rop", "well_name"))
+    return round_doubles(ranked, ["rop"], digits)
 
 
 # Reference SQL (DuckDB over the source tables) stating what the jobs above return.
@@ -261,9 +261,9 @@ SELECT well_info_id, depth, {_S.r6('rop')} AS rop, {_S.r6('hours')} AS hours,
        {_S.r6('time')} AS time FROM cum""")
 
 OFFSET_WELL_ROP_RANKING_SQL = _S.with_ctes(*_CL_PROFILE, body=f"""
-SELECT depth, well_info_id, well_name, rop,
+SELECT depth, well_info_id, well_name, {_S.r6('rop')} AS rop,
        rank() OVER (PARTITION BY depth ORDER BY rop DESC) AS rank,
        count(*) OVER (PARTITION BY depth) AS wells_at_depth
-FROM (SELECT c.depth, c.well_info_id, w.well_name, {_S.r6('c.rop')} AS rop
+FROM (SELECT c.depth, c.well_info_id, w.well_name, c.rop
       FROM cum c JOIN cw w USING (well_info_id)
       WHERE c.rop IS NOT NULL AND NOT isnan(c.rop) AND NOT isinf(c.rop))""")

@@ -17,7 +17,7 @@ from boreline.operators.footage import LAG_ROWS
 from boreline.operators.profiles import INTERMEDIATE_CHANNELS, PROFILE_CHANNELS
 from boreline.plans import profile_jobs
 from boreline.plans.inputs import REPORT_AS_OF, REPORT_DIGITS, Inputs, section_on_bottom
-from boreline.session import checkpoint_root, fresh_output_dir, materialize
+from boreline.session import checkpoint_root, fresh_output_dir, materialize, path_exists
 from boreline.sources import sinks
 
 WELL = ["well_info_id"]
@@ -151,6 +151,10 @@ def profile_table_refresh(spark: SparkSession, source_dir: str, as_of=REPORT_AS_
     recomputed and their partitions replaced with dynamic partition
     overwrite, wells that lost their profile get a marker row that readers
     skip, and all other partitions are left untouched.
+
+    Each run adds a version of the fingerprints after the table is written, so
+    a run that is stopped is made good by the next.  Without fingerprints all
+    wells, stored ones too, count as changed.
     """
     table = table_dir or f"{checkpoint_root(spark)}/curve_lateral_profile_table"
     state_path = f"{table}_state"
@@ -158,15 +162,19 @@ def profile_table_refresh(spark: SparkSession, source_dir: str, as_of=REPORT_AS_
     windows = inp.windows("curve_lateral")
     rows = inp.window_rows("curve_lateral")
     current = materialize(_fingerprints(windows, rows), "fingerprints")
-    try:
-        previous = materialize(spark.read.parquet(state_path), "fingerprints")
-    except Exception:
-        previous = None
-    if previous is None:
-        changed = current.select(*WELL)
+    version = 0
+    if path_exists(spark, state_path):
+        states = spark.read.parquet(state_path)
+        version = states.agg(F.max("version")).first()[0] or 0
+        previous = states.where(F.col("version") == version).select(F.col("well_info_id").cast("long"), "fingerprint")
+    elif path_exists(spark, table):  # wells that are stored, as they were in an unknown state
+        previous = (spark.read.parquet(table).select(F.col("well_info_id").cast("long")).distinct()
+                    .withColumn("fingerprint", F.lit(None).cast("long")))
     else:
-        changed = (current.join(previous.withColumnRenamed("fingerprint", "_old"), WELL, "full")
-                   .where(~F.col("fingerprint").eqNullSafe(F.col("_old"))).select(*WELL))
+        previous = current.limit(0)
+    changed = (current.join(previous.select(*WELL, F.col("fingerprint").alias("_old"), F.lit(True).alias("_stored")), WELL, "full")
+               .where(~F.col("fingerprint").eqNullSafe(F.col("_old")) | (F.col("_stored") & F.col("_old").isNull()))
+               .select(*WELL))
     changed = materialize(changed, "changed_wells")
     fresh_rows = rows.join(changed, WELL, "left_semi")
     fresh_windows = windows.join(changed, WELL, "left_semi")
@@ -177,8 +185,8 @@ def profile_table_refresh(spark: SparkSession, source_dir: str, as_of=REPORT_AS_
     update = prof.unionByName(markers.select(*CL_COLUMNS))
     (update.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("well_info_id").parquet(table))
-    current.write.mode("overwrite").parquet(state_path)
-    stored = spark.read.parquet(table)
+    current.coalesce(1).write.parquet(f"{state_path}/version={version + 1}")
+    stored = spark.read.parquet(table).withColumn("well_info_id", F.col("well_info_id").cast("long"))
     return stored.where(F.col("depth").isNotNull()).select(*CL_COLUMNS)
 
 

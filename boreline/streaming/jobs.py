@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from boreline.functions.columns import on_bottom
 from boreline.operators import telemetry
 from boreline.operators.cleaning import finite_readings
-from boreline.session import checkpoint_root, fresh_output_dir, materialize
+from boreline.session import checkpoint_root, fresh_output_dir, materialize, path_exists
 from boreline.sources.schemas import SCHEMAS, TRACE_COLUMNS
 from boreline.sources.tables import table_path
 
@@ -81,12 +81,6 @@ def replace_wells(result: DataFrame, wells: DataFrame, path: str) -> None:
     _write_partitions(result.unionByName(filler), path, ["well_info_id"])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _watch_target(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """The folder to watch and a file-name filter for a file or folder path."""
     jvm = spark.sparkContext._jvm
@@ -97,6 +91,11 @@ def _watch_target(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return str(hpath.getParent().toString()), hpath.getName()
 
 
+def _long_ids(df: DataFrame) -> DataFrame:
+    """Partition columns are read in the narrowest type that fits; well ids stay long."""
+    return df.withColumn("well_info_id", F.col("well_info_id").cast("long"))
+
+
 class TraceIngest:
     """State folder and batch logic of one trace ingest."""
 
@@ -117,7 +116,7 @@ class TraceIngest:
         return f"{self.out}/rows"
 
     def states(self) -> DataFrame:
-        return self.spark.read.parquet(self.rows_path)
+        return _long_ids(self.spark.read.parquet(self.rows_path))
 
     def clean(self) -> DataFrame:
         return clean_from_states(self.states())
@@ -136,10 +135,10 @@ class TraceIngest:
             paths = [f"{root}/well_info_id={w}/day={d}" for w, d in touched_pairs]
         else:
             paths = sorted({f"{root}/well_info_id={w}" for w, _ in touched_pairs})
-        fs_paths = [p for p in paths if _exists(self.spark, p)]
+        fs_paths = [p for p in paths if path_exists(self.spark, p)]
         if not fs_paths:
             return None
-        return self.spark.read.option("basePath", root).parquet(*fs_paths)
+        return _long_ids(self.spark.read.option("basePath", root).parquet(*fs_paths))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = finite_readings(batch).withColumn("day", F.to_date("timepoint"))
@@ -204,7 +203,9 @@ class TraceIngest:
         out = set()
         for w, a, b in edges:
             left, right = info.get((w, a)), info.get((w, b))
-            if left and right and left.last_ob and right.first_ob and left.last_depth == right.first_depth:
+            if not left or not right:  # a day without clean rows ends no stall
+                out.add((w, a, b))
+            elif left.last_ob and right.first_ob and left.last_depth == right.first_depth:
                 out.add((w, a, b))
         return out
 
@@ -222,7 +223,15 @@ class TraceIngest:
         stored = {w: self._days_of(w) for w in days}
         lo = {w: min(ds) for w, ds in days.items()}
         hi = {w: max(ds) for w, ds in days.items()}
+        old = self._partitions("alerts", [(w, None) for w in days], by_day=False)
+        # Only stored alerts that run past midnight can reach into the range from outside.
+        overnight = [] if old is None else old.select(
+            "well_info_id", F.to_date("start_time").alias("a"), F.to_date("end_time").alias("b")).where("a < b").collect()
         while True:
+            for r in sorted(overnight) * 2:
+                w = r.well_info_id
+                if r.a <= hi[w] and r.b >= lo[w]:
+                    lo[w], hi[w] = min(lo[w], r.a), max(hi[w], r.b)
             edges = []
             for w in days:
                 before = [d for d in stored[w] if d < lo[w]]
@@ -244,7 +253,6 @@ class TraceIngest:
         fresh = telemetry.stalled_drilling(clean, self.stalls_min_seconds)
         bounds = self.spark.createDataFrame([(w, lo[w], hi[w]) for w in days],
                                             "well_info_id long, _lo date, _hi date")
-        old = self._partitions("alerts", [(w, None) for w in days], by_day=False)
         if old is not None:
             kept = (old.where(F.col("start_time").isNotNull()).join(bounds, "well_info_id")
                     .where((F.to_date("start_time") < F.col("_lo")) | (F.to_date("start_time") > F.col("_hi")))
@@ -253,10 +261,10 @@ class TraceIngest:
         replace_wells(fresh, bounds.select("well_info_id"), f"{self.out}/alerts")
 
     def per_well_table(self, name: str, marker_col: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.out}/{name}").where(F.col(marker_col).isNotNull())
+        return _long_ids(self.spark.read.parquet(f"{self.out}/{name}")).where(F.col(marker_col).isNotNull())
 
     def alerts(self) -> DataFrame:
-        return (self.spark.read.parquet(f"{self.out}/alerts").where(F.col("start_time").isNotNull())
+        return (_long_ids(self.spark.read.parquet(f"{self.out}/alerts")).where(F.col("start_time").isNotNull())
                 .select("well_info_id", "start_time", "end_time", "hole_depth", "readings"))
 
     def run(self, source_path: str, max_files_per_trigger: int | None = None) -> None:
@@ -368,10 +376,10 @@ def stream_phase_window_refresh(spark: SparkSession, source_dir: str, as_of=None
                                 out_dir: str | None = None) -> DataFrame:
     """Drilling windows kept current as phase versions stream in.
 
-    Each batch folds its versions into the current-phase table (the newest
-    ``sysmoddate`` per phase id wins, so replays and late old versions change
-    nothing) and rebuilds the window table from it; windows that a new
-    version removes disappear.  Both tables are small next to the readings.
+    Each batch's versions are stored under the batch's number, so one that is
+    stopped and runs again replaces only itself.  The windows follow from the
+    newest of all stored versions of each phase (by ``sysmoddate``): late old
+    ones change nothing, and windows that a new version removes disappear.
     """
     from boreline.operators import cleaning, phases
     from boreline.plans.inputs import REPORT_AS_OF
@@ -381,27 +389,9 @@ def stream_phase_window_refresh(spark: SparkSession, source_dir: str, as_of=None
     header = read_table(spark, source_dir, "well_header")
     job = read_table(spark, source_dir, "job")
     close_at = as_of or REPORT_AS_OF
-    state = {"current": None}
-
-    def load_current():
-        if state["current"] is not None:
-            return state["current"]
-        try:
-            return spark.read.schema(SCHEMAS["job_phase"]).parquet(f"{out}/phases")
-        except Exception:
-            return None
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        previous = load_current()
-        merged = batch if previous is None else previous.unionByName(batch)
-        current = materialize(cleaning.job_phase_current(merged), "phases")
-        current.write.mode("overwrite").parquet(f"{out}/phases")
-        state["current"] = current
-        inter = phases.intermediate_window(phases.phase_catalog(
-            well_info, phases.phase_job_rows(header, job, current, phases.INTERMEDIATE_SECTIONS)), close_at)
-        cl = phases.curve_lateral_window(phases.phase_catalog(
-            well_info, phases.phase_job_rows(header, job, current, phases.CURVE_LATERAL_SECTIONS)), close_at)
-        phases.section_windows(inter, cl).write.mode("overwrite").parquet(f"{out}/windows")
+        batch.write.mode("overwrite").parquet(f"{out}/versions/batch={batch_id}")
 
     folder, pattern = _watch_target(spark, table_path(source_dir, "job_phase"))
     reader = spark.readStream.schema(SCHEMAS["job_phase"])
@@ -410,5 +400,10 @@ def stream_phase_window_refresh(spark: SparkSession, source_dir: str, as_of=None
     query = (reader.parquet(folder).writeStream.foreachBatch(process)
              .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/windows").select(
-        "well_info_id", "section", "well_name", "start_time", "end_time")
+    versions = spark.read.schema(SCHEMAS["job_phase"])
+    current = materialize(cleaning.job_phase_current(
+        versions.parquet(f"{out}/versions") if path_exists(spark, f"{out}/versions") else versions.parquet(folder).limit(0)), "phases")
+    inter, lateral = (rule(phases.phase_catalog(well_info, phases.phase_job_rows(header, job, current, sections)), close_at)
+                      for rule, sections in ((phases.intermediate_window, phases.INTERMEDIATE_SECTIONS),
+                                             (phases.curve_lateral_window, phases.CURVE_LATERAL_SECTIONS)))
+    return phases.section_windows(inter, lateral).select("well_info_id", "section", "well_name", "start_time", "end_time")
