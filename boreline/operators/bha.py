@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boreline.functions.columns import nan_to_null
 from boreline.operators.wells import overlapping_pairs
 from boreline.sources.schemas import METRIC_NAMES, METRIC_SECTIONS
 
@@ -166,3 +167,25 @@ def bha_run_overlaps(bha_performance: DataFrame, bucket_ft: float = 500.0) -> Da
         F.when(a_first, F.col("a_id")).otherwise(F.col("b_id")).alias("id_a"),
         F.when(a_first, F.col("b_id")).otherwise(F.col("a_id")).alias("id_b"),
         (F.least("a_md_end", "b_md_end") - F.greatest("a_md_start", "b_md_start")).alias("overlap_ft"))
+
+
+def peer_benchmark(bha: DataFrame, bha_performance: DataFrame) -> DataFrame:
+    """Each run and hole section ranked by ROP among all runs of the same hole size there.
+
+    Repeated documents and elements count once; runs without a hole size or a
+    section's ROP take no part.  Equal ROPs share a rank.
+    """
+    runs = bha.select("id", nan_to_null("holesize").alias("holesize")).where("holesize IS NOT NULL")
+    stored = lambda metric, section: nan_to_null(F.col(f"e.{metric}.section.{section}"))
+    sections = F.inline(F.array(*[F.struct(F.lit(s).alias("section"), stored("avgRop", s).alias("rop"),
+                                           stored("footageDrilled", s).alias("footage")) for s in METRIC_SECTIONS[1:]]))
+    entries = (bha_elements(bha_performance).select(F.col("e._id").alias("id"), F.col("e.name").alias("name"), sections)
+               .where("rop IS NOT NULL").join(runs, "id").select("id", "name", "holesize", "section", "rop", "footage").distinct())
+    peers = ["holesize", "section"]
+    # Ranks are taken over the different ROPs of a group, each with its number of runs.
+    speeds = entries.groupBy(*peers, "rop").agg(F.count("*").alias("_n"))
+    faster = Window.partitionBy(*peers).orderBy(F.desc("rop")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = speeds.select(*peers, "rop", (F.coalesce(F.sum("_n").over(faster), F.lit(0)) + 1).alias("rank"))
+    groups = entries.groupBy(*peers).agg(F.count("*").alias("peers"), F.median("rop").alias("median_rop"))
+    return (entries.join(ranks, [*peers, "rop"]).join(groups, peers)
+            .select("id", "name", "holesize", "section", "rop", "footage", "peers", "median_rop", "rank"))

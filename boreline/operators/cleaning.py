@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,13 +15,12 @@ PHASE_COLUMNS = ["idrec", "idrecparent", "code1", "code2", "code3", "dttmstartac
                  "dttmendactual", "sysmoddate"]
 
 
-def finite_readings(traces: DataFrame) -> DataFrame:
-    """The twelve trace columns with NaN and infinite readings turned into NULL."""
-    return traces.select("well_info_id", "timepoint",
-                         *[finite_or_null(c).alias(c) for c in TRACE_VALUE_COLUMNS])
+def finite_readings(traces: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
+    """The key columns and the ten channels with NaN and infinite readings turned into NULL."""
+    return traces.select(*keys, *[finite_or_null(c).alias(c) for c in TRACE_VALUE_COLUMNS])
 
 
-def traces_clean(traces: DataFrame) -> DataFrame:
+def traces_clean(traces: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """One clean reading per well and second.
 
     NaN and infinite readings become NULL, rows without depth leave, exact
@@ -29,11 +30,12 @@ def traces_clean(traces: DataFrame) -> DataFrame:
     agrees (same minimum and maximum, NULL counted as a value).  The
     aggregation key includes the second, so one busy well is spread over
     all tasks, and the twenty aggregates are fixed-width, so the partial
-    aggregation before the shuffle runs in generated code.
+    aggregation before the shuffle runs in generated code.  ``keys`` may add
+    a column, such as the drilling section, within which readings are cleaned.
     """
     # A NULL raw depth stays NULL under the NaN rule, so that part of the
     # depth filter goes to the Parquet scan before the rule is applied.
-    rows = finite_readings(traces.where(F.col("hole_depth").isNotNull())).where(
+    rows = finite_readings(traces.where(F.col("hole_depth").isNotNull()), keys).where(
         F.col("hole_depth").isNotNull())
     # After the NaN rule no reading is NaN, so NaN can stand for NULL: Spark
     # orders NaN above every number and treats NaN = NaN as true, so a column
@@ -42,12 +44,12 @@ def traces_clean(traces: DataFrame) -> DataFrame:
     for c in TRACE_VALUE_COLUMNS:
         marked = F.coalesce(F.col(c), F.lit(float("nan")))
         aggs += [F.min(marked).alias(f"_lo_{c}"), F.max(marked).alias(f"_hi_{c}")]
-    grouped = rows.groupBy(*KEY).agg(*aggs)
+    grouped = rows.groupBy(*keys).agg(*aggs)
     agree = F.lit(True)
     for c in TRACE_VALUE_COLUMNS:
         agree = agree & (F.col(f"_lo_{c}") == F.col(f"_hi_{c}"))
     return grouped.where(agree).select(
-        *KEY, *[F.when(F.isnan(f"_lo_{c}"), F.lit(None).cast("double")).otherwise(F.col(f"_lo_{c}")).alias(c)
+        *keys, *[F.when(F.isnan(f"_lo_{c}"), F.lit(None).cast("double")).otherwise(F.col(f"_lo_{c}")).alias(c)
                 for c in TRACE_VALUE_COLUMNS])
 
 
@@ -124,3 +126,20 @@ def job_phase_current(job_phase: DataFrame) -> DataFrame:
     latest = job_phase.groupBy("idrec").agg(F.max(F.struct("sysmoddate", *rest)).alias("_v"))
     return latest.select("idrec", *[F.col(f"_v.{c}").alias(c) for c in rest],
                          F.col("_v.sysmoddate").alias("sysmoddate")).select(*PHASE_COLUMNS)
+
+
+def phase_version_history(job_phase: DataFrame) -> DataFrame:
+    """Every saved version of each phase with the period in which it was current and the columns it changed.
+
+    NULL equals NULL and text compares exactly.  A phase has few versions, so
+    the windows over one phase id are small.
+    """
+    compared = [c for c in PHASE_COLUMNS if c not in ("idrec", "sysmoddate")]
+    turns = Window.partitionBy("idrec").orderBy("sysmoddate")
+    versions = job_phase.select(*PHASE_COLUMNS).dropDuplicates(["idrec", "sysmoddate"])
+    changed = F.filter(F.array(*[F.when(F.col("_turn") > 1, F.when(~F.col(c).eqNullSafe(F.col(f"_was_{c}")), F.lit(c)))
+                                 for c in compared]), lambda c: c.isNotNull())
+    return (versions.select("*", F.row_number().over(turns).alias("_turn"),
+                            F.lead("sysmoddate").over(turns).alias("valid_to"),
+                            *[F.lag(c).over(turns).alias(f"_was_{c}") for c in compared])
+            .select("idrec", *compared, F.col("sysmoddate").alias("valid_from"), "valid_to", changed.alias("changed")))

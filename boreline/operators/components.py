@@ -24,6 +24,13 @@ def _to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     return moved.where(F.col("a") != F.col("b")).distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether each node hangs on one smaller node that itself hangs on none."""
+    ends = (edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+            .unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map every node of ``edges`` (a, b) to the smallest node it is linked to, directly or not.
 
@@ -33,10 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``component``; an edge from a node to itself gives no row.
     """
     ordered = lambda e: e.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    state = lambda e: e.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
     edges = materialize(ordered(edges).where(F.col("a") != F.col("b")).distinct(), "components")
-    before, now = None, state(edges)
-    while now != before:
+    while not _settled(edges):
         edges = materialize(_to_smallest(ordered(_to_smallest(edges, True)), False), "components")
-        before, now = now, state(edges)
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

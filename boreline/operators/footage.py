@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boreline.functions.columns import on_bottom
+from boreline.session import materialize
 from boreline.operators.series import asof_previous, lag_by_rows, sequence_rows
 
 LAG_ROWS = 86_400
@@ -56,8 +57,8 @@ def next_footage(numbered: DataFrame, best: DataFrame, keys: Sequence[str],
     ``next_is_partial`` is true.
     """
     keys = list(keys)
-    # One row per key looks up the reading lag_rows later: the best table is
-    # tiny, so this join is broadcast and the readings are only scanned.
+    # Written once: both joins below read it, and its real size lets Spark broadcast it.
+    best = materialize(best, "best_day")
     targets = best.select(*keys, (F.col("best_pos") + lag_rows).alias("pos"))
     after = (numbered.join(targets, [*keys, "pos"], "left_semi")
              .select(*keys, (F.col("pos") - lag_rows).alias("best_pos"),

@@ -70,9 +70,13 @@ def standardize(points: DataFrame, columns: dict[str, str]) -> DataFrame:
     return out
 
 
+def _distance(center: list[float], cols: list[str]):
+    return sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(cols, center))
+
+
 def _nearest(centers: list[list[float]], cols: list[str]):
     """Index of the nearest centre as a column expression, ties to the lower index."""
-    dists = [sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(cols, ctr)) for ctr in centers]
+    dists = [_distance(center, cols) for center in centers]
     best = F.lit(0)
     best_d = dists[0]
     for i, d in enumerate(dists[1:], start=1):
@@ -82,28 +86,35 @@ def _nearest(centers: list[list[float]], cols: list[str]):
 
 
 def kmeans_clusters(points: DataFrame, cols: list[str], k: int = 4, seed: int = 11,
-                    max_rounds: int = 100) -> DataFrame:
+                    max_rounds: int = 1000) -> DataFrame:
     """k-means assignment whose centroids are the means of their points.
 
-    Spark ML's k-means gives the start; Lloyd rounds then continue until the
-    assignment is stable, so every point is nearest to its own centroid.
-    Each round is one aggregation over the points; only k centroids move
-    to the driver.
+    Spark ML's k-means gives the start.  Rounds then move each centroid to the
+    mean of its points until no point changes its cluster.  A centroid without
+    points moves to the point furthest from its own one, so no cluster stays
+    empty unless there are fewer different points than clusters.  Only k
+    centroids move to the driver.  Raises if points still move after
+    ``max_rounds``.
     """
     assembler = VectorAssembler(inputCols=cols, outputCol="features")
     model = KMeans(k=k, seed=seed, featuresCol="features").fit(assembler.transform(points))
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = points.withColumn("cluster", _nearest(centers, cols))
+    assigned = materialize(points.withColumn("cluster", _nearest(centers, cols)), "clusters")
     for _ in range(max_rounds):
-        means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()
-        new_centers = list(centers)
-        for row in means:
-            new_centers[row["cluster"]] = [float(row[c]) for c in cols]
-        if new_centers == centers:
-            break
-        centers = new_centers
-        assigned = materialize(points.withColumn("cluster", _nearest(centers, cols)), "clusters")
-    return assigned
+        means = {r["cluster"]: [r[c] for c in cols]
+                 for r in assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()}
+        empty = [i for i in range(k) if i not in means]
+        if empty:
+            apart = F.array_min(F.array(*[_distance(m, cols) for m in means.values()])).alias("_apart")
+            far = points.select(*cols, apart).where("_apart > 0").distinct().orderBy(F.desc("_apart"), *cols).limit(len(empty))
+            means |= {i: [r[c] for c in cols] for i, r in zip(empty, far.collect())}
+        centers = [means.get(i, [float("inf")] * len(cols)) for i in range(k)]
+        moved = materialize(assigned.withColumnRenamed("cluster", "_was").withColumn("cluster", _nearest(centers, cols)),
+                            "clusters")
+        assigned = moved.drop("_was")
+        if moved.where(F.col("cluster") != F.col("_was")).isEmpty():
+            return assigned
+    raise RuntimeError(f"points still change clusters after {max_rounds} rounds")
 
 
 def robust_scores(rows: DataFrame, channels, accuracy: int = 1000) -> DataFrame:
@@ -116,11 +127,12 @@ def robust_scores(rows: DataFrame, channels, accuracy: int = 1000) -> DataFrame:
     """
     med = rows.groupBy("well_info_id").agg(
         *[F.percentile_approx(c, 0.5, accuracy).alias(f"_med_{c}") for c in channels])
+    med = materialize(med, "medians")  # a row per well: its real size lets Spark broadcast it
     dev = rows.join(med, "well_info_id")
     mad = dev.groupBy("well_info_id").agg(
         *[F.percentile_approx(F.abs(F.col(c) - F.col(f"_med_{c}")), 0.5, accuracy).alias(f"_mad_{c}")
           for c in channels])
-    scaled = dev.join(mad, "well_info_id")
+    scaled = dev.join(materialize(mad, "deviations"), "well_info_id")
     zs = []
     for c in channels:
         z = F.when(F.col(f"_mad_{c}") > 0,

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boreline.functions.columns import seconds_between
+from boreline.operators.cleaning import traces_clean
 
 # Codes of a qualifying phase: drilling of the original hole.
 ORIGINAL_DRILLING_JOB = "DRILLING - ORIGINAL"
@@ -170,9 +171,17 @@ def rows_in_windows(clean: DataFrame, windows: DataFrame) -> DataFrame:
     return joined.drop("_wid", "_start", "_end")
 
 
-def window_trace_coverage(windows: DataFrame, clean: DataFrame) -> DataFrame:
-    """How much of each window the sensor record covers."""
-    inside = rows_in_windows(clean.select("well_info_id", "timepoint"), windows)
+def clean_rows_in_windows(traces: DataFrame, windows: DataFrame) -> DataFrame:
+    """Clean readings inside the windows, from raw ones.
+
+    Readings outside all windows leave before the cleaning shuffle.  All
+    copies of a reading share its time, so they are in a window together.
+    """
+    return traces_clean(rows_in_windows(traces, windows), ["well_info_id", "section", "timepoint"])
+
+
+def window_trace_coverage(windows: DataFrame, inside: DataFrame) -> DataFrame:
+    """How much of each window the readings inside it cover."""
     stats = inside.groupBy("well_info_id", "section").agg(
         F.count(F.lit(1)).alias("readings"), F.min("timepoint").alias("first_reading"),
         F.max("timepoint").alias("last_reading"))
@@ -187,9 +196,8 @@ def window_trace_coverage(windows: DataFrame, clean: DataFrame) -> DataFrame:
                     "first_reading", "last_reading"))
 
 
-def wells_without_traces(windows: DataFrame, clean: DataFrame) -> DataFrame:
+def wells_without_traces(windows: DataFrame, inside: DataFrame) -> DataFrame:
     """Windows with no reading of their well strictly inside."""
-    inside = rows_in_windows(clean.select("well_info_id", "timepoint"), windows)
     has_rows = inside.select("well_info_id", "section").distinct()
     return (windows.join(has_rows, ["well_info_id", "section"], "left_anti")
             .select("well_info_id", "section", "well_name", "start_time", "end_time"))

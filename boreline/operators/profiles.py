@@ -89,7 +89,8 @@ def depth_profile(on_bottom_rows: DataFrame, keys: Sequence[str],
     rows = on_bottom_rows.select(*keys, "timepoint", "hole_depth", *channels)
     smoothed = smooth_on_bottom(rows, keys, channels, window_rows, block_rows=block_rows,
                                 keep_sums=True)
-    bounds = depth_bounds(rows, keys, bin_size).where(F.col("bins") >= 1)
+    # One row per key, written once: its real size lets Spark broadcast it to the readings.
+    bounds = materialize(depth_bounds(rows, keys, bin_size).where(F.col("bins") >= 1), "depth_bounds")
     binned = (smoothed.join(bounds.select(*keys, "depth_in", "bins"), keys)
               .withColumn("bin", bin_of(F.col("hole_depth"), F.col("depth_in"), F.col("bins"),
                                         bin_size))
@@ -107,7 +108,7 @@ def depth_profile(on_bottom_rows: DataFrame, keys: Sequence[str],
 def trace_depth_bins(on_bottom_rows: DataFrame, keys: Sequence[str], bin_size: int = 90) -> DataFrame:
     """Each on-bottom reading with its right-closed bin, or NULL when in none."""
     keys = list(keys)
-    bounds = depth_bounds(on_bottom_rows, keys, bin_size)
+    bounds = materialize(depth_bounds(on_bottom_rows, keys, bin_size), "depth_bounds")
     return (on_bottom_rows.join(bounds.select(*keys, "depth_in", "bins"), keys)
             .withColumn("bin", bin_of(F.col("hole_depth"), F.col("depth_in"), F.col("bins"),
                                       bin_size))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boreline.functions.columns import round_doubles
 from boreline.operators import bha as ops
-from boreline.plans.inputs import REPORT_DIGITS, Inputs
+from boreline.plans.inputs import Inputs
 from boreline.session import fresh_output_dir
 from boreline.sources import sinks
 
@@ -91,7 +91,7 @@ def bha_runs_without_performance(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def bha_hole_size_summary(spark: SparkSession, source_dir: str,
-                          digits: int | None = REPORT_DIGITS) -> DataFrame:
+                          digits: int | None = None) -> DataFrame:
     """Run-element matches, mean overall ROP and total footage per stored hole size."""
     inp = Inputs(spark, source_dir)
     out = ops.bha_hole_size_summary(inp.table("bha"), inp.table("bha_performance"))
@@ -103,6 +103,12 @@ def bha_run_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.bha_run_overlaps(Inputs(spark, source_dir).table("bha_performance"))
 
 
+def bha_peer_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs ranked by ROP per hole section among those of the same hole size, to choose assemblies for the next well."""
+    inp = Inputs(spark, source_dir)
+    return ops.peer_benchmark(inp.table("bha"), inp.table("bha_performance"))
+
+
 # Reference SQL (DuckDB over the source tables) stating what the jobs above return.
 _METRICS = ", ".join(f'e."{m}"."section"."{s}" AS {c}' for c, _, m, s in ops.metric_columns())
 _CANDIDATES = f"""
@@ -168,3 +174,13 @@ FROM items a JOIN items b ON a.uid = b.uid AND a.id < b.id AND a.s < b.en AND b.
 
 BHA_REPORT_EXPORT_SQL = BHA_REPORT_SQL.replace(
     "e.sections AS sections_drilled", "array_to_string(e.sections, ',') AS sections_drilled")
+
+BHA_PEER_BENCHMARK_SQL = "WITH entries AS (" + " UNION ".join(f"""
+  SELECT b.id, e.name, b.holesize, '{s}' AS section, e."avgRop".section.{s} AS rop,
+         CASE WHEN NOT isnan(e."footageDrilled".section.{s}) THEN e."footageDrilled".section.{s} END AS footage
+  FROM (SELECT unnest(bha) AS e FROM bha_performance) JOIN bha b ON b.id = e._id
+  WHERE b.holesize IS NOT NULL AND NOT isnan(b.holesize) AND NOT isnan(e."avgRop".section.{s})"""
+    for s in ["surface", "intermediate", "curve", "lateral"]) + """)
+SELECT id, name, holesize, section, rop, footage, count(*) OVER p AS peers, median(rop) OVER p AS median_rop,
+       rank() OVER (PARTITION BY holesize, section ORDER BY rop DESC) AS rank
+FROM entries WINDOW p AS (PARTITION BY holesize, section)"""

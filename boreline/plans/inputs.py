@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from boreline.functions.columns import on_bottom
 from boreline.operators import cleaning, phases
 from boreline.session import materialize
+from boreline.sources.schemas import TRACE_VALUE_COLUMNS
 from boreline.sources.tables import read_table
 
 # Time that closes open phases in scheduled reports, fixed so reruns agree.
 REPORT_AS_OF = datetime(2026, 7, 1, 0, 0, 0)
-# Reporting precision of computed means and sums.
-REPORT_DIGITS = 6
 # Rig-state codes and pressure threshold of the two sections' on-bottom rule.
 ROTATING_STATES = (1,)
 CURVE_LATERAL_MIN_DIFF_PRESS = 100.0
@@ -66,23 +65,27 @@ class Inputs:
             self._cache[key] = self._materialize(phases.section_windows(inter, cl))
         return self._cache[key]
 
-    def window_rows(self, section: str | None = None) -> DataFrame:
-        """Clean readings inside the windows, materialized once per job.
+    def readings_in_windows(self, section: str | None = None) -> DataFrame:
+        """Clean readings inside the windows, for jobs that read them once."""
+        return phases.clean_rows_in_windows(self.table("traces"), self.windows(section))
 
-        Profiles and best-day passes read these rows several times (numbering,
-        bounds, joins); writing them once below ``spark.checkpoint.dir``
-        computes the cleaning shuffle and the window join a single time and
-        cuts the lineage, so a lost executor does not replay them either.
+    def window_rows(self, section: str | None = None, columns=TRACE_VALUE_COLUMNS, condition=None) -> DataFrame:
+        """Clean readings inside the windows, written once per job with the columns and rows it needs.
+
+        Profiles and best-day passes read these rows several times.  Writing
+        them below ``spark.checkpoint.dir`` computes the cleaning shuffle a
+        single time, and a lost executor does not replay it.
         """
-        key = f"_rows_{section}"
-        if key not in self._cache:
-            self._cache[key] = self._materialize(
-                phases.rows_in_windows(self.clean_traces(), self.windows(section)))
-        return self._cache[key]
+        return self._store(self.readings_in_windows(section), ["well_info_id", "section", "timepoint"], columns, condition)
+
+    def stored_readings(self, columns=TRACE_VALUE_COLUMNS, condition=None) -> DataFrame:
+        """Clean readings of whole wells, written once per job with the columns and rows it needs."""
+        return self._store(self.clean_traces(), ["well_info_id", "timepoint"], columns, condition)
 
-    def on_bottom_rows(self, condition) -> DataFrame:
-        """Clean on-bottom readings of whole wells, materialized once per job."""
-        return self._materialize(self.clean_traces().where(condition))
+    def _store(self, rows: DataFrame, keys, columns, condition) -> DataFrame:
+        if condition is not None:
+            rows = rows.where(condition)
+        return self._materialize(rows.select(*keys, *columns))
 
     def _materialize(self, df: DataFrame) -> DataFrame:
         return materialize(df, "job_input")

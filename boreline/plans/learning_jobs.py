@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,20 +15,22 @@ from boreline.session import checkpoint_root
 ANOMALY_CHANNELS = ["rop", "wt_on_bit", "rotary", "diff_press", "pressure", "pump_rate", "ctor"]
 
 
+def _all_present(columns):
+    return reduce(and_, [F.col(c).isNotNull() for c in columns])
+
+
 def rop_model_by_section(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Predict on-bottom curve-lateral ROP from six channels, evaluated on held-out wells."""
-    rows = (Inputs(spark, source_dir, as_of).window_rows("curve_lateral")
-            .where(section_on_bottom("curve_lateral")))
-    for c in ["rop", *learning.DRILLING_FEATURES]:
-        rows = rows.where(F.col(c).isNotNull())
+    columns = ["rop", *learning.DRILLING_FEATURES]
+    rows = Inputs(spark, source_dir, as_of).window_rows(
+        "curve_lateral", columns, section_on_bottom("curve_lateral") & _all_present(columns))
     return learning.rop_model(rows)
 
 
 def on_bottom_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tell on-bottom readings from off-bottom ones by channels alone, evaluated on held-out wells."""
-    rows = Inputs(spark, source_dir).clean_traces()
-    for c in ["rsup", "rsub", *learning.DRILLING_FEATURES]:
-        rows = rows.where(F.col(c).isNotNull())
+    columns = ["rsup", "rsub", *learning.DRILLING_FEATURES]
+    rows = Inputs(spark, source_dir).stored_readings(columns, _all_present(columns))
     return learning.on_bottom_model(rows)
 
 
@@ -48,5 +53,5 @@ def bha_performance_clusters(spark: SparkSession, source_dir: str, k: int = 4) -
 
 def channel_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score each clean reading by how far its channels sit from its well's typical values."""
-    rows = Inputs(spark, source_dir).clean_traces()
+    rows = Inputs(spark, source_dir).stored_readings(ANOMALY_CHANNELS)
     return learning.robust_scores(rows, ANOMALY_CHANNELS)

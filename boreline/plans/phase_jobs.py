@@ -8,16 +8,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boreline.operators import phases, wells
+from boreline.operators import cleaning, phases, wells
 from boreline.plans import sql_parts
 from boreline.plans.inputs import REPORT_AS_OF, Inputs
+from boreline.session import fresh_output_dir
+from boreline.sources.versions import update_table
 
 ALL_DRILLED_SECTIONS = ["INTERMEDIATE", "CURVE", "LATERAL"]
 
 
-def job_phase_current(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current version of every phase: the latest save per phase id."""
-    return Inputs(spark, source_dir).current_phases()
+def job_phase_current(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the delivered phase versions into the current-phase table: the latest save per phase id.
+
+    With ``table_dir`` the table lives on between runs; an older version never replaces a newer one.
+    """
+    def merge(stored, delivered):
+        return cleaning.job_phase_current(delivered if stored is None else stored.unionByName(delivered))
+
+    table = table_dir or fresh_output_dir(spark, "current_phases")
+    return update_table(spark, table, Inputs(spark, source_dir).table("job_phase"), merge)
+
+
+def phase_version_history(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the delivered phase versions into the history table, so earlier windows and reports can be reproduced.
+
+    A version that arrives late takes its place between its neighbours.
+    """
+    def merge(stored, delivered):
+        if stored is not None:
+            delivered = delivered.unionByName(stored.withColumnRenamed("valid_from", "sysmoddate").drop("valid_to", "changed"))
+        return cleaning.phase_version_history(delivered)
+
+    table = table_dir or fresh_output_dir(spark, "phase_history")
+    return update_table(spark, table, Inputs(spark, source_dir).table("job_phase"), merge)
 
 
 def phase_job_rows(spark: SparkSession, source_dir: str,
@@ -64,7 +87,7 @@ def sensor_record_matches(spark: SparkSession, source_dir: str) -> DataFrame:
 def traces_in_phase_window(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF,
                            section: str | None = None) -> DataFrame:
     """Clean readings strictly inside their well's drilling windows, with the section."""
-    rows = Inputs(spark, source_dir, as_of).window_rows(section)
+    rows = Inputs(spark, source_dir, as_of).readings_in_windows(section)
     return rows.select("well_info_id", "section", "timepoint", "hole_depth", "rop", "diff_press",
                        "pressure", "pump_rate", "ctor", "wt_on_bit", "rotary", "rsup", "rsub")
 
@@ -72,13 +95,13 @@ def traces_in_phase_window(spark: SparkSession, source_dir: str, as_of=REPORT_AS
 def window_trace_coverage(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Share of each drilling window that the sensor record covers."""
     inp = Inputs(spark, source_dir, as_of)
-    return phases.window_trace_coverage(inp.windows(), inp.clean_traces())
+    return phases.window_trace_coverage(inp.windows(), inp.readings_in_windows())
 
 
 def wells_without_traces(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Drilling windows without a single sensor reading inside."""
     inp = Inputs(spark, source_dir, as_of)
-    return phases.wells_without_traces(inp.windows(), inp.clean_traces())
+    return phases.wells_without_traces(inp.windows(), inp.readings_in_windows())
 
 
 def section_drilling_hours(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,6 +142,15 @@ _ALL = ALL_DRILLED_SECTIONS
 
 JOB_PHASE_CURRENT_SQL = _S.with_ctes(_S.CURRENT_PHASES, body="SELECT * FROM phases_cur")
 
+PHASE_VERSION_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT * FROM job_phase)
+SELECT idrec, idrecparent, code1, code2, code3, dttmstartactual, dttmendactual, sysmoddate AS valid_from,
+       lead(sysmoddate) OVER w AS valid_to,
+       CASE WHEN row_number() OVER w = 1 THEN [] ELSE [x FOR x IN [""" + ", ".join(
+    f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END"
+    for c in ["idrecparent", "code1", "code2", "code3", "dttmstartactual", "dttmendactual"]) + """] IF x IS NOT NULL] END AS changed
+FROM v WINDOW w AS (PARTITION BY idrec ORDER BY sysmoddate)"""
+
 PHASE_JOB_ROWS_SQL = _S.with_ctes(_S.CURRENT_PHASES, _S.phase_rows("prow", _ALL),
                                   body="SELECT * FROM prow")
 

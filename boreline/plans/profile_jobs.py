@@ -11,7 +11,8 @@ from boreline.operators.footage import LAG_ROWS, numbered_depths
 from boreline.operators.profiles import INTERMEDIATE_CHANNELS, PROFILE_CHANNELS
 from boreline.operators.series import lag_by_rows
 from boreline.plans import sql_parts
-from boreline.plans.inputs import REPORT_AS_OF, REPORT_DIGITS, ROTATING_STATES, Inputs, section_on_bottom
+from boreline.plans.inputs import REPORT_AS_OF, ROTATING_STATES, Inputs, section_on_bottom
+from boreline.session import fresh_output_dir
 from boreline.sources.schemas import TRACE_COLUMNS
 
 WELL = ["well_info_id"]
@@ -22,9 +23,11 @@ def traces_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     return Inputs(spark, source_dir).clean_traces()
 
 
-def trace_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw readings set aside by cleaning, each with its reason."""
-    return cleaning.trace_quarantine(Inputs(spark, source_dir).table("traces"))
+def trace_quarantine(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the raw readings set aside by cleaning, each with its reason, to ``out_dir`` for review."""
+    out = out_dir or fresh_output_dir(spark, "trace_quarantine")
+    cleaning.trace_quarantine(Inputs(spark, source_dir).table("traces")).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def trace_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,19 +44,18 @@ def on_bottom_traces(spark: SparkSession, source_dir: str, states=ROTATING_STATE
 
 
 def trace_rolling_mean(spark: SparkSession, source_dir: str, window_rows: int = 90,
-                       digits: int | None = REPORT_DIGITS) -> DataFrame:
+                       digits: int | None = None) -> DataFrame:
     """Trailing means of ROP, weight on bit and rotary speed over on-bottom readings."""
-    rows = _on_bottom_rows(spark, source_dir)
     channels = ["rop", "wt_on_bit", "rotary"]
-    smoothed = profiles.smooth_on_bottom(rows.select(*WELL, "timepoint", "hole_depth", *channels),
-                                         WELL, channels, window_rows, suffix="_avg")
+    rows = _on_bottom_rows(spark, source_dir, channels)
+    smoothed = profiles.smooth_on_bottom(rows, WELL, channels, window_rows, suffix="_avg")
     out = smoothed.select(*WELL, "timepoint", "hole_depth", "rop_avg", "wt_on_bit_avg", "rotary_avg")
     return round_doubles(out, ["rop_avg", "wt_on_bit_avg", "rotary_avg"], digits)
 
 
 def trace_depth_progress(spark: SparkSession, source_dir: str, lag_rows: int = LAG_ROWS) -> DataFrame:
     """Depth gained at each reading since the reading ``lag_rows`` rows earlier."""
-    numbered = numbered_depths(Inputs(spark, source_dir).clean_traces(), WELL)
+    numbered = numbered_depths(Inputs(spark, source_dir).stored_readings(["hole_depth"]), WELL)
     lagged = lag_by_rows(numbered, WELL, ["hole_depth"], lag_rows, prefix="earlier_")
     return lagged.select(*WELL, "timepoint", "hole_depth",
                          (F.col("hole_depth") - F.col("earlier_hole_depth")).alias("depth_progress"))
@@ -62,27 +64,28 @@ def trace_depth_progress(spark: SparkSession, source_dir: str, lag_rows: int = L
 def hole_depth_monotone_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each clean reading with the closest never-decreasing depth series of its well."""
     from boreline.operators.monotone import monotone_fit
-    return monotone_fit(Inputs(spark, source_dir).clean_traces(), WELL)
+    return monotone_fit(Inputs(spark, source_dir).stored_readings(["hole_depth"]), WELL)
 
 
-def _on_bottom_rows(spark, source_dir, reused: bool = True):
-    """Clean on-bottom readings; materialized when the job reads them more than once."""
-    inp = Inputs(spark, source_dir)
-    if reused:
-        return inp.on_bottom_rows(on_bottom(ROTATING_STATES))
-    return inp.clean_traces().where(on_bottom(ROTATING_STATES))
+def _on_bottom_rows(spark, source_dir, columns=()):
+    """Depth and ``columns`` of clean on-bottom readings, written once for jobs that read them more than once."""
+    return Inputs(spark, source_dir).stored_readings(["hole_depth", *columns], on_bottom(ROTATING_STATES))
+
+
+def _on_bottom_bounds(spark, source_dir, bin_size):
+    rows = Inputs(spark, source_dir).clean_traces().where(on_bottom(ROTATING_STATES))
+    return profiles.depth_bounds(rows, WELL, bin_size)
 
 
 def on_bottom_depth_bounds(spark: SparkSession, source_dir: str, bin_size: int = 90) -> DataFrame:
     """Per well, first and last on-bottom depth in time order and the full bins between."""
-    return profiles.depth_bounds(_on_bottom_rows(spark, source_dir, False), WELL, bin_size).select(
+    return _on_bottom_bounds(spark, source_dir, bin_size).select(
         *WELL, "depth_in", "depth_out", "bins", "on_bottom_rows")
 
 
 def profile_bin_grid(spark: SparkSession, source_dir: str, bin_size: int = 90) -> DataFrame:
     """Every depth bin of every well's profile, empty ones included."""
-    bounds = profiles.depth_bounds(_on_bottom_rows(spark, source_dir, False), WELL, bin_size)
-    return profiles.bin_grid(bounds, WELL, bin_size)
+    return profiles.bin_grid(_on_bottom_bounds(spark, source_dir, bin_size), WELL, bin_size)
 
 
 def trace_depth_bins(spark: SparkSession, source_dir: str, bin_size: int = 90) -> DataFrame:
@@ -91,9 +94,9 @@ def trace_depth_bins(spark: SparkSession, source_dir: str, bin_size: int = 90) -
 
 
 def depth_profile(spark: SparkSession, source_dir: str, window_rows: int = 90, bin_size: int = 90,
-                  digits: int | None = REPORT_DIGITS) -> DataFrame:
+                  digits: int | None = None) -> DataFrame:
     """Depth profile of all seven channels over each well's whole on-bottom record."""
-    out = profiles.depth_profile(_on_bottom_rows(spark, source_dir), WELL, PROFILE_CHANNELS,
+    out = profiles.depth_profile(_on_bottom_rows(spark, source_dir, PROFILE_CHANNELS), WELL, PROFILE_CHANNELS,
                                  window_rows, bin_size)
     return round_doubles(out, PROFILE_CHANNELS, digits)
 
@@ -102,7 +105,7 @@ def section_profile(inp: Inputs, section: str, window_rows: int = 90, bin_size:
     """Unrounded profile of one section's window rows, with time for the curve and lateral."""
     channels = PROFILE_CHANNELS if section == "curve_lateral" else INTERMEDIATE_CHANNELS
     windows = inp.windows(section)
-    rows = inp.window_rows(section).where(section_on_bottom(section))
+    rows = inp.window_rows(section, ["hole_depth", *channels], section_on_bottom(section))
     prof = profiles.depth_profile(rows, WELL, channels, window_rows, bin_size)
     if section == "curve_lateral":
         prof = profiles.cumulative_time(prof, WELL, bin_size).drop("hours")
@@ -111,7 +114,7 @@ def section_profile(inp: Inputs, section: str, window_rows: int = 90, bin_size:
 
 def intermediate_profile(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF,
                          window_rows: int = 90, bin_size: int = 90,
-                         digits: int | None = REPORT_DIGITS) -> DataFrame:
+                         digits: int | None = None) -> DataFrame:
     """Weight on bit, rotary speed and ROP per 90 ft in each well's intermediate window."""
     prof = section_profile(Inputs(spark, source_dir, as_of), "intermediate", window_rows, bin_size)
     return round_doubles(prof, INTERMEDIATE_CHANNELS, digits).select(
@@ -120,7 +123,7 @@ def intermediate_profile(spark: SparkSession, source_dir: str, as_of=REPORT_AS_O
 
 def curve_lateral_profile(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF,
                           window_rows: int = 90, bin_size: int = 90,
-                          digits: int | None = REPORT_DIGITS) -> DataFrame:
+                          digits: int | None = None) -> DataFrame:
     """Seven channels per 90 ft in each curve-lateral window, with cumulative drilling hours."""
     prof = section_profile(Inputs(spark, source_dir, as_of), "curve_lateral", window_rows, bin_size)
     return round_doubles(prof, [*PROFILE_CHANNELS, "time"], digits).select(
@@ -128,17 +131,17 @@ def curve_lateral_profile(spark: SparkSession, source_dir: str, as_of=REPORT_AS_
 
 
 def cumulative_drilling_time(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF,
-                             bin_size: int = 90, digits: int | None = REPORT_DIGITS) -> DataFrame:
+                             bin_size: int = 90, digits: int | None = None) -> DataFrame:
     """Hours per bin at mean ROP and the running total down the curve-lateral profile."""
     inp = Inputs(spark, source_dir, as_of)
-    rows = inp.window_rows("curve_lateral").where(section_on_bottom("curve_lateral"))
+    rows = inp.window_rows("curve_lateral", ["hole_depth", "rop"], section_on_bottom("curve_lateral"))
     prof = profiles.depth_profile(rows, WELL, ["rop"], 90, bin_size)
     out = profiles.cumulative_time(prof, WELL, bin_size).select(*WELL, "depth", "rop", "hours", "time")
     return round_doubles(out, ["rop", "hours", "time"], digits)
 
 
 def offset_well_rop_ranking(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF,
-                            digits: int | None = REPORT_DIGITS) -> DataFrame:
+                            digits: int | None = None) -> DataFrame:
     """Wells ranked by mean ROP at each depth label of the curve-lateral profile."""
     prof = section_profile(Inputs(spark, source_dir, as_of), "curve_lateral")
     ranked = profiles.rank_wells_by_depth(prof.select(*WELL, "depth", "rop", "well_name"))
@@ -197,7 +200,7 @@ ON_BOTTOM_TRACES_SQL = _S.with_ctes(_S.CLEAN, body=f"SELECT * FROM clean WHERE {
 
 TRACE_ROLLING_MEAN_SQL = _S.with_ctes(_S.CLEAN, body=f"""
 SELECT well_info_id, timepoint, hole_depth,
-       {', '.join(_S.r6(f'CASE WHEN count({c}) OVER w = 90 THEN (sum({c}::DECIMAL(38,12)) OVER w)::DOUBLE / 90 END') + f' AS {c}_avg'
+       {', '.join(f'CASE WHEN count({c}) OVER w = 90 THEN (sum({c}::DECIMAL(38,12)) OVER w)::DOUBLE / 90 END' + f' AS {c}_avg'
                   for c in ['rop', 'wt_on_bit', 'rotary'])}
 FROM clean WHERE {_OB}
 WINDOW w AS (PARTITION BY well_info_id ORDER BY timepoint ROWS BETWEEN 89 PRECEDING AND CURRENT ROW)""")
@@ -231,12 +234,12 @@ SELECT o.well_info_id, o.timepoint, o.hole_depth,
 FROM ob o JOIN b2 b USING (well_info_id)""")
 
 DEPTH_PROFILE_SQL = _S.with_ctes(_S.CLEAN, _S.profile("clean", _OB, _CH), body=f"""
-SELECT well_info_id, depth, {', '.join(_S.r6(c) + f' AS {c}' for c in _CH)} FROM p_out""")
+SELECT well_info_id, depth, {', '.join(c + f' AS {c}' for c in _CH)} FROM p_out""")
 
 INTERMEDIATE_PROFILE_SQL = _S.with_ctes(
     _S.WINDOW_ROWS, "irows AS (SELECT * FROM wrows WHERE section = 'intermediate')",
     _S.profile("irows", _OB, _ICH), body=f"""
-SELECT p.well_info_id, p.depth, {', '.join(_S.r6('p.' + c) + f' AS {c}' for c in _ICH)},
+SELECT p.well_info_id, p.depth, {', '.join('p.' + c + f' AS {c}' for c in _ICH)},
        w.well_name
 FROM p_out p JOIN iw w USING (well_info_id)""")
 
@@ -252,16 +255,16 @@ cum AS (
            END AS time FROM timed)"""]
 
 CURVE_LATERAL_PROFILE_SQL = _S.with_ctes(*_CL_PROFILE, body=f"""
-SELECT c.well_info_id, c.depth, {', '.join(_S.r6('c.' + x) + f' AS {x}' for x in [*_CH, 'time'])},
+SELECT c.well_info_id, c.depth, {', '.join('c.' + x + f' AS {x}' for x in [*_CH, 'time'])},
        w.well_name
 FROM cum c JOIN cw w USING (well_info_id)""")
 
 CUMULATIVE_DRILLING_TIME_SQL = _S.with_ctes(*_CL_PROFILE, body=f"""
-SELECT well_info_id, depth, {_S.r6('rop')} AS rop, {_S.r6('hours')} AS hours,
-       {_S.r6('time')} AS time FROM cum""")
+SELECT well_info_id, depth, rop AS rop, hours AS hours,
+       time AS time FROM cum""")
 
 OFFSET_WELL_ROP_RANKING_SQL = _S.with_ctes(*_CL_PROFILE, body=f"""
-SELECT depth, well_info_id, well_name, {_S.r6('rop')} AS rop,
+SELECT depth, well_info_id, well_name, rop AS rop,
        rank() OVER (PARTITION BY depth ORDER BY rop DESC) AS rank,
        count(*) OVER (PARTITION BY depth) AS wells_at_depth
 FROM (SELECT c.depth, c.well_info_id, w.well_name, c.rop

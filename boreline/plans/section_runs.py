@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from boreline.functions.columns import round_doubles
 from boreline.operators import footage, phases, profiles
-from boreline.operators.cleaning import traces_clean
 from boreline.operators.footage import LAG_ROWS
 from boreline.operators.profiles import INTERMEDIATE_CHANNELS, PROFILE_CHANNELS
 from boreline.plans import profile_jobs
-from boreline.plans.inputs import REPORT_AS_OF, REPORT_DIGITS, Inputs, section_on_bottom
+from boreline.plans.inputs import REPORT_AS_OF, Inputs, section_on_bottom
 from boreline.session import checkpoint_root, fresh_output_dir, materialize, path_exists
 from boreline.sources import sinks
 
@@ -30,13 +29,13 @@ def _section_tables(inp: Inputs, section: str, out: str, well_filter=None):
     """Write the section's windows and window readings; return them read back."""
     spark = inp.spark
     windows = inp.windows(section)
-    clean = inp.clean_traces()
+    traces = inp.table("traces")
     if well_filter is not None:
         windows = windows.where(well_filter)
-        clean = traces_clean(inp.table("traces").where(well_filter))
+        traces = traces.where(well_filter)
     windows.write.mode("overwrite").parquet(f"{out}/windows")
     windows = spark.read.parquet(f"{out}/windows")
-    phases.rows_in_windows(clean, windows).write.mode("overwrite").parquet(f"{out}/window_rows")
+    phases.clean_rows_in_windows(traces, windows).write.mode("overwrite").parquet(f"{out}/window_rows")
     return windows, spark.read.parquet(f"{out}/window_rows")
 
 
@@ -53,7 +52,7 @@ def _profile(rows: DataFrame, windows: DataFrame, section: str, digits) -> DataF
 
 def intermediate_section_run(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF,
                              out_dir: str | None = None, lag_rows: int = LAG_ROWS,
-                             digits: int | None = REPORT_DIGITS) -> DataFrame:
+                             digits: int | None = None) -> DataFrame:
     """The intermediate job for all wells: windows, three-channel profile, best 24 hours.
 
     Writes ``windows``, ``profile`` and ``best_24h`` under ``out_dir`` and
@@ -70,7 +69,7 @@ def intermediate_section_run(spark: SparkSession, source_dir: str, as_of=REPORT_
 
 def curve_lateral_section_run(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF,
                               out_dir: str | None = None, lag_rows: int = LAG_ROWS,
-                              digits: int | None = REPORT_DIGITS) -> DataFrame:
+                              digits: int | None = None) -> DataFrame:
     """The curve and lateral job for all wells: windows, profile with time, best and next day.
 
     Writes ``windows``, ``profile`` and ``next_24h`` under ``out_dir`` and
@@ -96,7 +95,7 @@ def first_curve_lateral_well(spark: SparkSession, source_dir: str, as_of=REPORT_
 def single_well_curve_lateral_run(spark: SparkSession, source_dir: str, well_info_id: int | None = None,
                                   as_of=REPORT_AS_OF, out_dir: str | None = None,
                                   lag_rows: int = LAG_ROWS,
-                                  digits: int | None = REPORT_DIGITS) -> DataFrame:
+                                  digits: int | None = None) -> DataFrame:
     """Curve-lateral profile of one well, with its best and next 24 hours written alongside.
 
     The well filter reaches the trace scan, so only that well's readings are
@@ -143,7 +142,7 @@ def _fingerprints(windows: DataFrame, rows: DataFrame) -> DataFrame:
 
 def profile_table_refresh(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF,
                           table_dir: str | None = None,
-                          digits: int | None = REPORT_DIGITS) -> DataFrame:
+                          digits: int | None = None) -> DataFrame:
     """Bring a stored curve-lateral profile table up to date, rewriting only changed wells.
 
     The table is partitioned by well.  A per-well fingerprint of the window

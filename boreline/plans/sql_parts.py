@@ -159,11 +159,6 @@ def best(num: str, name: str, lag: int, keys="well_info_id, section") -> str:
   WHERE rk = 1)"""
 
 
-def r6(c: str) -> str:
-    """Reporting precision used by the jobs, infinities kept."""
-    return f"CASE WHEN isinf({c}) OR isnan({c}) THEN {c} ELSE round({c}, 6) END"
-
-
 def exact_avg(expr: str) -> str:
     """Mean from an exact decimal sum, as the jobs compute it."""
     return (f"CASE WHEN count({expr}) > 0 "

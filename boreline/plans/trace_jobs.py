@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from boreline.functions.columns import on_bottom, round_doubles
 from boreline.operators import telemetry
 from boreline.plans import sql_parts
-from boreline.plans.inputs import REPORT_DIGITS, ROTATING_STATES, Inputs
+from boreline.plans.inputs import ROTATING_STATES, Inputs
+
+STATE_COLUMNS = ["hole_depth", "rsup", "rsub"]
 
 
 def trace_minute_downsample(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -16,14 +18,14 @@ def trace_minute_downsample(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hourly_channel_stats(spark: SparkSession, source_dir: str,
-                         digits: int | None = REPORT_DIGITS) -> DataFrame:
+                         digits: int | None = None) -> DataFrame:
     """Per well and hour: counts, deepest depth and on-bottom means."""
     out = telemetry.hourly_channel_stats(Inputs(spark, source_dir).clean_traces())
     return round_doubles(out, ["avg_rop", "avg_wt_on_bit", "avg_rotary", "avg_diff_press"], digits)
 
 
 def daily_drilling_summary(spark: SparkSession, source_dir: str,
-                           digits: int | None = REPORT_DIGITS) -> DataFrame:
+                           digits: int | None = None) -> DataFrame:
     """Per well and calendar day: counts, depth range and mean on-bottom ROP."""
     out = telemetry.daily_drilling_summary(Inputs(spark, source_dir).clean_traces())
     return round_doubles(out, ["avg_rop_on_bottom"], digits)
@@ -31,17 +33,17 @@ def daily_drilling_summary(spark: SparkSession, source_dir: str,
 
 def trace_gap_report(spark: SparkSession, source_dir: str, min_gap_seconds: int = 60) -> DataFrame:
     """Gaps in each well's record longer than ``min_gap_seconds``."""
-    return telemetry.gap_report(Inputs(spark, source_dir).clean_traces(), min_gap_seconds)
+    return telemetry.gap_report(Inputs(spark, source_dir).stored_readings(["hole_depth"]), min_gap_seconds)
 
 
 def rig_state_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs of constant rig state per well with their length and depth change."""
-    return telemetry.rig_state_segments(Inputs(spark, source_dir).clean_traces())
+    return telemetry.rig_state_segments(Inputs(spark, source_dir).stored_readings(STATE_COLUMNS))
 
 
 def stalled_drilling_alerts(spark: SparkSession, source_dir: str, min_seconds: int = 300) -> DataFrame:
     """On-bottom stretches without depth progress for at least ``min_seconds``."""
-    return telemetry.stalled_drilling(Inputs(spark, source_dir).clean_traces(), min_seconds)
+    return telemetry.stalled_drilling(Inputs(spark, source_dir).stored_readings(STATE_COLUMNS), min_seconds)
 
 
 def approx_channel_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,7 +70,7 @@ HOURLY_CHANNEL_STATS_SQL = _S.with_ctes(_S.CLEAN, body=f"""
 SELECT well_info_id, date_trunc('hour', timepoint) AS hour, count(*) AS readings,
        count(*) FILTER (WHERE rsup = 1 AND rsub = 1) AS on_bottom_readings,
        max(hole_depth) AS max_depth,
-       {', '.join(_S.r6(_S.exact_avg(f'CASE WHEN rsup = 1 AND rsub = 1 THEN {c} END')) + f' AS avg_{c}'
+       {', '.join(_S.exact_avg(f'CASE WHEN rsup = 1 AND rsub = 1 THEN {c} END') + f' AS avg_{c}'
                   for c in ['rop', 'wt_on_bit', 'rotary', 'diff_press'])}
 FROM clean GROUP BY well_info_id, date_trunc('hour', timepoint)""")
 
@@ -77,7 +79,7 @@ SELECT well_info_id, timepoint::DATE AS day, count(*) AS readings,
        count(*) FILTER (WHERE rsup = 1 AND rsub = 1) AS on_bottom_readings,
        min(hole_depth) AS min_depth, max(hole_depth) AS max_depth,
        max(hole_depth) - min(hole_depth) AS footage,
-       {_S.r6(_S.exact_avg('CASE WHEN rsup = 1 AND rsub = 1 THEN rop END'))} AS avg_rop_on_bottom
+       {_S.exact_avg('CASE WHEN rsup = 1 AND rsub = 1 THEN rop END')} AS avg_rop_on_bottom
 FROM clean GROUP BY well_info_id, timepoint::DATE""")
 
 TRACE_GAP_REPORT_SQL = _S.with_ctes(_S.CLEAN, """

@@ -49,3 +49,7 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 SOURCE_TABLES = list(SCHEMAS)
+
+# Read by some jobs only: depths typed into the phase records, and readings kept by the rig's own recorder.
+SCHEMAS["phase_depth"] = _struct(("idrec", S), ("depthstart", D), ("depthend", D))
+SCHEMAS["traces_recovered"] = SCHEMAS["traces"]

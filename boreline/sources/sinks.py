@@ -35,7 +35,7 @@ def append_csv(df: DataFrame, folder: str) -> None:
 
 
 def read_csv(spark, folder: str, schema, header: bool) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option(
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").option(
         "header", str(header).lower()).csv(folder)
 
 

@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 
 SOURCES = ["well_info", "well_header", "job", "job_phase", "traces", "wellbore", "bha",
-           "bha_performance"]
+           "bha_performance", "phase_depth", "traces_recovered"]
 
 
 def duck(source_dir):
