@@ -6,7 +6,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boreline.llm.arrow_rows import with_columns
@@ -22,6 +22,8 @@ VALUES = BANDS * BAND_VALUES
 # Pairs whose signatures agree on under 60 of 100 values are not compared: at 0.8, one in a million.
 LEAST_AGREEMENT = 0.6
 BATCH_SHINGLES = 200_000
+# Documents and characters of text of a group that are compared with as many others in one task.
+BLOCK_DOCUMENTS, BLOCK_CHARACTERS = 4_000, 8_000_000
 
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
@@ -145,14 +147,147 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     return both.mapInArrow(compare, both.select("a", "b").schema)
 
 
+def _any_two_meet(rows: DataFrame, group: str, blocks: Column) -> DataFrame:
+    """Cut each group into that many blocks, and deal every two of them, and each by itself, to a ``task``."""
+    block, other = F.pmod(F.xxhash64("doc_id"), blocks).alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other")
+    met = rows.select("*", block, other)
+    met = met.withColumn("task", F.xxhash64(group, F.least("block", "_other"), F.greatest("block", "_other")))
+    return met.drop("_other", group).repartition("task").sortWithinPartitions("task")
+
+
+def _tasks(batches):
+    """The rows of each task, those of its largest class first, with numbers for their classes and their signatures."""
+
+    def whole(parts):
+        table = pa.Table.from_batches(parts)
+        own = table["class_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+        order = np.argsort(own != np.bincount(own).argmax(), kind="stable")
+        table = table.take(order)
+        signs = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, VALUES)
+        return table, own[order].copy(), np.ascontiguousarray(signs.T)
+
+    held, current = [], None
+    for batch in batches:
+        task = batch.column("task").to_numpy()
+        cuts = [0, *(np.flatnonzero(task[1:] != task[:-1]) + 1), len(task)]
+        for start, end in zip(cuts, cuts[1:]):
+            if start < end:
+                if held and task[start] != current:
+                    yield whole(held)
+                    held = []
+                held.append(batch.slice(start, end - start))
+                current = task[start]
+    if held:
+        yield whole(held)
+
+
+def _close_across(table: pa.Table, own: np.ndarray, signs: np.ndarray):
+    """Every pair of close signatures between classes: a row, and the earlier rows it is close to.
+
+    Two blocks are compared with each other only.  Classes that the caller
+    joins in ``own`` meanwhile are not compared any more.
+    """
+    block = table["block"].to_numpy()
+    two = block.min() != block.max()
+    for i in range(int((own == own[0]).sum()), len(own)):
+        close = own[:i] != own[i]
+        if two:
+            close &= block[:i] != block[i]
+        if close.any():
+            agree = (signs[:, :i] == signs[:, i:i + 1]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+            close &= agree >= LEAST_AGREEMENT * VALUES
+            if close.any():
+                yield i, np.flatnonzero(close)
+
+
+def _join(own: np.ndarray, i: int, others: np.ndarray) -> np.ndarray:
+    """Give the classes of ``others`` the number of row i's; returns one row of each."""
+    numbers, first = np.unique(own[others], return_index=True)
+    own[np.isin(own, numbers)] = own[i]
+    return others[first]
+
+
+def _open_documents(members: DataFrame) -> DataFrame:
+    """Documents of a bucket with a close signature in another class, and a class tied to theirs by such pairs."""
+
+    def find(batches):
+        for table, own, signs in _tasks(batches):
+            tied, is_open = own.copy(), np.zeros(len(own), bool)
+            for i, close in _close_across(table, own, signs):
+                is_open[i] = is_open[close] = True
+                if (apart := close[tied[close] != tied[i]]).size:
+                    _join(tied, i, apart)
+            if is_open.any():
+                _, first, at = np.unique(tied, return_index=True, return_inverse=True)
+                out = table.select(["doc_id", "class_id"]).append_column("tied_to", table["class_id"].take(first[at]))
+                yield from out.filter(pa.array(is_open)).combine_chunks().to_batches()
+
+    kind = members.schema["doc_id"].dataType.simpleString()
+    return members.mapInArrow(find, f"doc_id {kind}, class_id {kind}, tied_to {kind}")
+
+
+def _links_across(members: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that join all classes of a task with texts at least that similar."""
+
+    def find(batches):
+        for table, own, signs in _tasks(batches):
+            bags = [shingles_of(t.as_py()) for t in table["text"]]
+            known, codes = np.unique(np.concatenate([b[0] for b in bags]), return_inverse=True)
+            sizes = np.array([len(b[0]) for b in bags])
+            codes = np.split(codes, np.cumsum(sizes)[:-1])
+            totals = np.array([b[1].sum() for b in bags])
+            counts, links = np.zeros(len(known), np.int64), []
+            for i, close in _close_across(table, own, signs):
+                counts[codes[i]] = bags[i][1]
+                both = np.minimum(counts[np.concatenate([codes[j] for j in close])], np.concatenate([bags[j][1] for j in close]))
+                common = np.add.reduceat(both, np.cumsum(sizes[close]) - sizes[close])
+                counts[codes[i]] = 0
+                alike = close[common / (totals[i] + totals[close] - common) >= least]
+                if alike.size:
+                    links += [(i, j) for j in _join(own, i, alike)]
+            if links:
+                a, b = (table["doc_id"].take(pa.array(side)).combine_chunks() for side in zip(*links))
+                yield pa.RecordBatch.from_arrays([a, b], ["a", "b"])
+
+    kind = members.schema["doc_id"].dataType.simpleString()
+    return members.mapInArrow(find, f"a {kind}, b {kind}")
+
+
+def _remaining_links(docs: DataFrame, buckets: DataFrame, short: DataFrame, classes: DataFrame, least: float) -> DataFrame | None:
+    """Compare all pairs that share a bucket, have close signatures and are in different classes.
+
+    Signatures alone first tell which documents have such a partner.  These
+    are grouped by the pairs, so that each text is sent to one group and not to all its buckets.
+    """
+    labelled = (buckets.join(classes, buckets["doc_id"] == classes["node"], "left")
+                .select("band", "doc_id", F.coalesce("component", "doc_id").alias("class_id")))
+    # Of two documents alone in a bucket, one was the pivot.
+    mixed = (labelled.groupBy("band").agg(F.count("*").alias("n"), F.min("class_id").alias("_low"), F.max("class_id").alias("_high"))
+             .where((F.col("n") > 2) & (F.col("_low") != F.col("_high"))).select("band", "n"))
+    members = labelled.join(mixed, "band").join(short, "doc_id")
+    blocks = F.ceil(F.col("n") / BLOCK_DOCUMENTS).cast("int")
+    found = materialize(_open_documents(_any_two_meet(members, "band", blocks)), "open-documents")
+    if found.isEmpty():
+        return None
+    groups = connected_components(found.select(F.col("class_id").alias("a"), F.col("tied_to").alias("b")))
+    members = found.select("doc_id", "class_id").distinct()
+    members = (members.join(groups, members["class_id"] == groups["node"], "left")
+               .select("doc_id", "class_id", F.coalesce("component", "class_id").alias("group")))
+    texts = docs.select("doc_id", "text").join(members, "doc_id").distinct().join(short, "doc_id")
+    texts = materialize(texts, "open-texts")
+    sizes = texts.groupBy("group").agg(F.count("*").alias("n"), F.sum(F.length("text")).alias("characters"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_DOCUMENTS, F.col("characters") / BLOCK_CHARACTERS)).cast("int")
+    return materialize(_links_across(_any_two_meet(texts.join(sizes, "group"), "group", blocks), least), "links")
+
+
 def near_duplicate_classes(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     """Group documents whose multisets of five-word shingles are at least ``least`` similar, in chains too.
 
     Returns doc_id and ``class_id``, the smallest doc_id of its class.  Exact
     copies are joined first and go on as one document.  In each bucket of
-    equal bands all documents are compared with one of them, never with each
-    other.  Where a bucket then still holds several classes, one document of
-    each is compared with four others, until no comparison links classes.
+    equal bands all documents are compared with one of them, which joins most
+    of a large group at little cost.  Then every pair that shares a bucket
+    and is still in different classes is compared.
 
     Documents with a null or wordless text are each their own class.  A text
     of under five words is a single shingle.  Repeated rows share a class.
@@ -163,42 +298,23 @@ def near_duplicate_classes(docs: DataFrame, least: float = LEAST_SIMILARITY) ->
     copies = materialize(whole.select("doc_id", "copy_of").join(firsts, "copy_of").select("doc_id", "first"), "copies")
     own = whole.join(copies.where(F.col("doc_id") == F.col("first")).select("doc_id").distinct(), "doc_id", "left_semi")
     buckets = own.select("doc_id", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("band")
-    buckets = materialize(buckets.join(shared, "band"), "buckets")
-    short = own.select("doc_id", "signature")
+    shared = buckets.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("pivot")).where(F.col("n") > 1)
+    buckets = materialize(buckets.join(shared.drop("n"), "band"), "buckets")
+    short = own.select("doc_id", "signature").distinct()
     agree = F.size(F.filter(F.sequence(F.lit(1), F.lit(VALUES)),
                             lambda k: F.substring("sa", k, F.lit(1)) == F.substring("sb", k, F.lit(1))))
 
-    links = tried = None
-    members = buckets.withColumn("class_id", F.col("doc_id"))
-    while True:
-        one, mixed = F.struct("class_id", "doc_id"), F.xxhash64("class_id", "band")
-        picks = [F.min(one)] if links is None else [F.min(one), F.max(one), F.min_by(one, mixed), F.max_by(one, mixed)]
-        pivots = members.groupBy("band").agg(F.array(*picks).alias("pivots")).select("band", F.explode("pivots").alias("pivot"))
-        pairs = (members.join(pivots, "band").where(F.col("class_id") != F.col("pivot.class_id"))
-                 .select(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b")).distinct())
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = (pairs.join(short.select(F.col("doc_id").alias("a"), F.col("signature").alias("sa")), "a")
-                 .join(short.select(F.col("doc_id").alias("b"), F.col("signature").alias("sb")), "b")
-                 .where(agree >= LEAST_AGREEMENT * VALUES).select("a", "b"))
-        pairs = materialize(pairs, "candidates")
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        found = materialize(similar_pairs(pairs, docs, least), "links")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        classes = connected_components(links)
-        labelled = (buckets.join(classes, buckets["doc_id"] == classes["node"], "left")
-                    .select("band", "doc_id", F.coalesce("component", "doc_id").alias("class_id")))
-        # One document stands for its class in a bucket, another one in the next bucket.
-        members = (labelled.groupBy("band", "class_id")
-                   .agg(F.min_by("doc_id", F.xxhash64("doc_id", "band")).alias("doc_id")))
+    pairs = buckets.where(F.col("doc_id") != F.col("pivot")).select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
+    pairs = (pairs.join(short.select(F.col("doc_id").alias("a"), F.col("signature").alias("sa")), "a")
+             .join(short.select(F.col("doc_id").alias("b"), F.col("signature").alias("sb")), "b")
+             .where(agree >= LEAST_AGREEMENT * VALUES).select("a", "b"))
+    links = materialize(similar_pairs(materialize(pairs, "candidates"), docs, least), "links")
+    classes = connected_components(links)
+    more = _remaining_links(docs, buckets.drop("pivot"), short, classes, least)
+    if more is not None and not more.isEmpty():
+        classes = connected_components(links.unionByName(more))
     result = signed.select("doc_id").distinct().join(copies.distinct(), "doc_id", "left")
-    if links is not None:
-        result = result.join(classes, result["first"] == classes["node"], "left")
-    else:
-        result = result.withColumn("component", F.lit(None).cast(docs.schema["doc_id"].dataType))
+    result = result.join(classes, result["first"] == classes["node"], "left")
     return result.select("doc_id", F.coalesce("component", "first", "doc_id").alias("class_id"))
 
 

@@ -88,3 +88,23 @@ def test_near_duplicate_classes(table):
     assert got == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8, 9: 8, 10: 0, 11: 11, 12: 12, 13: 12, 14: 14}
     kept = near_duplicates.drop_near_duplicates(table([(k, t, None) for k, t in enumerate(texts)]))
     assert {r.doc_id for r in kept.collect()} == set(got.values()) and "n_words" in kept.columns
+
+
+def test_near_duplicates_within_a_shared_template(table, monkeypatch):
+    template, texts = words(260, 1), []
+    for k in range(120):
+        texts.append(" ".join(template + words(36, 100 + k)))
+        if k % 4 == 0:  # a near copy of this text alone
+            texts.append(" ".join(template + words(36, 100 + k)[:26] + words(10, 900 + k)))
+    bags = [near_duplicates.shingles_of(t) for t in texts]
+    parent = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if near_duplicates.overlap(bags[a], bags[b]) >= 0.84:
+                parent = [min(parent[a], parent[b]) if p in (parent[a], parent[b]) else p for p in parent]
+    assert len(set(parent)) == 120
+    docs = table([(k, t, None) for k, t in enumerate(texts)])
+    for block in (4_000, 40):
+        monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", block)
+        got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs, 0.84).collect()}
+        assert got == dict(enumerate(parent))
