@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +19,11 @@ from boreline.session import materialize
 # Labelled rows of each class that the models are fitted on at most, and as many again to
 # calibrate the scores.  They bound the model: its words and pairs come from these rows.
 FIT_ROWS = 5_000
-# Ordinary rows for each toxic one at most.  Between classes of very unlike size the
-# discounts weigh unlike too, and each rare word speaks for the larger class.
-ORDINARY_PER_TOXIC = 3
-LEAST_COUNT = 30  # rarer words and pairs are left to the shared counts
-DISCOUNT = 0.5
+DISCOUNT = 0.9
+# Share of a class's own counts in its model; the rest comes from counts that both share.  So a
+# word speaks for a class by how much more often it comes there, and one seen once or twice says little.
+OWN_SHARE = 0.001
+PAIR_SHARE = 0.1  # of that share for pairs, which are rarer and more often one-sided by chance
 SHORT_TEXT = 20  # words without weight added to each text, so that one word decides no short text
 TOXIC_FROM = 0.3
 
@@ -35,40 +36,62 @@ def fold(of: int = 4) -> Column:
 class ToxicityModel:
     """Log-likelihood ratio of a text under a model of toxic and one of ordinary text.
 
-    Each class has word pairs over its own words, by absolute discounting; the
-    mass taken from them goes to the class's words, weighted by how many
-    different words they follow, and from there to counts that both share: in
-    how many documents of the whole corpus a word occurs.
+    Each class has word pairs by absolute discounting; the mass taken from them
+    goes to the pairs of both classes together, each raised or lowered as its
+    second word is in the class, then to the class's words,
+    weighted by how many different words they follow, and from there to counts
+    that both share: in how many documents of the whole corpus a word occurs.
+    Every word of the fitted texts takes part, however rare.
     """
 
-    def __init__(self, pairs: list[tuple[bytes, bytes, int, int]], words: list[tuple[bytes, int, int, int, int]],
-                 documents: dict[bytes, int]):
+    def __init__(self, pairs: pa.Table, words: pa.Table, documents: dict[bytes, int]):
         """Counts (toxic, ordinary) of pairs; and per word those as first of a pair, and of words it follows."""
-        self.number = {w: k for k, (w, *_) in enumerate(words)}
-        n = len(words)
-        table = np.array([w[1:] for w in words], float).reshape(n, 2, 2)  # word, (first, follows), class
-        first, follows = table[:, 0], table[:, 1]
+        names = words.column(0).combine_chunks()
+        self.number = {w: k for k, w in enumerate(names.to_pylist())}
+        n = len(names)
+        table = np.column_stack([c.to_numpy() for c in words.columns[1:]]).astype(float)
+        first, follows = table[:, :2], table[:, 2:]
         shared = np.array([documents.get(w, 0) + 1.0 for w in self.number])
         shared /= shared.sum() + 1
         totals = np.maximum(follows.sum(axis=0), 1)
-        kept = np.maximum(follows - DISCOUNT, 0) / totals
+        kept = OWN_SHARE * np.maximum(follows - DISCOUNT, 0) / totals
         unigram = kept + (1 - kept.sum(axis=0)) * shared[:, None]
 
-        known = [(self.number[v] * n + self.number[w], a, b) for v, w, a, b in pairs
-                 if v in self.number and w in self.number]
-        known = np.array(sorted(known), float).reshape(-1, 3)
-        self.keys = known[:, 0].astype(np.int64)
-        before = self.keys // max(n, 1)
-        pair = np.maximum(known[:, 1:] - DISCOUNT, 0) / np.maximum(first[before], 1)
-        backoff = np.ones((n, 2))
-        np.subtract.at(backoff, before, pair)
-        likely = pair + backoff[before] * unigram[self.keys % max(n, 1)]
-        self.pair_ratio = np.log(likely[:, 0] / likely[:, 1])
+        before, word = (pc.fill_null(pc.index_in(pairs.column(k), value_set=names), -1).to_numpy().astype(np.int64) for k in (0, 1))
+        inside = np.flatnonzero((before >= 0) & (word >= 0))
+        inside = inside[np.argsort(before[inside] * n + word[inside])]
+        before, word = before[inside], word[inside]
+        toxic, ordinary = (pairs.column(k).to_numpy()[inside] for k in (2, 3))
+        self.keys = before * n + word
+        # A word that a class has seen less often than the other one says as little about what follows it there.
+        every = first.sum(axis=1, keepdims=True)
+        seen = np.maximum(np.column_stack([np.maximum(first, every * first.sum(axis=0) / max(every.sum(), 1)), every]), 1)
+
+        def own_part(part):  # by class, and of both; these are discounted less, or a pair seen once would speak for its class
+            counts = np.column_stack([toxic[part], ordinary[part], toxic[part] + ordinary[part]])
+            pair = np.maximum(counts - [DISCOUNT, DISCOUNT, 1 - DISCOUNT], 0) / seen[before[part]]
+            return pair * [OWN_SHARE * PAIR_SHARE, OWN_SHARE * PAIR_SHARE, 1]
+
+        parts = [slice(k, k + 100_000) for k in range(0, len(self.keys), 100_000)]
+        backoff = np.ones((n, 3))
+        for part in parts:
+            np.subtract.at(backoff, before[part], own_part(part))
+        self.pair_ratio = np.zeros(len(self.keys))
+        for part in parts:
+            pair, rest, by_word = own_part(part), backoff[before[part]], unigram[word[part]]
+            both = pair[:, 2:] * by_word / by_word.mean(axis=1, keepdims=True) + rest[:, 2:] * by_word
+            likely = pair[:, :2] + rest[:, :2] * both
+            self.pair_ratio[part] = np.log(likely[:, 0] / likely[:, 1])
         self.word_ratio = np.log(unigram[:, 0] / unigram[:, 1])
         self.backoff_ratio = np.log(backoff[:, 0] / backoff[:, 1])
 
     def ratio(self, text: str | None) -> tuple[float, int]:
-        """The mean log ratio per word, and the number of words.  Words unknown to both classes say nothing."""
+        """The log ratio of the text, and the number of words.
+
+        Each word counts once, where it first stands, since repeats in a text
+        say little new.  Chance moves the sum of n words by about the root of
+        n, so that is what it is divided by.  Words unknown to both classes say nothing.
+        """
         words = words_of(text)
         if not words or not self.number:
             return 0.0, len(words)
@@ -82,25 +105,27 @@ class ToxicityModel:
             place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
             seen = both & (self.keys[place] == keys)
             score[seen] = self.pair_ratio[place[seen]]
-        return float(score.sum()) / (len(words) + SHORT_TEXT), len(words)
+        first = np.unique(at, return_index=True)[1]
+        return float(score[first].sum() / np.sqrt(len(words) + SHORT_TEXT)), len(words)
 
 
 def _rows_to_fit(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """Texts of at most ``most`` labelled documents of each class, chosen by a hash of the id."""
-    toxic, ordinary = (labels.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id") for k in (1, 0))
-    toxic = toxic.limit(most)
-    chosen = toxic.unionByName(ordinary.limit(min(most, ORDINARY_PER_TOXIC * toxic.count())))
+    toxic, ordinary = (labels.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for k in (1, 0))
+    chosen = toxic.unionByName(ordinary)
     # At most 2 * most ids, so this side is small whatever the corpus.
     return docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id")
 
 
 def _pair_counts(rows: DataFrame) -> DataFrame:
+    """In how many toxic and ordinary texts each pair of words occurs."""
+
     def count(batches):
         for batch in batches:
             counts = {1: Counter(), 0: Counter()}
             for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
                 words = words_of(text.as_py())
-                counts[toxic].update(zip([b""] + words, words))
+                counts[toxic].update(set(zip([b""] + words, words)))
             pairs = list(counts[1].keys() | counts[0].keys())
             yield pa.RecordBatch.from_arrays(
                 [pa.array([p[0] for p in pairs], pa.binary()), pa.array([p[1] for p in pairs], pa.binary()),
@@ -127,7 +152,7 @@ def _document_counts(docs: DataFrame, words: list[bytes], digest: str) -> dict[b
                                              ["word", "n"])
 
     rows = docs.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return {bytes(r.word): r.n for r in rows.collect()}
+    return dict(zip(*(c.to_pylist() for c in rows.toArrow().columns)))
 
 
 def _broadcast_value(shared):
@@ -182,14 +207,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out: int | None = 2
     one = lambda c: (F.col(c) > 0).cast("long")
     first = counts.groupBy(F.col("before").alias("w")).agg(F.sum("toxic").alias("ft"), F.sum("ordinary").alias("fo"))
     follows = counts.groupBy(F.col("word").alias("w")).agg(
-        F.sum(one("toxic")).alias("t"), F.sum(one("ordinary")).alias("o"), F.sum(F.col("toxic") + F.col("ordinary")).alias("n"))
-    words = [(bytes(r.w), r.ft or 0, r.fo or 0, r.t, r.o) for r in
-             follows.where(F.col("n") >= LEAST_COUNT).join(first, "w", "left").collect()]
-    pairs = [(bytes(r.before), bytes(r.word), r.toxic, r.ordinary) for r in
-             counts.where(F.col("toxic") + F.col("ordinary") >= LEAST_COUNT).collect()]
+        F.sum(one("toxic")).alias("t"), F.sum(one("ordinary")).alias("o"))
+    # As Arrow columns, the words and some millions of pairs take little memory.
+    words = (follows.join(first, "w", "left").select("w", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("ft", "fo", "t", "o")))
+             .toArrow().sort_by("w"))
+    pairs = counts.select("before", "word", "toxic", "ordinary").toArrow()
     digest = uuid.uuid4().hex
-    words.sort()
-    model = ToxicityModel(pairs, words, _document_counts(docs, [w[0] for w in words], digest))
+    model = ToxicityModel(pairs, words, _document_counts(docs, words["w"].to_pylist(), digest))
 
     # All labelled rows up to the bound, in their own proportion, so that a score is a probability.
     some = usable.where(fold() == calibration).orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * fit_rows)

@@ -1,9 +1,11 @@
 import datetime
 
+import pytest
+
 from boreline.llm.decontamination import find_benchmark_passages, is_contaminated
 from boreline.llm.document_sketches import compare_versions
 from boreline.llm.mixing import mix_documents, mix_plan, with_taken, word_count
-from boreline.llm.toxicity import toxicity_scores
+from boreline.llm.toxicity import TOXIC_FROM, fold, toxicity_scores
 from boreline.llm.url_filters import match_url_lists
 from boreline.llm.warc import archive_pages
 
@@ -93,3 +95,29 @@ def test_toxicity_on_unseen_documents(spark, table):
     assert len(got) == 1202 and all(0 <= s <= 1 for s in got.values()) and got[2000] == got[2001]
     assert all((got[k] > 0.5) == bool(toxic) for k, toxic in marks[1100:])
     assert {round(r.score, 6) for r in toxicity_scores(table(rows[:5]), labels.limit(0)).collect()} == {0.5}
+
+
+def test_a_rare_word_raises_the_score(spark, table):
+    # Made up for the test: one insult in the few toxic texts and no other.
+    import random
+    rng = random.Random(5)
+    filler = lambda: " ".join(f"w{rng.randrange(50)}" for _ in range(30))
+    rows = [(k, filler() + (" moron" if k % 20 == 0 else ""), None) for k in range(400)]
+    labels = spark.createDataFrame([(k, int(k % 20 == 0)) for k in range(400)], "doc_id bigint, toxic int")
+    text = filler()
+    got = {r.doc_id: r.score for r in toxicity_scores(table([*rows, (1000, text + " moron", None), (1001, text, None)]), labels).collect()}
+    assert got[1000] > got[1001] + 0.2
+
+
+@pytest.mark.xfail(reason="236 of 249 texts are judged right; insults seen two or three times are still missed")
+def test_rare_words_decide_toxicity(spark, table):
+    # Made up for the test: each toxic text holds two of 40 insults, none of which comes often.
+    import random
+    rng = random.Random(4)
+    insults = [f"insult{k}" for k in range(40)]
+    rows = [(k, " ".join([f"w{rng.randrange(300)}" for _ in range(40)] + (rng.sample(insults, 2) if k % 5 == 0 else [])), None)
+            for k in range(1000)]
+    labels = spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(1000)], "doc_id bigint, toxic int")
+    scores = toxicity_scores(table(rows), labels).where(fold() == 2).collect()
+    right = [(r.score >= TOXIC_FROM) == (r.doc_id % 5 == 0) for r in scores]
+    assert sum(right) >= 0.98 * len(right)
