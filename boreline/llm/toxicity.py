@@ -231,7 +231,7 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
-    """Leave out documents more likely toxic than not; all labels may be learned from."""
+def drop_toxic(docs: DataFrame, labels: DataFrame, least: float = TOXIC_FROM) -> DataFrame:
+    """Leave out documents that count as toxic; all labels may be learned from."""
     toxic = toxicity_scores(docs, labels, held_out=None).where(F.col("score") >= least).select("doc_id")
     return docs.join(toxic, "doc_id", "left_anti")

@@ -5,7 +5,7 @@ import pytest
 from boreline.llm.decontamination import find_benchmark_passages, is_contaminated
 from boreline.llm.document_sketches import compare_versions
 from boreline.llm.mixing import mix_documents, mix_plan, with_taken, word_count
-from boreline.llm.toxicity import TOXIC_FROM, fold, toxicity_scores
+from boreline.llm.toxicity import TOXIC_FROM, drop_toxic, fold, toxicity_scores
 from boreline.llm.url_filters import match_url_lists
 from boreline.llm.warc import archive_pages
 
@@ -121,3 +121,10 @@ def test_rare_words_decide_toxicity(spark, table):
     scores = toxicity_scores(table(rows), labels).where(fold() == 2).collect()
     right = [(r.score >= TOXIC_FROM) == (r.doc_id % 5 == 0) for r in scores]
     assert sum(right) >= 0.98 * len(right)
+
+
+def test_all_documents_that_count_as_toxic_are_dropped(spark, table):
+    # Made up for the test: two in five texts with this word are marked toxic.
+    docs = table([(k, "plain words here" + (" ugly" if k % 2 else ""), None) for k in range(800)])
+    labels = spark.createDataFrame([(k, int(k % 2 and k % 5 < 2)) for k in range(800)], "doc_id bigint, toxic int")
+    assert {r.doc_id % 2 for r in drop_toxic(docs, labels).collect()} == {0}
