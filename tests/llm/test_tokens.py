@@ -1,3 +1,4 @@
+import random
 import zlib
 
 import numpy as np
@@ -7,7 +8,7 @@ from tokenizers import Tokenizer
 from boreline.llm.direct_codes import IdFile, encode_ids
 from boreline.llm.token_counts import WORD_TOKENIZER, token_counts
 from boreline.llm.token_files import BYTE_TOKENIZER, tokenize_documents, write_token_files
-from boreline.llm.token_pieces import tokenizer_path
+from boreline.llm.token_pieces import PieceCodes, PieceLengths, read_tokenizer, tokenizer_path
 
 TEXTS = [None, "", " ", "Hello, World!! it's 42.", "a  b \n c\t", "x\x1cy \x1d", "<|endoftext|> in <|ENDOFTEXT|>text", "Éá ﬁ İstanbul ΣΑΣ.",
          "word... (end).", " lead and trail ", "日本語 text here　now", "Don't, we'll; o'clock", "long " * 5000, "same", "same"]
@@ -22,6 +23,17 @@ def test_counts_equal_the_tokenizer(table):
         assert got[k] == (len((text or "").encode()), n, n > 2048), text
 
 
+def test_pieces_add_up_to_the_whole_text():
+    rng, letters = random.Random(11), [*"abcXYZ  \n\n\t.,;:!?'019éñİıßŁ中文́̇  \x1c<>|$", "<|endoftext|>", "'s", " the", "\r\n", "ing", ". ", "word"]
+    for name, kind in ((WORD_TOKENIZER, PieceLengths), (BYTE_TOKENIZER, PieceCodes)):
+        text, _ = read_tokenizer(tokenizer_path(name))
+        tokenizer, pieces = Tokenizer.from_str(text), kind(text, *([{}] if kind is PieceLengths else []))
+        for sample in ("Kİ?! TATİLİ...", *("".join(rng.choices(letters, k=rng.randint(0, 14))) for _ in range(8000))):
+            ids = tokenizer.encode(sample, add_special_tokens=False).ids
+            got = pieces.of_text(sample)
+            assert (got == len(ids)) if kind is PieceLengths else (np.frombuffer(got, "<u4").tolist() == ids), sample
+
+
 def test_token_files_give_back_every_id(table):
     tokenizer = Tokenizer.from_file(tokenizer_path(BYTE_TOKENIZER))
     rows = tokenize_documents(table([(k * 7 % 15, t, None) for k, t in enumerate(TEXTS)])).collect()
