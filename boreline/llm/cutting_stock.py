@@ -10,8 +10,8 @@ from collections import Counter
 
 import numpy as np
 
-# A pattern enters only if it saves this many tokens per sequence: less is not worth a further step.
-LEAST_SAVING = 0.25
+# A pattern enters only if it saves this part of a cut's price per sequence: less is not worth a further step.
+LEAST_SAVING = 1 / 32
 PATTERNS_PER_PRICING = 40
 
 
@@ -44,7 +44,7 @@ def plan_patterns(demand: dict[int, int], capacity: int, cut_price: float, most_
     lengths = np.array(sorted(r for r, n in demand.items() if n > 0 and 0 < r <= capacity), np.int64)
     if not len(lengths):
         return []
-    m = len(lengths)
+    m, least = len(lengths), cut_price * LEAST_SAVING
     cut_costs = cut_price * lengths / capacity
     inverse, amounts = np.eye(m), np.array([demand[int(r)] for r in lengths], float)
     patterns: list[dict[int, int] | None] = [None] * m  # None: cut these documents
@@ -80,8 +80,8 @@ def plan_patterns(demand: dict[int, int], capacity: int, cut_price: float, most_
     while steps < most_steps:
         best, last = best_patterns(prices, lengths, capacity)
         saving = best - (capacity - np.arange(capacity + 1))
-        totals = [int(t) for t in np.argsort(-saving)[:PATTERNS_PER_PRICING] if saving[t] > LEAST_SAVING]
-        cut_again = [int(k) for k in np.argsort(cut_costs - prices)[:PATTERNS_PER_PRICING] if prices[k] - cut_costs[k] > LEAST_SAVING]
+        totals = [int(t) for t in np.argsort(-saving)[:PATTERNS_PER_PRICING] if saving[t] > least]
+        cut_again = [int(k) for k in np.argsort(cut_costs - prices)[:PATTERNS_PER_PRICING] if prices[k] - cut_costs[k] > least]
         if not totals and not cut_again:
             break
         for total in totals:
@@ -90,11 +90,11 @@ def plan_patterns(demand: dict[int, int], capacity: int, cut_price: float, most_
                 column[int(last[left])] += 1
                 left -= int(lengths[last[left]])
             reduced = capacity - total - sum(prices[k] * n for k, n in column.items())
-            if reduced < -LEAST_SAVING:
+            if reduced < -least:
                 enter(column, reduced, {int(lengths[k]): n for k, n in column.items()})
                 steps += 1
         for k in cut_again:
-            if cut_costs[k] - prices[k] < -LEAST_SAVING:
+            if cut_costs[k] - prices[k] < -least:
                 enter({k: 1}, cut_costs[k] - prices[k], None)
                 steps += 1
 

@@ -25,12 +25,12 @@ def random_numbers(id_column: str, seed: int) -> list[Column]:
     return [F.conv(F.substring(digest, 8 * k + 1, 8), 16, 10).cast("long") for k in range(4)]
 
 
-def _slices(batch: pa.RecordBatch, column: int):
-    """Parts of a batch with at most ``SLICE_BYTES`` of text each, or one row."""
+def _slices(batch: pa.RecordBatch, column: int, most: int):
+    """Parts of a batch with at most that many bytes of text each, or one row."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     start, held = 0, 0
     for k, size in enumerate(sizes):
-        if k > start and held + size > SLICE_BYTES:
+        if k > start and held + size > most:
             yield batch.slice(start, k - start)
             start, held = k, 0
         held += size
@@ -93,7 +93,7 @@ def fill_in_middle(docs: DataFrame, middle_percent: int = 90, suffix_first_perce
 
     def arrange(batches):
         for batch in batches:
-            for rows in _slices(batch, 1):
+            for rows in _slices(batch, 1, SLICE_BYTES):
                 texts = pc.fill_null(rows.column(1), "")
                 data, starts = _bytes_of(texts)
                 a, b, chance, turn = (c.to_numpy() for c in rows.columns[2:])
@@ -140,7 +140,7 @@ def restore_texts(filled: DataFrame, markers: tuple[str, str, str] = MARKERS) ->
 
     def restore(batches):
         for batch in batches:
-            for rows in _slices(batch, 0):
+            for rows in _slices(batch, 0, SLICE_BYTES):
                 output = pc.fill_null(rows.column(0), "")
                 data, starts = _bytes_of(output)
                 form = rows.column(1).to_numpy(zero_copy_only=False)
