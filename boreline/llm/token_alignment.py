@@ -14,15 +14,16 @@ from tokenizers import Tokenizer
 
 from boreline.llm.arrow_rows import with_columns
 from boreline.llm.token_files import BYTE_TOKENIZER
-from boreline.llm.token_pieces import CACHE_PIECES, PieceCodes, byte_characters, read_tokenizer, tokenizer_path, worker_cache
+from boreline.llm.token_pieces import PieceCodes, byte_characters, read_tokenizer, tokenizer_path, worker_cache
 from boreline.session import fresh_output_dir, materialize
 
 PIECE_TOKENIZER = "piece_bpe_32k.model"
-# Alignments that one Python worker remembers, about 300 MB; others are worked out each time they occur.
-KNOWN_WINDOWS = 400_000
+# Alignments that one Python worker remembers, about 100 MB; others are worked out each time they occur.
+KNOWN_WINDOWS = 300_000
+KNOWN_WORDS = 300_000  # whose piece ids it remembers
 NEW_WINDOWS = 100_000  # aligned at once
 SLICE_CHARACTERS = 1_000_000  # text aligned at once, unless one text is longer
-HELD_PAIRS = 3_000_000  # pair counts a task holds before it hands them on
+HELD_PAIRS = 1_000_000  # pair counts a task holds before it hands them on
 # Every worker gets the counts of at most this many linked pairs, the most common ones (50 MB); a join counts the others.
 SHARED_PAIRS = 2_000_000
 ID_BITS = 20  # two ids and a document's number in a slice share 64 bits
@@ -142,17 +143,17 @@ class WindowAlignments(dict):
         keys[np.repeat(to_a + order + 1, to_b - from_b) + np.arange(len(b))] = b
         data, begin, end = keys.tobytes(), 4 * (from_a + from_b + order), 4 * (to_a + to_b + order + 1)
         found = [data[i:j] for i, j in zip(begin.tolist(), end.tolist())]
-        new = [key for key in dict.fromkeys(found) if key not in self]
+        new = list(set(found) - self.keys())
         for k in range(0, len(new), NEW_WINDOWS):
             self._learn(new[k:k + NEW_WINDOWS])
         return np.fromiter(map(self.__getitem__, found), np.int64, len(order)), from_a
 
     def linked(self, windows: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All linked pairs of some windows, how often each is linked there, and its window's owner."""
-        ends = np.array(self.ends)
+        ends, pairs, times = (np.frombuffer(x, np.int64) for x in (self.ends, self.pairs, self.times))
         start, n = ends[windows], ends[windows + 1] - ends[windows]
         at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
-        return np.array(self.pairs)[at], np.array(self.times)[at], np.repeat(owners, n)
+        return pairs[at], times[at], np.repeat(owners, n)
 
 
 class PieceIds(dict):
@@ -175,7 +176,7 @@ class PieceIds(dict):
     def __missing__(self, word: str) -> bytes:
         before, self.changed = self.changed, False
         ids = self.encoded(word)
-        if not self.changed and len(self) < CACHE_PIECES:
+        if not self.changed and len(self) < KNOWN_WORDS:
             self[word] = ids
         self.changed |= before
         return ids
@@ -308,6 +309,8 @@ def align_tokenizers(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str,
 
     def score(batches):
         both = worker_cache(Both, digest, *shared.value)
+        both.codes.clear()  # texts are all tokenized by now
+        both.pieces.clear()
         pairs, n, best = known.value
         for batch in batches:
             sizes = np.array([len(x.as_buffer() or b"") // 4 for x in batch.column(2)], np.int64)
@@ -337,7 +340,7 @@ def align_tokenizers(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str,
                 groups = [";".join([texts[w] for w in numbers[i:j]]) for i, j in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), rows.column(1), pa.array(n_a), pa.array([len(x) // 4 for x in b], pa.int64()),
-                     per_document(np.array(both.windows.n_groups)[windows]), per_document(np.array(both.windows.n_links)[windows]),
+                     per_document(np.frombuffer(both.windows.n_groups, np.int64)[windows]), per_document(np.frombuffer(both.windows.n_links, np.int64)[windows]),
                      per_document(tops[place]), per_document(total[place]), pa.array(groups, pa.string()),
                      pa.ListArray.from_arrays(lists, pa.array(rare, pa.int64())), pa.ListArray.from_arrays(lists, pa.array(rare_times, pa.int64()))],
                     [id_column, "row", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups", "rare", "rare_times"])
