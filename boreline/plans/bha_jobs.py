@@ -10,12 +10,21 @@ from boreline.operators import bha as ops
 from boreline.plans.inputs import Inputs
 from boreline.session import fresh_output_dir
 from boreline.sources import sinks
+from boreline.sources.queries import scan_query
 
 # Hole-size range and row limit of the standard assembly report, in inches.
 REPORT_LOWER = 6.125
 REPORT_UPPER = 12.25
 REPORT_LIMIT = 1000
 
+# The reviewed query that assembly reports start from.
+RECENT_ASSEMBLIES_QUERY = """
+SELECT b.id AS bha_id, b.holesize, w.wb_namewell AS well_name, w.uidwell AS well_uid
+FROM wellbore w JOIN bha b ON b.welluid = w.uidwell
+WHERE b.holesize > :lower AND b.holesize < :upper
+ORDER BY w.updated_at DESC NULLS LAST, b.id, w.wb_namewell NULLS LAST, w.uidwellbore
+LIMIT :limit"""
+
 
 def _candidates(inp: Inputs, lower, upper) -> DataFrame:
     return ops.wellbore_bha_rows(inp.table("wellbore"), inp.table("bha"), lower, upper)
@@ -33,6 +42,13 @@ def recent_bha_top_k(spark: SparkSession, source_dir: str, lower: float = REPORT
     return ops.recent_bha_top_k(_candidates(Inputs(spark, source_dir), lower, upper), limit)
 
 
+def recent_assemblies(spark: SparkSession, source_dir: str, lower: float = REPORT_LOWER,
+                      upper: float = REPORT_UPPER, limit: int = REPORT_LIMIT) -> DataFrame:
+    """The same runs without their rank, from the stored query text."""
+    return scan_query(spark, source_dir, RECENT_ASSEMBLIES_QUERY, {"lower": lower, "upper": upper, "limit": limit},
+                      "bha_id string, holesize double, well_name string, well_uid string")
+
+
 def bha_selected_wells(spark: SparkSession, source_dir: str, lower: float = REPORT_LOWER,
                        upper: float = REPORT_UPPER, limit: int = REPORT_LIMIT) -> DataFrame:
     """Distinct wells of the selected runs."""

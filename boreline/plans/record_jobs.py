@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boreline.operators import completed_record, phases, wells
+from boreline.operators import breaks, completed_record, phases, wells
 from boreline.operators.cleaning import finite_readings
 from boreline.plans import sql_parts
 from boreline.plans.inputs import Inputs
@@ -84,6 +84,11 @@ def drilling_energy_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return completed_record.energy_profile(_run_readings(inp, runs), inp.table("bha"))
 
 
+def rop_depth_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stretches of steady drilling rate by depth, whose ends hint at formation changes and worn bits."""
+    return breaks.rop_depth_breaks(_completed(Inputs(spark, source_dir)))
+
+
 # Reference SQL (DuckDB over the source tables) stating what the jobs above return.
 _S = sql_parts
 COMPLETED = f"""
