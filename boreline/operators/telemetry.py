@@ -45,6 +45,37 @@ def daily_drilling_summary(clean: DataFrame) -> DataFrame:
                     (F.col("max_depth") - F.col("min_depth")).alias("footage"), "avg_rop_on_bottom"))
 
 
+def day_ends(clean: DataFrame) -> DataFrame:
+    """Per well and calendar day: its last reading, and when the bit was last on bottom."""
+    day = clean.withColumn("day", F.to_date("timepoint"))
+    return day.groupBy(*WELL, "day").agg(
+        F.max("timepoint").alias("last_time"), *[F.max_by(c, "timepoint").alias(c) for c in ("hole_depth", "rsup", "rsub")],
+        F.max(F.when(on_bottom((1, 2)), F.col("timepoint"))).alias("last_on_bottom"))
+
+
+def latest_ends(days: DataFrame) -> DataFrame:
+    """Of each well's days, the last reading of all, and when the bit was last on bottom."""
+    return days.groupBy(*WELL).agg(
+        F.max("last_time").alias("last_time"), *[F.max_by(c, "last_time").alias(c) for c in ("hole_depth", "rsup", "rsub")],
+        F.max("last_on_bottom").alias("last_on_bottom"))
+
+
+def well_status(latest: DataFrame, recent: DataFrame) -> DataFrame:
+    """What each well's rig does and what it drilled in the last 24 hours.
+
+    ``recent`` needs the clean readings of these hours only; earlier ones change nothing.
+    """
+    state = (F.when(F.col("rsup") == 0, "slips")
+             .when(F.col("rsup") == 1, F.when(F.col("rsub") == 1, "rotating").when(F.col("rsub") == 2, "sliding")
+                   .when(F.col("rsub") == 0, "off_bottom")))
+    day_before = F.col("last_time") - F.expr("INTERVAL 24 HOURS")
+    first = (recent.select(*WELL, "timepoint", F.col("hole_depth").alias("_depth")).join(latest, WELL)
+             .where(F.col("timepoint") >= day_before).groupBy(*WELL).agg(F.min_by("_depth", "timepoint").alias("_first")))
+    return latest.join(first, WELL).select(
+        *WELL, "last_time", "hole_depth", F.coalesce(state, F.lit("unknown")).alias("state"), "last_on_bottom",
+        (F.col("hole_depth") - F.col("_first")).alias("footage_24h"))
+
+
 def gap_report(clean: DataFrame, min_gap_seconds: int = 60) -> DataFrame:
     """Pairs of consecutive readings of a well more than ``min_gap_seconds`` apart."""
     seq = sequence_rows(clean.select(*WELL, "timepoint", "hole_depth"), WELL, "timepoint",

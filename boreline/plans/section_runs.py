@@ -185,7 +185,7 @@ def profile_table_refresh(spark: SparkSession, source_dir: str, as_of=REPORT_AS_
     (update.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("well_info_id").parquet(table))
     current.coalesce(1).write.parquet(f"{state_path}/version={version + 1}")
-    stored = spark.read.parquet(table).withColumn("well_info_id", F.col("well_info_id").cast("long"))
+    stored = spark.read.schema(update.schema).parquet(table).withColumn("well_info_id", F.col("well_info_id").cast("long"))
     return stored.where(F.col("depth").isNotNull()).select(*CL_COLUMNS)
 
 

@@ -118,6 +118,16 @@ SELECT well_info_id, min(timepoint) AS start_time, max(timepoint) AS end_time,
 FROM s WHERE ob GROUP BY well_info_id, k
 HAVING epoch_us(max(timepoint)) - epoch_us(min(timepoint)) >= 300 * 1000000""")
 
+WELL_STATUS_SQL = _S.with_ctes(_S.CLEAN, """
+l AS (SELECT well_info_id, max(timepoint) AS last_time, max(timepoint) FILTER (WHERE rsup = 1 AND rsub IN (1, 2)) AS last_on_bottom
+      FROM clean GROUP BY 1)""", body="""
+SELECT well_info_id, last_time, c.hole_depth,
+       CASE WHEN c.rsup = 0 THEN 'slips' WHEN c.rsup = 1 AND c.rsub = 1 THEN 'rotating' WHEN c.rsup = 1 AND c.rsub = 2 THEN 'sliding'
+            WHEN c.rsup = 1 AND c.rsub = 0 THEN 'off_bottom' ELSE 'unknown' END AS state, last_on_bottom,
+       c.hole_depth - (SELECT arg_min(p.hole_depth, p.timepoint) FROM clean p
+                       WHERE p.well_info_id = c.well_info_id AND p.timepoint >= l.last_time - INTERVAL 24 HOUR) AS footage_24h
+FROM l JOIN clean c USING (well_info_id) WHERE c.timepoint = last_time""")
+
 TRACE_HEAVY_WELLS_SQL = """
 WITH c AS (SELECT well_info_id, count(*) AS est_rows FROM traces GROUP BY well_info_id),
 t AS (SELECT sum(est_rows) AS n FROM c)

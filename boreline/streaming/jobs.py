@@ -29,6 +29,7 @@ from boreline.functions.columns import on_bottom
 from boreline.operators import telemetry
 from boreline.operators.cleaning import finite_readings
 from boreline.session import checkpoint_root, fresh_output_dir, materialize, path_exists
+from boreline.sources.published import publish, published_runs, read_published
 from boreline.sources.schemas import SCHEMAS, TRACE_COLUMNS
 from boreline.sources.tables import table_path
 
@@ -100,8 +101,8 @@ class TraceIngest:
     """State folder and batch logic of one trace ingest."""
 
     def __init__(self, spark: SparkSession, out_dir: str, hourly: bool = False,
-                 stalls_min_seconds: int | None = None, per_well: dict | None = None):
-        """``per_well`` maps a table name to a function of the touched wells' clean
+                 stalls_min_seconds: int | None = None, per_well: dict | None = None, status: bool = False):
+        """``status`` keeps a board of all wells.  ``per_well`` maps a table name to a function of the touched wells' clean
         readings; its result (keyed by ``well_info_id``) replaces those wells'
         partitions of that table after every batch."""
         checkpoint_root(spark)
@@ -110,14 +111,24 @@ class TraceIngest:
         self.hourly = hourly
         self.stalls_min_seconds = stalls_min_seconds
         self.per_well = per_well or {}
+        self.status = status
 
     @property
     def rows_path(self) -> str:
         return f"{self.out}/rows"
 
     def states(self) -> DataFrame:
+        """All distinct rows with their status; none before the first batch with rows."""
+        if not path_exists(self.spark, self.rows_path):
+            empty = finite_readings(self.spark.createDataFrame([], SCHEMAS["traces"]))
+            return row_states(empty.withColumn("day", F.to_date("timepoint")))
         return _long_ids(self.spark.read.parquet(self.rows_path))
 
+    def _derived(self, name: str, compute) -> DataFrame:
+        """A table kept by batches, or what ``compute`` makes of no readings if no batch has had any."""
+        path = f"{self.out}/{name}"
+        return _long_ids(self.spark.read.parquet(path)) if path_exists(self.spark, path) else compute(self.clean())
+
     def clean(self) -> DataFrame:
         return clean_from_states(self.states())
 
@@ -154,25 +165,50 @@ class TraceIngest:
             self._refresh_hourly(touched, pairs)
         if self.stalls_min_seconds is not None:
             self._refresh_stalls(touched, pairs)
+        if self.status:
+            self._refresh_status(touched, pairs)
         if self.per_well:
             wells = touched.select("well_info_id").distinct()
             clean = clean_from_states(self._partitions("rows", pairs, by_day=False))
             for name, compute in self.per_well.items():
                 replace_wells(compute(clean), wells, f"{self.out}/{name}")
 
-    def _refresh_hourly(self, touched: DataFrame, pairs) -> None:
-        clean = clean_from_states(self._partitions("rows", pairs))
-        stats = telemetry.hourly_channel_stats(clean).withColumn("day", F.to_date("hour"))
-        markers = touched.join(stats.select(*PART).distinct(), PART, "left_anti")
+    def _replace_days(self, table: str, result: DataFrame, touched: DataFrame) -> None:
+        """Replace the touched days of a table kept by well and day; one without result rows gets a row of NULLs."""
+        markers = touched.join(result.select(*PART).distinct(), PART, "left_anti")
         filler = markers.select(*PART, *[F.lit(None).cast(f.dataType).alias(f.name)
-                                         for f in stats.schema.fields if f.name not in PART])
-        _write_partitions(stats.unionByName(filler), f"{self.out}/hourly", PART)
+                                         for f in result.schema.fields if f.name not in PART])
+        _write_partitions(result.unionByName(filler), f"{self.out}/{table}", PART)
+
+    def _refresh_hourly(self, touched: DataFrame, pairs) -> None:
+        stats = telemetry.hourly_channel_stats(clean_from_states(self._partitions("rows", pairs)))
+        self._replace_days("hourly", stats.withColumn("day", F.to_date("hour")), touched)
 
     def hourly_stats(self) -> DataFrame:
-        return (self.spark.read.parquet(f"{self.out}/hourly").where(F.col("hour").isNotNull())
+        return (self._derived("hourly", telemetry.hourly_channel_stats).where(F.col("hour").isNotNull())
                 .select("well_info_id", "hour", "readings", "on_bottom_readings", "max_depth",
                         "avg_rop", "avg_wt_on_bit", "avg_rotary", "avg_diff_press"))
 
+    def _refresh_status(self, touched: DataFrame, pairs) -> None:
+        """Bring the board up to date for the touched wells.
+
+        The last reading of every (well, day) is kept, so one that a late
+        conflicting copy takes back gives way to the one before it without
+        reading the well's record.  Only the last two days of a touched well are read again.
+        """
+        self._replace_days("day_ends", telemetry.day_ends(clean_from_states(self._partitions("rows", pairs))), touched)
+        days = self._partitions("day_ends", pairs, by_day=False).where(F.col("last_time").isNotNull())
+        latest = materialize(telemetry.latest_ends(days), "latest")
+        last = [(r.well_info_id, r.day) for r in latest.select("well_info_id", F.to_date("last_time").alias("day")).collect()]
+        rows = self._partitions("rows", [(w, d - dt.timedelta(days=k)) for w, d in last for k in (0, 1)])
+        recent = self.clean().limit(0) if rows is None else clean_from_states(rows)
+        replace_wells(telemetry.well_status(latest, recent), touched.select("well_info_id").distinct(), f"{self.out}/status")
+
+    def well_status(self) -> DataFrame:
+        empty = lambda clean: telemetry.well_status(telemetry.latest_ends(telemetry.day_ends(clean)), clean)
+        return (self._derived("status", empty).where(F.col("last_time").isNotNull())
+                .select("well_info_id", "last_time", "hole_depth", "state", "last_on_bottom", "footage_24h"))
+
     def _days_of(self, well) -> list:
         """Days present in the state table for one well, from the folder listing."""
         jvm = self.spark.sparkContext._jvm
@@ -261,10 +297,11 @@ class TraceIngest:
         replace_wells(fresh, bounds.select("well_info_id"), f"{self.out}/alerts")
 
     def per_well_table(self, name: str, marker_col: str) -> DataFrame:
-        return _long_ids(self.spark.read.parquet(f"{self.out}/{name}")).where(F.col(marker_col).isNotNull())
+        return self._derived(name, self.per_well[name]).where(F.col(marker_col).isNotNull())
 
     def alerts(self) -> DataFrame:
-        return (_long_ids(self.spark.read.parquet(f"{self.out}/alerts")).where(F.col("start_time").isNotNull())
+        none = lambda clean: telemetry.stalled_drilling(clean, self.stalls_min_seconds)
+        return (self._derived("alerts", none).where(F.col("start_time").isNotNull())
                 .select("well_info_id", "start_time", "end_time", "hole_depth", "readings"))
 
     def run(self, source_path: str, max_files_per_trigger: int | None = None) -> None:
@@ -298,10 +335,14 @@ def stream_hourly_channel_stats(spark: SparkSession, source_dir: str,
     """Hourly per-well statistics kept current while trace files stream in."""
     ingest = TraceIngest(spark, out_dir or fresh_output_dir(spark, "hourly_stream"), hourly=True)
     ingest.run(table_path(source_dir, "traces"))
-    stats = ingest.hourly_stats()
-    rounded = [F.when(F.isnan(c) | F.col(c).isNull(), F.col(c)).otherwise(F.round(c, 6)).alias(c)
-               for c in ["avg_rop", "avg_wt_on_bit", "avg_rotary", "avg_diff_press"]]
-    return stats.select("well_info_id", "hour", "readings", "on_bottom_readings", "max_depth", *rounded)
+    return ingest.hourly_stats()
+
+
+def stream_well_status(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A live board of all wells: how deep each is, what the rig is doing and what it drilled in a day."""
+    ingest = TraceIngest(spark, out_dir or fresh_output_dir(spark, "status_stream"), status=True)
+    ingest.run(table_path(source_dir, "traces"))
+    return ingest.well_status()
 
 
 def stream_stalled_drilling_alerts(spark: SparkSession, source_dir: str, min_seconds: int = 300,
@@ -344,7 +385,7 @@ def stream_best_24h_footage(spark: SparkSession, source_dir: str, as_of=None,
 
 
 def stream_curve_lateral_profile(spark: SparkSession, source_dir: str, as_of=None,
-                                 out_dir: str | None = None, digits: int | None = 6) -> DataFrame:
+                                 out_dir: str | None = None, digits: int | None = None) -> DataFrame:
     """Curve-lateral depth profile of every well, kept current as readings stream in.
 
     Smoothing and bin edges depend on every reading of a well, so a batch
@@ -376,22 +417,29 @@ def stream_phase_window_refresh(spark: SparkSession, source_dir: str, as_of=None
                                 out_dir: str | None = None) -> DataFrame:
     """Drilling windows kept current as phase versions stream in.
 
-    Each batch's versions are stored under the batch's number, so one that is
-    stopped and runs again replaces only itself.  The windows follow from the
-    newest of all stored versions of each phase (by ``sysmoddate``): late old
-    ones change nothing, and windows that a new version removes disappear.
+    After each batch the current phases (the newest version of each, by
+    ``sysmoddate``) and the windows that follow from them are published as
+    one set.  So readers see whole tables, late old versions change nothing, windows
+    that a new version removes are gone, and a batch that is stopped and runs again changes nothing more.
     """
     from boreline.operators import cleaning, phases
     from boreline.plans.inputs import REPORT_AS_OF
     from boreline.sources.tables import read_table
     out = (out_dir or fresh_output_dir(spark, "window_stream")).rstrip("/")
+    checkpoint_root(spark)
     well_info = read_table(spark, source_dir, "well_info")
     header = read_table(spark, source_dir, "well_header")
     job = read_table(spark, source_dir, "job")
     close_at = as_of or REPORT_AS_OF
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/versions/batch={batch_id}")
+    def process(batch: DataFrame, batch_id: int | None = None) -> None:
+        if published_runs(spark, out):
+            batch = batch.unionByName(read_published(spark, out)["phases"])
+        current = materialize(cleaning.job_phase_current(batch), "phases")
+        inter, lateral = (rule(phases.phase_catalog(well_info, phases.phase_job_rows(header, job, current, sections)), close_at)
+                          for rule, sections in ((phases.intermediate_window, phases.INTERMEDIATE_SECTIONS),
+                                                 (phases.curve_lateral_window, phases.CURVE_LATERAL_SECTIONS)))
+        publish(spark, out, {"phases": current, "windows": phases.section_windows(inter, lateral)})
 
     folder, pattern = _watch_target(spark, table_path(source_dir, "job_phase"))
     reader = spark.readStream.schema(SCHEMAS["job_phase"])
@@ -400,10 +448,6 @@ def stream_phase_window_refresh(spark: SparkSession, source_dir: str, as_of=None
     query = (reader.parquet(folder).writeStream.foreachBatch(process)
              .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    versions = spark.read.schema(SCHEMAS["job_phase"])
-    current = materialize(cleaning.job_phase_current(
-        versions.parquet(f"{out}/versions") if path_exists(spark, f"{out}/versions") else versions.parquet(folder).limit(0)), "phases")
-    inter, lateral = (rule(phases.phase_catalog(well_info, phases.phase_job_rows(header, job, current, sections)), close_at)
-                      for rule, sections in ((phases.intermediate_window, phases.INTERMEDIATE_SECTIONS),
-                                             (phases.curve_lateral_window, phases.CURVE_LATERAL_SECTIONS)))
-    return phases.section_windows(inter, lateral).select("well_info_id", "section", "well_name", "start_time", "end_time")
+    if not published_runs(spark, out):
+        process(spark.createDataFrame([], SCHEMAS["job_phase"]))
+    return read_published(spark, out)["windows"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boreline.functions.columns import nan_count_deep
 from boreline.plans.source_jobs import drilling_sources_load, read_typed_copy
-from boreline.sources.schemas import SCHEMAS
+from boreline.sources.schemas import SCHEMAS, SOURCE_TABLES
 from helpers import duck
 
 
@@ -25,7 +25,8 @@ def test_sources_load_counts_and_copies(spark, odd_dir, scratch):
     out = f"{scratch}/copies"
     summary = {r.table_name: r for r in drilling_sources_load(spark, odd_dir, out_dir=out).collect()}
     con = duck(odd_dir)
-    for name, schema in SCHEMAS.items():
+    for name in SOURCE_TABLES:
+        schema = SCHEMAS[name]
         rows = pq.read_table(f"{odd_dir}/{name}.parquet").to_pylist()
         assert summary[name].row_count == len(rows)
         assert summary[name].nan_to_null == sum(_nan_walk(r) for r in rows)

@@ -5,6 +5,9 @@ import shutil
 from pyspark.sql import functions as F
 
 from boreline.plans import profile_jobs, trace_jobs
+from boreline.sources.published import read_published
+from boreline.sources.schemas import SCHEMAS
+from boreline.streaming import jobs as stream_jobs
 from boreline.streaming.jobs import TraceIngest
 
 
@@ -104,6 +107,7 @@ def test_phase_window_stream_ignores_late_old_versions(spark, sf001, scratch):
     for i, part in enumerate(parts):
         _copy_in(part, f"{src}/job_phase.parquet", i)
         got = jobs.stream_phase_window_refresh(spark, src, out_dir=out)
+        assert read_published(spark, out)["windows"].exceptAll(got).isEmpty()
     exp = phase_jobs.section_window_table(spark, sf001)
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
 
@@ -153,3 +157,43 @@ def test_stall_across_midnight_and_late_split(spark, scratch):
         got = ingest.alerts()
         assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
     assert ingest.alerts().count() == 2
+
+
+def test_a_window_that_a_new_version_removes_leaves_the_stored_table(spark, tmp_path):
+    import datetime as dt
+    day = lambda n: dt.datetime(2024, 3, n)
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    # Made up for the test: one well whose phase is later dated long before its spud.
+    phase = lambda start, saved: ("P1", "J1", "INTERMEDIATE", "DRILL", "DRILL", start, day(9), saved)
+    for name, rows in (("well_info", [("42-1", "Well", 7, day(5), None)]), ("well_header", [("W1", "42-1", "WELL")]),
+                       ("job", [("J1", "W1", "DRILLING - ORIGINAL")]), ("job_phase", [phase(day(6), day(10))])):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{source}/{name}.parquet")
+    first = stream_jobs.stream_phase_window_refresh(spark, source, out_dir=out)
+    assert [(r.well_info_id, r.section) for r in first.collect()] == [(7, "intermediate")]
+    spark.createDataFrame([phase(day(1), day(11))], SCHEMAS["job_phase"]).write.mode("append").parquet(f"{source}/job_phase.parquet")
+    assert stream_jobs.stream_phase_window_refresh(spark, source, out_dir=out).isEmpty()
+    assert read_published(spark, out)["windows"].isEmpty() and first.count() == 1
+
+
+def test_well_board_equals_batch_in_any_order(spark, odd_dir, scratch):
+    import os
+    from boreline.plans import trace_jobs
+    from helpers import assert_same
+    parts = _feed(spark, odd_dir, "traces", f"{scratch}/source/traces.parquet", 3)
+    for i, part in enumerate(parts):
+        _copy_in(part, f"{scratch}/source/traces.parquet", i)
+        got = stream_jobs.stream_well_status(spark, f"{scratch}/source", out_dir=f"{scratch}/state")
+    assert got.count() > 0 and os.path.isdir(f"{scratch}/state/checkpoint")
+    assert_same(got, trace_jobs.WELL_STATUS_SQL, odd_dir)
+
+
+def test_a_late_conflict_takes_the_last_reading_back(spark, tmp_path):
+    import datetime as dt
+    # Made-up readings: the last one gets a conflicting copy later.
+    row = lambda second, depth, rsub: (3, dt.datetime(2024, 5, 1, 23, 59) + dt.timedelta(seconds=second), depth, *[1.0] * 7, 1.0, rsub)
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    boards = []
+    for rows in ([row(0, 900.0, 1.0), row(80, 905.0, 0.0)], [row(80, 906.0, 0.0)], [row(0, 901.0, 1.0)]):
+        spark.createDataFrame(rows, SCHEMAS["traces"]).write.mode("append").parquet(f"{source}/traces.parquet")
+        boards.append([(r.hole_depth, r.state, r.footage_24h) for r in stream_jobs.stream_well_status(spark, source, out_dir=out).collect()])
+    assert boards == [[(905.0, "off_bottom", 5.0)], [(900.0, "rotating", 0.0)], []]
