@@ -24,6 +24,13 @@ def held_out(well: str = "well_info_id", modulus: int = 5, remainder: int = 1):
     return (F.col(well) % modulus) == remainder
 
 
+def _scored(estimator, train: DataFrame, test: DataFrame) -> DataFrame:
+    """Test rows with a prediction; none if there is nothing to learn from."""
+    if train.isEmpty():
+        return test.withColumn("prediction", F.lit(None).cast("double")).limit(0)
+    return estimator.fit(train).transform(test)
+
+
 def rop_model(rows: DataFrame, features=DRILLING_FEATURES, seed: int = 7) -> DataFrame:
     """Fit ROP from the drilling channels on training wells; score held-out wells.
 
@@ -36,10 +43,9 @@ def rop_model(rows: DataFrame, features=DRILLING_FEATURES, seed: int = 7) -> Dat
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     # Absolute loss fits the conditional median, which is what mean absolute
     # error rewards, and keeps no-data readings from pulling the trees.
-    model = GBTRegressor(featuresCol="features", labelCol="rop", lossType="absolute", maxIter=40,
-                         maxDepth=5, seed=seed).fit(assembler.transform(train))
+    trees = GBTRegressor(featuresCol="features", labelCol="rop", lossType="absolute", maxIter=40, maxDepth=5, seed=seed)
     mean_rop = train.agg(F.avg("rop")).first()[0]
-    scored = model.transform(assembler.transform(test))
+    scored = _scored(trees, assembler.transform(train), assembler.transform(test))
     return scored.groupBy("well_info_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(F.abs(F.col("prediction") - F.col("rop"))).alias("mae"),
@@ -51,9 +57,8 @@ def on_bottom_model(rows: DataFrame, features=DRILLING_FEATURES, seed: int = 7)
     label = ((F.col("rsup") == 1) & F.col("rsub").isin(1.0, 2.0)).cast("double")
     data = rows.select("well_info_id", label.alias("label"), *features)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    model = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=40,
-                                   maxDepth=8, seed=seed).fit(assembler.transform(data.where(~held_out())))
-    scored = model.transform(assembler.transform(data.where(held_out())))
+    trees = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=40, maxDepth=8, seed=seed)
+    scored = _scored(trees, *(assembler.transform(data.where(side)) for side in (~held_out(), held_out())))
     return scored.groupBy("well_info_id").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("label").cast("long").alias("positives"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
@@ -94,8 +99,10 @@ def kmeans_clusters(points: DataFrame, cols: list[str], k: int = 4, seed: int =
     points moves to the point furthest from its own one, so no cluster stays
     empty unless there are fewer different points than clusters.  Only k
     centroids move to the driver.  Raises if points still move after
-    ``max_rounds``.
+    ``max_rounds``.  No points give no rows.
     """
+    if points.isEmpty():
+        return points.withColumn("cluster", F.lit(0))
     assembler = VectorAssembler(inputCols=cols, outputCol="features")
     model = KMeans(k=k, seed=seed, featuresCol="features").fit(assembler.transform(points))
     centers = [list(map(float, c)) for c in model.clusterCenters()]
