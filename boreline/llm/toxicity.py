@@ -2,29 +2,28 @@
 
 from __future__ import annotations
 
-import uuid
-from collections import Counter
+import zlib
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boreline.llm.arrow_rows import with_columns
-from boreline.llm.token_pieces import worker_cache
 from boreline.llm.words import words_of
-from boreline.session import materialize
 
 # Labelled rows of each class that the models are fitted on at most, and as many again to
-# calibrate the scores.  They bound the model: its words and pairs come from these rows.
+# calibrate the scores.  They bound the model: a number per word of these rows.
 FIT_ROWS = 5_000
-DISCOUNT = 0.9
-# Share of a class's own counts in its model; the rest comes from counts that both share.  So a
-# word speaks for a class by how much more often it comes there, and one seen once or twice says little.
-OWN_SHARE = 0.001
-PAIR_SHARE = 0.1  # of that share for pairs, which are rarer and more often one-sided by chance
-SHORT_TEXT = 20  # words without weight added to each text, so that one word decides no short text
+DISCOUNT = 0.75
+# Share of a class's own counts in its model; the rest comes from counts that both classes share.
+OWN_SHARE = 0.1
+# A word speaks for a class only by what its rate there exceeds this multiple of both classes' mean by, so
+# from about twice its rate in the other class on.  Else the languages in each class would decide.
+COMMON = 1.36
+# Added to every shared count, so that a rare word needs more than one or two sightings to speak for a class.
+SHARED_EXTRA = 100
+SHORT_TEXT = 50  # words without weight added to each text, so that one word decides no short text
 TOXIC_FROM = 0.3
 
 
@@ -33,80 +32,54 @@ def fold(of: int = 4) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of
 
 
+def word_keys(text: str | None) -> np.ndarray:
+    """Each word as a 64-bit number made of two checksums."""
+    words = words_of(text)
+    high, low = (np.fromiter(map(f, words), np.int64, len(words)) for f in (zlib.crc32, zlib.adler32))
+    return high << 32 | low
+
+
+def followed(text: str | None) -> np.ndarray:
+    """The text's words, each as often as there are different words before it; repeated passages add nothing."""
+    words = word_keys(text)
+    before = np.append(0, words)[:len(words)]
+    order = np.lexsort((before, words))
+    words, before = words[order], before[order]
+    new = np.ones(len(words), bool)
+    new[1:] = (words[1:] != words[:-1]) | (before[1:] != before[:-1])
+    return words[new]
+
+
+def places(keys: np.ndarray, sought: np.ndarray) -> np.ndarray:
+    """Where in sorted ``keys`` those of the sought ones are that occur there."""
+    at = np.searchsorted(keys, sought)
+    return at[keys[np.minimum(at, len(keys) - 1)] == sought] if len(keys) else at[:0]
+
+
 class ToxicityModel:
-    """Log-likelihood ratio of a text under a model of toxic and one of ordinary text.
-
-    Each class has word pairs by absolute discounting; the mass taken from them
-    goes to the pairs of both classes together, each raised or lowered as its
-    second word is in the class, then to the class's words,
-    weighted by how many different words they follow, and from there to counts
-    that both share: in how many documents of the whole corpus a word occurs.
-    Every word of the fitted texts takes part, however rare.
+    """Per word, the log ratio of its probabilities in toxic and in ordinary text.
+
+    Words count by how many different words they follow in each text of a
+    class (continuation counts), so a passage that a text repeats counts once.
+    What discounting takes from these counts, and most of the rest,
+    goes to counts that both classes share: in how many documents of the whole corpus a word occurs.
     """
 
-    def __init__(self, pairs: pa.Table, words: pa.Table, documents: dict[bytes, int]):
-        """Counts (toxic, ordinary) of pairs; and per word those as first of a pair, and of words it follows."""
-        names = words.column(0).combine_chunks()
-        self.number = {w: k for k, w in enumerate(names.to_pylist())}
-        n = len(names)
-        table = np.column_stack([c.to_numpy() for c in words.columns[1:]]).astype(float)
-        first, follows = table[:, :2], table[:, 2:]
-        shared = np.array([documents.get(w, 0) + 1.0 for w in self.number])
-        shared /= shared.sum() + 1
-        totals = np.maximum(follows.sum(axis=0), 1)
-        kept = OWN_SHARE * np.maximum(follows - DISCOUNT, 0) / totals
-        unigram = kept + (1 - kept.sum(axis=0)) * shared[:, None]
-
-        before, word = (pc.fill_null(pc.index_in(pairs.column(k), value_set=names), -1).to_numpy().astype(np.int64) for k in (0, 1))
-        inside = np.flatnonzero((before >= 0) & (word >= 0))
-        inside = inside[np.argsort(before[inside] * n + word[inside])]
-        before, word = before[inside], word[inside]
-        toxic, ordinary = (pairs.column(k).to_numpy()[inside] for k in (2, 3))
-        self.keys = before * n + word
-        # A word that a class has seen less often than the other one says as little about what follows it there.
-        every = first.sum(axis=1, keepdims=True)
-        seen = np.maximum(np.column_stack([np.maximum(first, every * first.sum(axis=0) / max(every.sum(), 1)), every]), 1)
-
-        def own_part(part):  # by class, and of both; these are discounted less, or a pair seen once would speak for its class
-            counts = np.column_stack([toxic[part], ordinary[part], toxic[part] + ordinary[part]])
-            pair = np.maximum(counts - [DISCOUNT, DISCOUNT, 1 - DISCOUNT], 0) / seen[before[part]]
-            return pair * [OWN_SHARE * PAIR_SHARE, OWN_SHARE * PAIR_SHARE, 1]
-
-        parts = [slice(k, k + 100_000) for k in range(0, len(self.keys), 100_000)]
-        backoff = np.ones((n, 3))
-        for part in parts:
-            np.subtract.at(backoff, before[part], own_part(part))
-        self.pair_ratio = np.zeros(len(self.keys))
-        for part in parts:
-            pair, rest, by_word = own_part(part), backoff[before[part]], unigram[word[part]]
-            both = pair[:, 2:] * by_word / by_word.mean(axis=1, keepdims=True) + rest[:, 2:] * by_word
-            likely = pair[:, :2] + rest[:, :2] * both
-            self.pair_ratio[part] = np.log(likely[:, 0] / likely[:, 1])
-        self.word_ratio = np.log(unigram[:, 0] / unigram[:, 1])
-        self.backoff_ratio = np.log(backoff[:, 0] / backoff[:, 1])
-
-    def ratio(self, text: str | None) -> tuple[float, int]:
-        """The log ratio of the text, and the number of words.
-
-        Each word counts once, where it first stands, since repeats in a text
-        say little new.  Chance moves the sum of n words by about the root of
-        n, so that is what it is divided by.  Words unknown to both classes say nothing.
+    def __init__(self, keys: np.ndarray, follows: np.ndarray, documents: np.ndarray):
+        """Sorted word keys; per word and class (toxic, ordinary) the continuation counts; and the shared counts."""
+        shared = (documents + SHARED_EXTRA) / max((documents + SHARED_EXTRA).sum(), 1)
+        rates = np.maximum(follows - DISCOUNT, 0) / np.maximum(follows.sum(axis=0), 1)
+        own = OWN_SHARE * np.maximum(rates - COMMON * rates.mean(axis=1, keepdims=True), 0)
+        likely = own + (1 - own.sum(axis=0)) * shared[:, None]
+        self.keys, self.ratios = keys, np.log(likely[:, 0] / likely[:, 1])
+
+    def ratio(self, text: str | None) -> float:
+        """The difference of both log-likelihoods per word, repeated passages counted once.
+
+        Words of neither class say nothing.
         """
-        words = words_of(text)
-        if not words or not self.number:
-            return 0.0, len(words)
-        at = np.fromiter((self.number.get(w, -1) for w in words), np.int64, len(words))
-        before = np.concatenate(([-1], at[:-1]))
-        score = np.where(at >= 0, self.word_ratio[at], 0.0)
-        both = (at >= 0) & (before >= 0)
-        score[both] += self.backoff_ratio[before[both]]
-        if len(self.keys):
-            keys = before * len(self.number) + at
-            place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            seen = both & (self.keys[place] == keys)
-            score[seen] = self.pair_ratio[place[seen]]
-        first = np.unique(at, return_index=True)[1]
-        return float(score[first].sum() / np.sqrt(len(words) + SHORT_TEXT)), len(words)
+        sought = followed(text)
+        return float(self.ratios[places(self.keys, sought)].sum() / (len(sought) + SHORT_TEXT))
 
 
 def _rows_to_fit(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
@@ -117,65 +90,61 @@ def _rows_to_fit(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id")
 
 
-def _pair_counts(rows: DataFrame) -> DataFrame:
-    """In how many toxic and ordinary texts each pair of words occurs."""
+def _continuation_counts(rows: DataFrame) -> DataFrame:
+    """How many different words each word follows in a text, added up over toxic and over ordinary texts."""
 
     def count(batches):
         for batch in batches:
-            counts = {1: Counter(), 0: Counter()}
-            for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
-                words = words_of(text.as_py())
-                counts[toxic].update(set(zip([b""] + words, words)))
-            pairs = list(counts[1].keys() | counts[0].keys())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([p[0] for p in pairs], pa.binary()), pa.array([p[1] for p in pairs], pa.binary()),
-                 *(pa.array([counts[k][p] for p in pairs], pa.int64()) for k in (1, 0))],
-                ["before", "word", "toxic", "ordinary"])
-
-    return (rows.select("text", F.col("toxic").cast("int"))
-            .mapInArrow(count, "before binary, word binary, toxic bigint, ordinary bigint")
-            .groupBy("before", "word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
-
-
-def _document_counts(docs: DataFrame, words: list[bytes], digest: str) -> dict[bytes, int]:
+            toxic = batch.column(1).to_numpy()
+            words = [followed(t.as_py()) for t in batch.column(0)]
+            every, at = np.unique(np.concatenate([np.zeros(0, np.int64), *words]), return_inverse=True)
+            marks = np.repeat(toxic, [len(w) for w in words])
+            counts = [np.bincount(at, side, len(every)).astype(np.int64) for side in (marks, 1 - marks)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (every, *counts)], ["word", "toxic", "ordinary"])
+
+    return (rows.select("text", "toxic").mapInArrow(count, "word bigint, toxic bigint, ordinary bigint")
+            .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
+
+
+def _document_counts(docs: DataFrame, keys: np.ndarray) -> np.ndarray:
     """In how many documents of the corpus each of the model's words occurs, over all texts."""
-    shared = docs.sparkSession.sparkContext.broadcast(words)
+    shared = docs.sparkSession.sparkContext.broadcast(keys)
 
     def count(batches):
-        known = worker_cache(frozenset, digest, shared.value)
-        counts = Counter()
+        known = shared.value
+        counts = np.zeros(len(known), np.int64)
         for batch in batches:
             for text in batch.column(0):
-                counts.update(known.intersection(words_of(text.as_py())))
-        if counts:
-            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(counts.values(), pa.int64())],
-                                             ["word", "n"])
+                counts[np.unique(places(known, word_keys(text.as_py())))] += 1
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["place", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return dict(zip(*(c.to_pylist() for c in rows.toArrow().columns)))
+    found = docs.select("text").mapInArrow(count, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(len(keys), np.int64)
+    counts[found["place"].to_numpy()] = found["n"].to_numpy()
+    return counts
 
 
-def _broadcast_value(shared):
-    return shared.value
-
-
-def _apply(docs: DataFrame, model: ToxicityModel, digest: str, others: tuple[str, ...] = ()) -> DataFrame:
+def _apply(docs: DataFrame, model: ToxicityModel, others: tuple[str, ...] = ()) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches):
-        own = worker_cache(_broadcast_value, digest, shared)
+        own = shared.value
         for batch in batches:
-            ratios, lengths = zip(*(own.ratio(t.as_py()) for t in batch.column(1))) if batch.num_rows else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *batch.columns[2:], pa.array(ratios, pa.float64()), pa.array(lengths, pa.int64())],
-                ["doc_id", *others, "ratio", "n_words"])
+            ratios = pa.array([own.ratio(t.as_py()) for t in batch.column(1)], pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], ratios], ["doc_id", *others, "ratio"])
 
-    ddl = ", ".join([*(f"{c} {docs.schema[c].dataType.simpleString()}" for c in others), "ratio double, n_words bigint"])
+    ddl = ", ".join([*(f"{c} {docs.schema[c].dataType.simpleString()}" for c in others), "ratio double"])
     return docs.select("doc_id", "text", *others).mapInArrow(score, with_columns(docs, "doc_id", ddl))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> tuple[float, float]:
-    """Slope and intercept by Newton's method, with a weak pull towards 0 so that clean splits settle."""
+    """Slope and intercept by Newton's method, with a weak pull towards 0 so that clean splits settle.
+
+    The outermost hundredths of ``x`` are drawn in first, or one wrongly labelled text far out would flatten the curve.
+    """
+    if len(x):
+        x = np.clip(x, *np.quantile(x, [0.01, 0.99]))
     a = np.column_stack([x, np.ones(len(x))])
     scale = np.array([max(x.std(), 1e-9), 1.0]) if len(x) else np.ones(2)
     a, b = a / [scale[0], 1.0] if len(x) else a, np.zeros(2)
@@ -202,25 +171,16 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out: int | None = 2
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1))
     calibration = ((held_out if held_out is not None else 0) + 1) % 4
     usable = labels.where(fold() != (held_out if held_out is not None else -1))
-    counts = _pair_counts(_rows_to_fit(docs, usable.where(fold() != calibration), fit_rows))
-    counts = materialize(counts, "toxicity-pairs")
-    one = lambda c: (F.col(c) > 0).cast("long")
-    first = counts.groupBy(F.col("before").alias("w")).agg(F.sum("toxic").alias("ft"), F.sum("ordinary").alias("fo"))
-    follows = counts.groupBy(F.col("word").alias("w")).agg(
-        F.sum(one("toxic")).alias("t"), F.sum(one("ordinary")).alias("o"))
-    # As Arrow columns, the words and some millions of pairs take little memory.
-    words = (follows.join(first, "w", "left").select("w", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("ft", "fo", "t", "o")))
-             .toArrow().sort_by("w"))
-    pairs = counts.select("before", "word", "toxic", "ordinary").toArrow()
-    digest = uuid.uuid4().hex
-    model = ToxicityModel(pairs, words, _document_counts(docs, words["w"].to_pylist(), digest))
+    words = _continuation_counts(_rows_to_fit(docs, usable.where(fold() != calibration), fit_rows)).toArrow().sort_by("word")
+    keys, *follows = (c.to_numpy() for c in words.columns)
+    model = ToxicityModel(keys, np.column_stack(follows), _document_counts(docs, keys))
 
     # All labelled rows up to the bound, in their own proportion, so that a score is a probability.
     some = usable.where(fold() == calibration).orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * fit_rows)
-    seen = _apply(docs.select("doc_id", "text").join(F.broadcast(some), "doc_id"), model, digest, ("toxic",)).collect()
+    seen = _apply(docs.select("doc_id", "text").join(F.broadcast(some), "doc_id"), model, ("toxic",)).collect()
     slope, intercept = fit_logistic(np.array([r.ratio for r in seen], float), np.array([r.toxic for r in seen], float))
     z = F.col("ratio") * slope + intercept
-    return _apply(docs, model, digest).select("doc_id", (1 / (1 + F.exp(-z))).alias("score"))
+    return _apply(docs, model).select("doc_id", (1 / (1 + F.exp(-z))).alias("score"))
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -109,7 +109,7 @@ def test_a_rare_word_raises_the_score(spark, table):
     assert got[1000] > got[1001] + 0.2
 
 
-@pytest.mark.xfail(reason="236 of 249 texts are judged right; insults seen two or three times are still missed")
+@pytest.mark.xfail(reason="242 of 249 texts are judged right; insults seen two or three times are still missed")
 def test_rare_words_decide_toxicity(spark, table):
     # Made up for the test: each toxic text holds two of 40 insults, none of which comes often.
     import random
