@@ -9,7 +9,6 @@ from boreline.session import materialize
 
 # Paragraphs are lines; from 100 characters on, a line is cut at the next sentence end or after 100 more.
 PARAGRAPH = r"[^\n]{1,100}[^.!?\n]{0,100}[.!?]*"
-FINGERPRINT_CELLS = 12
 TABLES = 3
 # Each pass empties cells of one table.  Ten passes decode a sketch with room to spare;
 # one that is left over holds a knot and is built anew, larger.
@@ -22,45 +21,75 @@ def paragraph_digests(text: str) -> Column:
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
-def fingerprint(digests: str) -> Column:
-    """The sketch of a text in its smallest size, as hex: per cell the number of digests and their XOR."""
-    def cell(k):
-        own = F.filter(digests, lambda d: F.pmod(d, F.lit(FINGERPRINT_CELLS)) == k)
-        both = F.aggregate(own, F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(d))
-        return F.concat(F.lpad(F.hex(F.size(own) % 256), 2, "0"), F.lpad(F.hex(both), 16, "0"))
+def _width(digests: Column) -> Column:
+    """Cells per table: the power of two from the number of digests plus eight on."""
+    return F.pow(F.lit(2.0), F.length(F.bin(F.size(digests) + 7))).cast("long")
 
-    return F.lower(F.array_join(F.transform(F.sequence(F.lit(0), F.lit(FINGERPRINT_CELLS - 1)), cell), ""))
+
+def _place(table: int, digest: Column, width: Column) -> Column:
+    """The digest's only cell in a table.  At half the width, the cells of both halves fall together."""
+    return F.shiftright(digest, 21 * table).bitwiseAND(width - 1)
 
 
 def _check(digest: Column) -> Column:
-    return F.xxhash64(digest, F.lit("check"))
+    return F.xxhash64(digest).bitwiseAND(F.lit(0xFFFFFFFF))
+
+
+def _let(value: Column, body) -> Column:
+    """``body(value)``, with the value computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def fingerprint(digests: Column) -> Column:
+    """The sketch of a text, sized by its number of paragraphs.
+
+    All cells in turn: ``-`` for an empty one, else in hex the number of
+    digests (2 digits, modulo 256), their XOR (16) and that of their check
+    hashes (8).  Digests are first parted by groups of cells, so that long texts
+    take little more than proportional time.
+    """
+    xor = lambda own, value: F.aggregate(own, F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(value(d)))
+    digits = lambda value, n: F.lpad(F.hex(value), n, "0")
+    cell = lambda own: F.when(F.size(own) == 0, "-").otherwise(F.concat(
+        digits(F.size(own) % 256, 2), digits(xor(own, lambda d: d), 16), digits(xor(own, _check), 8)))
 
+    def table(t, size):
+        width, group = size["width"], size["group"]
+        cells = lambda own: F.transform(F.sequence(F.lit(0).cast("long"), group - 1), lambda k: _let(
+            F.filter(own, lambda d: _place(t, d, group) == k), cell))
+        return F.flatten(F.transform(F.sequence(F.lit(0).cast("long"), width - 1, group), lambda first: _let(
+            F.filter(digests, lambda d: _place(t, d, width) - _place(t, d, group) == first), cells)))
 
-def _cell(table: Column, digest: Column, attempt: int) -> Column:
-    """The digest's only cell in one of the tables."""
-    return table * F.col("width") + F.pmod(F.xxhash64(digest, table, F.lit(attempt)), F.col("width"))
+    group = F.pow(F.lit(2.0), F.floor(F.length(F.bin(F.size(digests) + 7)) / 2)).cast("long")
+    return _let(F.struct(_width(digests).alias("width"), group.alias("group")),
+                lambda size: F.lower(F.array_join(F.concat(*(table(t, size) for t in range(TABLES))), "")))
 
 
 def _differences(pairs: DataFrame, attempt: int) -> DataFrame:
     """Count the digests in one version only, by subtracting sketches; null where decoding got stuck.
 
+    Both versions take the width of the larger one's fingerprint; the other's
+    fingerprint is its sketch here with cells folded together.
     A cell holds a count, the XOR of its digests and the XOR of their check
     hashes.  Subtracting two versions' cells leaves the digests they do not
     share.  A cell left with a single one reveals it, and taking it out of its
     other cells reveals more.  Passes go through the tables in turn, as a
     digest has one cell in each and so is never taken out twice.  Everything
-    after the first shuffle, by row, stays within its task.
+    after the first shuffle, by row, stays within its task; that shuffle keeps all its partitions, since each
+    digest becomes several rows after it.
     """
     keys = ["row", "pair", "width", "cell"]
     signed = F.concat(F.transform("old", lambda d: F.struct(d.alias("key"), F.lit(1).alias("n"))),
                       F.transform("new", lambda d: F.struct(d.alias("key"), F.lit(-1).alias("n"))))
-    width = (F.lit(16) + (F.size("old") + F.size("new")) * 3 / 5).cast("long") * 2**attempt
+    width = F.greatest(_width(F.col("old")), _width(F.col("new"))) * 2**attempt
+    place = lambda t: t * F.col("width") + _place(t, F.col("key"), F.col("width"))
     sums = (F.sum("n").alias("n"), F.bit_xor("key").alias("key"), F.bit_xor("check").alias("check"))
     some = (F.col("n") != 0) | (F.col("key") != 0) | (F.col("check") != 0)
-    cells = (pairs.select("row", "pair", width.alias("width"), "old", "new").repartition("row")
+    parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = (pairs.select("row", "pair", width.alias("width"), "old", "new").repartition(parts, "row")
              .select("row", "pair", "width", F.explode(signed).alias("e"))
-             .select("row", "pair", "width", "e.*", F.explode(F.array(*(F.lit(t).cast("long") for t in range(TABLES)))).alias("t"))
-             .select("row", "pair", "width", _cell(F.col("t"), F.col("key"), attempt).alias("cell"),
+             .select("row", "pair", "width", "e.*")
+             .select("row", "pair", "width", F.explode(F.array(*(place(t) for t in range(TABLES)))).alias("cell"),
                      F.col("n").cast("long").alias("n"), "key", _check(F.col("key")).alias("check"))
              .groupBy(*keys).agg(*sums).where(some))
     found = F.lit(-1).cast("long")
@@ -69,7 +98,7 @@ def _differences(pairs: DataFrame, attempt: int) -> DataFrame:
         single = ((F.col("cell") >= table * F.col("width")) & (F.col("cell") < (table + 1) * F.col("width"))
                   & (F.abs("n") == 1) & (F.col("check") == _check(F.col("key"))))
         row = lambda cell, n: F.struct(cell.alias("cell"), n.alias("n"), "key", "check")
-        taken = [row(_cell(F.lit(t).cast("long"), F.col("key"), attempt), -F.col("n")) for t in range(TABLES) if t != table]
+        taken = [row(place(t), -F.col("n")) for t in range(TABLES) if t != table]
         moved = F.when(single, F.array(row(found, F.lit(1).cast("long")), *taken)).otherwise(F.array(row(F.col("cell"), F.col("n"))))
         cells = (cells.select("row", "pair", "width", F.explode(moved).alias("e"))
                  .select("row", "pair", "width", "e.*").groupBy(*keys).agg(*sums).where(some))
@@ -84,7 +113,7 @@ def version_likeness(pairs: DataFrame) -> DataFrame:
     ``pairs`` has ``row`` and ``pair``, together unique, and the digests ``old``
     and ``new``.  Returns row, pair and ``near``, from 0 to 1; two empty
     versions are alike.  Sketches that cannot be decoded are built again at
-    twice the size, with other cells, until all are.
+    twice the size until all are.
     """
     attempt, done, waiting = 0, None, pairs
     while True:
@@ -110,13 +139,15 @@ def compare_versions(docs: DataFrame, text: str, others: list[str]) -> DataFrame
     """
     names = [text, *others]
     rest = [c for c in docs.columns if c not in names]
-    stored = docs.select(*rest, *(paragraph_digests(c).alias(f"{c}_digests") for c in names))
-    stored = materialize(stored.withColumn("row", F.monotonically_increasing_id()), "digests")
-    pairs = stored.select("row", F.col(f"{text}_digests").alias("old"), F.explode(F.array(*(
-        F.struct(F.lit(k).alias("pair"), F.col(f"{c}_digests").alias("new")) for k, c in enumerate(others)))).alias("e"))
+    kept = F.struct(*(F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(rest))) if rest else F.lit(None).cast("int")
+    stored = docs.select(F.monotonically_increasing_id().alias("row"), kept.alias("kept"),
+                         *(paragraph_digests(f"`{c}`").alias(f"digests{k}") for k, c in enumerate(names)))
+    stored = materialize(stored, "digests")
+    pairs = stored.select("row", F.col("digests0").alias("old"), F.explode(F.array(*(
+        F.struct(F.lit(k).alias("pair"), F.col(f"digests{k}").alias("new")) for k in range(1, len(names))))).alias("e"))
     near = version_likeness(pairs.select("row", "old", "e.*"))
-    near = near.groupBy("row").agg(*(F.max(F.when(F.col("pair") == k, F.col("near"))).alias(f"{c}_near")
-                                     for k, c in enumerate(others)))
+    near = near.groupBy("row").agg(*(F.max(F.when(F.col("pair") == k, F.col("near"))).alias(f"near{k}") for k in range(1, len(names))))
     return (stored.join(near, "row")
-            .select(*rest, *(fingerprint(f"{c}_digests").alias(f"{c}_fingerprint") for c in names),
-                    *(f"{c}_near" for c in others)))
+            .select(*(F.col("kept")[f"c{k}"].alias(c) for k, c in enumerate(rest)),
+                    *(fingerprint(F.col(f"digests{k}")).alias(f"{c}_fingerprint") for k, c in enumerate(names)),
+                    *(F.col(f"near{k}").alias(f"{c}_near") for k, c in enumerate(names) if k)))

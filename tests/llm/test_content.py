@@ -1,6 +1,9 @@
 import datetime
+import random
+import re
 
 import pytest
+import xxhash
 
 from boreline.llm.decontamination import find_benchmark_passages, is_contaminated
 from boreline.llm.document_sketches import compare_versions
@@ -55,6 +58,45 @@ def test_versions_share_their_paragraphs(spark):
     assert got[3].text_fingerprint == got[3].edited_fingerprint != got[3].next_fingerprint and got[4].edited_near == 1
 
 
+def peel(*signed):
+    """Number of digests left when fingerprints, each with a sign, are added up at the smallest width; None where stuck."""
+    tables = []
+    for text, sign in signed:
+        cells = [(0, 0, 0) if c == "-" else (int(c[:2], 16) * sign, int(c[2:18], 16), int(c[18:], 16)) for c in re.findall("-|[0-9a-f]{26}", text)]
+        tables.append(cells)
+    width = min(map(len, tables)) // 3
+    total = [[0, 0, 0] for _ in range(3 * width)]
+    for cells in tables:
+        for k, (n, key, check) in enumerate(cells):
+            own = total[k // (len(cells) // 3) * width + k % (len(cells) // 3) % width]
+            own[:] = own[0] + n, own[1] ^ key, own[2] ^ check
+    found = 0
+    check_of = lambda key: xxhash.xxh64_intdigest(key.to_bytes(8, "little"), seed=42) % 2**32
+    while single := next((c for c in total if abs(c[0]) == 1 and c[2] == check_of(c[1])), None):
+        n, key, check = single
+        found += 1
+        for t in range(3):
+            own = total[t * width + (key >> 21 * t) % width]
+            own[:] = own[0] - n, own[1] ^ key, own[2] ^ check
+    return None if any(map(any, total)) else found
+
+
+def test_returned_fingerprints_reveal_the_difference(spark):
+    rng = random.Random(4)
+    rows = []
+    for k in range(60):
+        old = [f"line {rng.random()}" for _ in range(rng.choice([0, 1, 5, 40, 700]))]
+        new = [f"line {rng.random()}" if rng.random() < 0.2 else line for line in old]
+        rows.append((k, "own", "\n".join(old), "\n".join(new), len(set(old) ^ set(new)), len(set(old) | set(new))))
+    got = compare_versions(spark.createDataFrame(rows, "row int, kept string, text string, edited string, differing int, whole int"), "text", ["edited"])
+    assert got.columns[:4] == ["row", "kept", "differing", "whole"] and got.count() == 60
+    for r in got.collect():
+        assert r.kept == "own"
+        assert abs(r.edited_near - (1 - r.differing / r.whole if r.whole else 1)) < 1e-9
+        assert peel((r.text_fingerprint, 1), (r.edited_fingerprint, -1)) == r.differing
+    assert compare_versions(got.limit(0).selectExpr("'' text", "'' edited"), "text", ["edited"]).count() == 0
+
+
 def test_archives_read_back(spark):
     pages = [(5, "http://a.example/x y", "<p>é</p>"), (2, None, "<p>é</p>"), (7, "http://b.example/", None), (8, "http://c.example/", ""), (9, "u", "<b>" * 9000)]
     frame = spark.createDataFrame(pages, "page_id bigint, url string, html string")
