@@ -54,14 +54,15 @@ def fingerprint(digests: Column) -> Column:
         digits(F.size(own) % 256, 2), digits(xor(own, lambda d: d), 16), digits(xor(own, _check), 8)))
 
     def table(t, size):
-        width, group = size["width"], size["group"]
+        width, group, low, high = (size[k] for k in ("width", "group", "low", "high"))
+        bits = lambda d, mask: F.shiftright(d, 21 * t).bitwiseAND(mask)
         cells = lambda own: F.transform(F.sequence(F.lit(0).cast("long"), group - 1), lambda k: _let(
-            F.filter(own, lambda d: _place(t, d, group) == k), cell))
+            F.filter(own, lambda d: bits(d, low) == k), cell))
         return F.flatten(F.transform(F.sequence(F.lit(0).cast("long"), width - 1, group), lambda first: _let(
-            F.filter(digests, lambda d: _place(t, d, width) - _place(t, d, group) == first), cells)))
+            F.filter(digests, lambda d: bits(d, high) == first), cells)))
 
     group = F.pow(F.lit(2.0), F.floor(F.length(F.bin(F.size(digests) + 7)) / 2)).cast("long")
-    return _let(F.struct(_width(digests).alias("width"), group.alias("group")),
+    return _let(F.struct(_width(digests).alias("width"), group.alias("group"), (group - 1).alias("low"), (_width(digests) - group).alias("high")),
                 lambda size: F.lower(F.array_join(F.concat(*(table(t, size) for t in range(TABLES))), "")))
 
 
