@@ -87,6 +87,36 @@ def connection_times(completed: DataFrame, max_seconds: int = 1800) -> DataFrame
     return found.withColumn("lost_seconds", F.greatest(F.col("total_seconds") - F.lit(usual).cast("double"), F.lit(0.0)))
 
 
+def phase_time_breakdown(completed: DataFrame, phases: DataFrame, max_seconds: int = 60) -> DataFrame:
+    """Seconds of each phase by rig state, and those without readings; together they are its length.
+
+    A reading holds its state until the well's next one, for ``max_seconds`` at
+    most.  Overlapping phases both count the time they share.  Times are
+    added up in whole microseconds.
+    """
+    on = lambda sub: (F.col("rsup") == 1) & (F.col("rsub") == sub)
+    state = (F.when(on(1), "rotating").when(on(2), "sliding").when(on(0), "off_bottom").when(F.col("rsup") == 0, "slips").otherwise("unknown"))
+    readings = materialize(completed.select(WELL, "timepoint", state.alias("state")), "rig_states")
+    held = F.col("_from") + int(max_seconds * 1_000_000)
+    spans = (sequence_rows(readings, [WELL], pos_col=None, prev_cols=["timepoint", "state"]).where("prev_timepoint IS NOT NULL")
+             .select(WELL, _micros("prev_timepoint").alias("_from"), F.col("prev_state").alias("state"), _micros("timepoint").alias("_next")))
+    last = (readings.groupBy(WELL).agg(F.max("timepoint").alias("_last"), F.max_by("state", "timepoint").alias("state"))
+            .select(WELL, _micros("_last").alias("_from"), "state", F.lit(None).cast("long").alias("_next")))
+    spans = spans.unionByName(last).withColumn("_to", F.least(held, "_next"))
+    key = [WELL, "phase_id"]
+    wanted = materialize(phases.where("start_time < end_time").select(*key, "hole_section", _micros("start_time").alias("_start"),
+                                                                      _micros("end_time").alias("_end")).distinct(), "phase_spans")
+    names = ["rotating", "sliding", "off_bottom", "slips", "unknown"]
+    shared = F.least("_to", "_end") - F.greatest("_from", "_start")
+    spent = (spans.join(wanted.drop("hole_section"), WELL).where("_from < _end AND _to > _start").groupBy(*key)
+             .agg(*(F.sum(F.when(F.col("state") == n, shared)).alias(n) for n in names)))
+    seconds = lambda micros, name: (micros.cast("decimal(20,0)") * F.lit("0.000001").cast("decimal(7,6)")).cast("decimal(20,6)").alias(f"{name}_seconds")
+    parts = [F.coalesce(n, F.lit(0)) for n in names]
+    length = F.col("_end") - F.col("_start")
+    return (wanted.join(spent, key, "left")
+            .select(*key, "hole_section", seconds(length, "phase"), *map(seconds, parts, names), seconds(length - sum(parts), "unrecorded")))
+
+
 def depth_reconciliation(phase_pairs: DataFrame, phase_depth: DataFrame, completed: DataFrame,
                          tolerance_ft: float = 30.0, max_gap_hours: int = 1) -> DataFrame:
     """Sensor depth at the end of each phase against the depth typed into its record.

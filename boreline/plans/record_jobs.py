@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boreline.operators import breaks, completed_record, phases, wells
-from boreline.operators.cleaning import finite_readings
 from boreline.plans import sql_parts
-from boreline.plans.inputs import Inputs
+from boreline.plans.inputs import REPORT_AS_OF, Inputs
 from boreline.plans.phase_jobs import ALL_DRILLED_SECTIONS
-from boreline.session import fresh_output_dir, materialize, path_exists
+from boreline.session import fresh_output_dir, materialize
+from boreline.sources import trace_archive
 
 
 def _completed(inp: Inputs) -> DataFrame:
@@ -18,32 +18,26 @@ def _completed(inp: Inputs) -> DataFrame:
 
 
 def trace_backfill_merge(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Add a delivery of live and recovered readings to the completed record, and return the whole record.
+    """Add a delivery of live and recovered readings to the completed record, and return the whole record."""
+    table = table_dir or fresh_output_dir(spark, "completed_traces")
+    inp = Inputs(spark, source_dir)
+    trace_archive.add_readings(spark, table, inp.table("traces"), inp.table("traces_recovered"))
+    return trace_archive.read_archive(spark, table).drop("day")
+
 
-    All different rows delivered so far are kept beside the record, both by
-    day.  A delivery recomputes the days for which it brings unseen rows, so
-    neither order nor repetition matters.  Rows count as seen only once their
-    days are written; a stopped run is made good by running it again.
-    """
+def trace_day_archive(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Add a delivery to the completed record, and say what is archived for each well and day."""
     table = table_dir or fresh_output_dir(spark, "completed_traces")
     inp = Inputs(spark, source_dir)
-    rows = (finite_readings(inp.table("traces")).withColumn("source", F.lit("live"))
-            .unionByName(finite_readings(inp.table("traces_recovered")).withColumn("source", F.lit("recovered")))
-            .withColumn("day", F.to_date("timepoint")))
-    seen = spark.createDataFrame([], rows.schema)
-    if path_exists(spark, f"{table}/delivered"):
-        seen = spark.read.schema(rows.schema).parquet(f"{table}/delivered").select(*rows.columns)
-    unseen = materialize(rows.subtract(seen), "unseen_readings")
-    days = unseen.select("day").distinct()
-    touched = unseen.unionByName(seen.join(days, "day", "left_semi"))
-    done = (completed_record.completed_traces(touched.where("source = 'live'"), touched.where("source = 'recovered'"))
-            .withColumn("day", F.to_date("timepoint")))
-    # A row without a well stands for a day, so that one left without readings is replaced too.
-    done = done.unionByName(days, allowMissingColumns=True)
-    by_day = lambda df: df.hint("rebalance", F.col("day")).write.partitionBy("day")
-    by_day(done).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{table}/completed")
-    by_day(unseen).mode("append").parquet(f"{table}/delivered")
-    return spark.read.schema(done.schema).parquet(f"{table}/completed").where("well_info_id IS NOT NULL").drop("day")
+    trace_archive.add_readings(spark, table, inp.table("traces"), inp.table("traces_recovered"))
+    return trace_archive.archived_days(spark, table)
+
+
+def phase_time_breakdown(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF, max_seconds: int = 60) -> DataFrame:
+    """What the rig was doing during every drill phase, to see how much of the reported time was spent drilling."""
+    inp = Inputs(spark, source_dir, as_of)
+    catalog = inp.catalog(ALL_DRILLED_SECTIONS).withColumn("end_time", F.coalesce("end_time", phases.as_of_literal(as_of)))
+    return completed_record.phase_time_breakdown(_completed(inp), catalog, max_seconds)
 
 
 def days_vs_depth(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -101,6 +95,25 @@ completed AS (
 
 TRACE_BACKFILL_MERGE_SQL = _S.with_ctes(COMPLETED, body="SELECT * FROM completed")
 
+TRACE_DAY_ARCHIVE_SQL = _S.with_ctes(COMPLETED, body="""
+SELECT well_info_id, timepoint::DATE AS day, count(*) AS readings, count(*) FILTER (source = 'recovered') AS recovered,
+       min(timepoint) AS first_time, max(timepoint) AS last_time
+FROM completed GROUP BY ALL""")
+
+_STATES = {"rotating": "rsup = 1 AND rsub = 1", "sliding": "rsup = 1 AND rsub = 2", "off_bottom": "rsup = 1 AND rsub = 0", "slips": "rsup = 0"}
+PHASE_TIME_BREAKDOWN_SQL = _S.with_ctes(
+    COMPLETED, _S.CURRENT_PHASES, _S.phase_rows("prow", ALL_DRILLED_SECTIONS), _S.pairs("pr", "prow"), _S.catalog("cat", "pr"), f"""
+p AS (SELECT DISTINCT well_info_id, phase_id, hole_section, start_time, coalesce(end_time, {_S.AS_OF}) AS end_time FROM cat
+      WHERE start_time < coalesce(end_time, {_S.AS_OF})),
+h AS (SELECT well_info_id, timepoint AS f, CASE {" ".join(f"WHEN {test} THEN '{name}'" for name, test in _STATES.items())} ELSE 'unknown' END AS state,
+             least(timepoint + INTERVAL 60 SECOND, lead(timepoint) OVER (PARTITION BY well_info_id ORDER BY timepoint)) AS t FROM completed),
+o AS (SELECT p.*, state, CASE WHEN f IS NOT NULL THEN epoch_us(least(t, end_time)) - epoch_us(greatest(f, start_time)) END AS us
+      FROM p LEFT JOIN h ON h.well_info_id = p.well_info_id AND f < end_time AND t > start_time)""", body=f"""
+SELECT well_info_id, phase_id, hole_section, ((epoch_us(end_time) - epoch_us(start_time)) * 0.000001)::DECIMAL(20,6) AS phase_seconds,
+       {", ".join(f"(coalesce(sum(us) FILTER (state = '{s}'), 0)::DECIMAL(20,0) * 0.000001)::DECIMAL(20,6) AS {s}_seconds" for s in [*_STATES, "unknown"])},
+       ((epoch_us(end_time) - epoch_us(start_time) - coalesce(sum(us), 0))::DECIMAL(20,0) * 0.000001)::DECIMAL(20,6) AS unrecorded_seconds
+FROM o GROUP BY well_info_id, phase_id, hole_section, start_time, end_time""")
+
 DAYS_VS_DEPTH_SQL = _S.with_ctes(COMPLETED, """
 spuds AS (SELECT DISTINCT well_info_id, spud FROM well_info WHERE spud IS NOT NULL),
 r AS (SELECT well_info_id, 1 + (epoch_us(timepoint) - epoch_us(spud)) // 86400000000 AS day, max(hole_depth) AS hole_depth

@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB reference SQL."""
 
 import datetime
+import decimal
 import math
 
 import duckdb
@@ -24,6 +25,8 @@ def _norm(v):
         return v.replace(tzinfo=None)
     if isinstance(v, datetime.date):
         return datetime.datetime(v.year, v.month, v.day)
+    if isinstance(v, decimal.Decimal):  # DuckDB's frames hold decimals as floats
+        v = float(v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 5)
     if hasattr(v, "tolist"):

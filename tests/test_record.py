@@ -4,6 +4,7 @@ import datetime as dt
 
 from boreline.operators import completed_record
 from boreline.plans import phase_jobs, record_jobs
+from boreline.sources import trace_archive
 from boreline.sources.schemas import SCHEMAS, TRACE_VALUE_COLUMNS
 
 T0 = dt.datetime(2024, 1, 1)
@@ -52,6 +53,31 @@ def test_completed_record_takes_deliveries_in_any_order(spark, tmp_path):
                          (2, T0 + dt.timedelta(seconds=5), 7.0, "recovered")}
 
 
+def test_archive_opens_and_replaces_only_the_days_it_needs(spark, tmp_path):
+    day = 86_400
+    first = deliver(spark, tmp_path / "a", traces=[reading(1, k * day + 5, 10.0 + k) for k in range(4)] + [reading(2, 5, 3.0)], traces_recovered=[])
+    # Adds a reading to the third day; the one for the second is covered by a live reading.
+    second = deliver(spark, tmp_path / "b", traces=[], traces_recovered=[reading(1, 2 * day + 6, 12.5), reading(1, day + 5, 99.0)])
+    table = tmp_path / "archive"
+    files = lambda: {p.parent.name: p.name for p in table.glob("completed/day=*/*.parquet")}
+    record_jobs.trace_day_archive(spark, first, str(table))
+    before = files()
+    got = record_jobs.trace_day_archive(spark, second, str(table))
+    after = files()
+    assert {d for d in after if before[d] != after[d]} == {"day=2024-01-03"}
+    assert {(r.well_info_id, r.day.day): (r.readings, r.recovered) for r in got.collect()} == {
+        (1, 1): (1, 0), (2, 1): (1, 0), (1, 2): (1, 0), (1, 3): (2, 1), (1, 4): (1, 0)}
+    record_jobs.trace_day_archive(spark, second, str(table))
+    assert files() == after
+    # Made up for the test: a day whose file cannot be read shows whether it is opened.
+    (table / "completed" / "day=2024-01-04" / "broken.parquet").write_bytes(b"not a table")
+    at = lambda seconds: T0 + dt.timedelta(seconds=seconds)
+    windows = spark.createDataFrame([(1, "curve_lateral", "W", at(day), at(2 * day + 6))],
+                                    "well_info_id long, section string, well_name string, start_time timestamp_ntz, end_time timestamp_ntz")
+    assert [r.hole_depth for r in trace_archive.read_windows(spark, str(table), windows).orderBy("timepoint").collect()] == [11.0, 12.0]
+    assert [r.hole_depth for r in trace_archive.read_well(spark, str(table), 1, at(5), at(day + 5)).orderBy("timepoint").collect()] == [10.0, 11.0]
+
+
 def test_readings_meet_all_runs_of_their_well(spark):
     runs = spark.createDataFrame([("U", "r1", 0.0, 250.0, 1.0, None, 3.0, 4.0), ("U", "r2", 200.0, 1e12, 1.0, 2.0, 3.0, 4.0),
                                   ("V", "r3", 0.0, 900.0, 1.0, 2.0, 3.0, 4.0)],
