@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boreline.functions.columns import nan_to_null, on_bottom
+from boreline.functions.columns import nan_to_null, on_bottom, truncate_ntz
 from boreline.operators.bha import bha_elements
-from boreline.operators.cleaning import KEY, traces_clean
+from boreline.operators.cleaning import HOUR, KEY, finite_readings, sole_rows
 from boreline.operators.series import running_total, sequence_rows
 from boreline.session import materialize
 from boreline.sources.schemas import TRACE_VALUE_COLUMNS
@@ -22,14 +22,34 @@ def completed_traces(live: DataFrame, recovered: DataFrame) -> DataFrame:
     """Clean live readings, and clean recovered ones for the seconds that have no live reading.
 
     A live reading is never replaced or completed.  ``source`` says where each
-    row comes from.  Both sides are cleaned by well and second, so the join
-    needs no further shuffle.
+    row comes from.  Both sides move together, once, and are cleaned side by
+    side within each well and hour.
     """
-    side = lambda traces, name: traces_clean(traces).select(*KEY, F.struct(*TRACE_VALUE_COLUMNS).alias(name))
-    chosen = F.coalesce("_live", "_recovered")
-    return (side(live, "_live").join(side(recovered, "_recovered"), KEY, "full")
-            .select(*KEY, *[chosen[c].alias(c) for c in TRACE_VALUE_COLUMNS],
-                    F.when(F.col("_live").isNotNull(), "live").otherwise("recovered").alias("source")))
+    side = lambda traces, source: finite_readings(traces.where("hole_depth IS NOT NULL")).withColumn("source", F.lit(source))
+    rows = side(live, "live").unionByName(side(recovered, "recovered")).where("hole_depth IS NOT NULL")
+    clean = sole_rows(rows, [WELL], ["timepoint", "source"])
+    # The live reading of a second comes before the recovered one.
+    earlier = F.lag(F.struct("timepoint")).over(Window.partitionBy(WELL, HOUR).orderBy("timepoint", "source"))
+    return (clean.withColumn("_before", earlier).where(~F.struct("timepoint").eqNullSafe(F.col("_before")))
+            .select(*KEY, *TRACE_VALUE_COLUMNS, "source"))
+
+
+def completed_marks(rows: DataFrame) -> DataFrame:
+    """Every different row of finite readings once, ordered by day; ``kept`` says whether the completed record has it.
+
+    Rows carry ``source``, ``day`` and ``new``; of equal rows, one that is not
+    new stands for all.  The rules are those of ``completed_traces``.
+    """
+    hours = ["day", WELL, HOUR]
+    ordered = rows.withColumn(HOUR, truncate_ntz("hour", "timepoint")).repartitionByRange(*hours)
+    by_row = Window.partitionBy(*hours).orderBy("timepoint", "source", *TRACE_VALUE_COLUMNS, "new")
+    row = F.struct("timepoint", "source", *TRACE_VALUE_COLUMNS)
+    rows = ordered.withColumn("_before", F.lag(row).over(by_row)).where(~row.eqNullSafe(F.col("_before")))
+    second = Window.partitionBy(*hours, "timepoint")
+    sole = F.col("hole_depth").isNotNull() & (F.count("hole_depth").over(Window.partitionBy(*hours, "timepoint", "source")) == 1)
+    live = F.max(F.col("sole") & (F.col("source") == "live")).over(second)
+    return (rows.withColumn("sole", sole).withColumn("kept", F.col("sole") & ((F.col("source") == "live") | ~live))
+            .drop("_before", "sole", HOUR))
 
 
 def _micros(c):

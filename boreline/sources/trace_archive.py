@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boreline.operators.cleaning import KEY, finite_readings
-from boreline.operators.completed_record import completed_traces
+from boreline.operators.completed_record import completed_marks
 from boreline.operators.phases import rows_in_windows
 from boreline.session import materialize, path_exists
 from boreline.sources.schemas import SCHEMAS, TRACE_VALUE_COLUMNS
@@ -35,23 +35,26 @@ def add_readings(spark: SparkSession, archive: str, live: DataFrame, recovered:
     neither order nor repetition of deliveries matters, and those that come out
     different are replaced.  Rows count as seen only once their days are
     written; a stopped run is made good by running it again.
+
+    Rows move once, in the order of days, wells and hours; each file stored
+    from then on holds few days, so writing by day needs no further shuffle.
     """
     named = lambda traces, source: finite_readings(traces).withColumns({"source": F.lit(source), "day": F.to_date("timepoint")})
     rows = named(live, "live").unionByName(named(recovered, "recovered")).select(*STORED.names)
-    seen = _stored(spark, archive, "delivered")
-    unseen = materialize(rows.subtract(seen), "unseen_readings")
-    days = unseen.select("day").distinct()
-    touched = unseen.unionByName(seen.join(days, "day", "left_semi"))
-    done = (completed_traces(touched.where("source = 'live'"), touched.where("source = 'recovered'"))
-            .withColumn("day", F.to_date("timepoint")))
+    seen = _stored(spark, archive, "delivered").join(F.broadcast(rows.select("day").distinct()), "day", "left_semi")
+    both = rows.withColumn("new", F.lit(True)).unionByName(seen.withColumn("new", F.lit(False)))
+    marked = materialize(completed_marks(both), "delivered_rows")
+    days = materialize(marked.where("new").select("day").distinct(), "days")
+    touched = marked.join(F.broadcast(days), "day", "left_semi")
     # A row without a well stands for a day, so that one left without readings is replaced too.
-    done = materialize(done.unionByName(days, allowMissingColumns=True).select(*STORED.names), "completed_days")
-    before = _day_digests(_stored(spark, archive, "completed").join(days, "day", "left_semi"), "before")
+    done = touched.where("kept").select(*STORED.names).unionByName(days, allowMissingColumns=True)
+    before = _day_digests(_stored(spark, archive, "completed").join(F.broadcast(days), "day", "left_semi"), "before")
     changed = _day_digests(done, "after").join(before, "day", "left").where("NOT after <=> before").select("day")
-    by_day = lambda df: df.hint("rebalance", F.col("day")).sortWithinPartitions("day", *KEY).write.partitionBy("day")
-    (by_day(done.join(changed, "day", "left_semi")).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    changed = materialize(changed, "changed_days")
+    by_day = lambda df: df.select(*STORED.names).sortWithinPartitions("day", *KEY).write.partitionBy("day")
+    (by_day(done.join(F.broadcast(changed), "day", "left_semi")).mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .parquet(f"{archive}/completed"))
-    by_day(unseen).mode("append").parquet(f"{archive}/delivered")
+    by_day(touched.where("new")).mode("append").parquet(f"{archive}/delivered")
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:

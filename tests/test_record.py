@@ -3,6 +3,7 @@
 import datetime as dt
 
 from boreline.operators import completed_record
+from boreline.operators.cleaning import traces_clean
 from boreline.plans import phase_jobs, record_jobs
 from boreline.sources import trace_archive
 from boreline.sources.schemas import SCHEMAS, TRACE_VALUE_COLUMNS
@@ -53,6 +54,20 @@ def test_completed_record_takes_deliveries_in_any_order(spark, tmp_path):
                          (2, T0 + dt.timedelta(seconds=5), 7.0, "recovered")}
 
 
+def exchanges(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_readings_move_once(spark):
+    traces = spark.createDataFrame([reading(1, 0, 10.0)], SCHEMAS["traces"])
+    assert exchanges(completed_record.completed_traces(traces, traces)) == 1
+    marked = completed_record.completed_marks(traces.selectExpr("*", "'live' AS source", "to_date(timepoint) AS day", "true AS new"))
+    assert exchanges(marked) == 1
+    clean = traces_clean(traces)
+    assert exchanges(clean) == 1
+    assert "HashAggregate" not in clean._jdf.queryExecution().executedPlan().toString()  # it would hold every second in memory
+
+
 def test_archive_opens_and_replaces_only_the_days_it_needs(spark, tmp_path):
     day = 86_400
     first = deliver(spark, tmp_path / "a", traces=[reading(1, k * day + 5, 10.0 + k) for k in range(4)] + [reading(2, 5, 3.0)], traces_recovered=[])
