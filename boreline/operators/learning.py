@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from boreline.session import materialize
 
 DRILLING_FEATURES = ["wt_on_bit", "rotary", "diff_press", "pressure", "pump_rate", "ctor"]
+TRAINING_ROWS = 500_000  # of one task
 
 
 def held_out(well: str = "well_info_id", modulus: int = 5, remainder: int = 1):
@@ -24,11 +25,21 @@ def held_out(well: str = "well_info_id", modulus: int = 5, remainder: int = 1):
     return (F.col(well) % modulus) == remainder
 
 
-def _scored(estimator, train: DataFrame, test: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, most: int = TRAINING_ROWS) -> DataFrame:
+    """The same rows in tasks of about ``most`` at most; unchanged where they are that small already.
+
+    Tree training holds each task's rows in memory, many times larger than they are stored.
+    """
+    tasks = -(-rows.count() // most)
+    return rows.repartition(tasks) if tasks > rows.rdd.getNumPartitions() else rows
+
+
+def _scored(estimator, assembler: VectorAssembler, train: DataFrame, test: DataFrame) -> DataFrame:
     """Test rows with a prediction; none if there is nothing to learn from."""
+    test = assembler.transform(test)
     if train.isEmpty():
         return test.withColumn("prediction", F.lit(None).cast("double")).limit(0)
-    return estimator.fit(train).transform(test)
+    return estimator.fit(assembler.transform(spread(train))).transform(test)
 
 
 def rop_model(rows: DataFrame, features=DRILLING_FEATURES, seed: int = 7) -> DataFrame:
@@ -45,7 +56,7 @@ def rop_model(rows: DataFrame, features=DRILLING_FEATURES, seed: int = 7) -> Dat
     # error rewards, and keeps no-data readings from pulling the trees.
     trees = GBTRegressor(featuresCol="features", labelCol="rop", lossType="absolute", maxIter=40, maxDepth=5, seed=seed)
     mean_rop = train.agg(F.avg("rop")).first()[0]
-    scored = _scored(trees, assembler.transform(train), assembler.transform(test))
+    scored = _scored(trees, assembler, train, test)
     return scored.groupBy("well_info_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(F.abs(F.col("prediction") - F.col("rop"))).alias("mae"),
@@ -58,7 +69,7 @@ def on_bottom_model(rows: DataFrame, features=DRILLING_FEATURES, seed: int = 7)
     data = rows.select("well_info_id", label.alias("label"), *features)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     trees = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=40, maxDepth=8, seed=seed)
-    scored = _scored(trees, *(assembler.transform(data.where(side)) for side in (~held_out(), held_out())))
+    scored = _scored(trees, assembler, data.where(~held_out()), data.where(held_out()))
     return scored.groupBy("well_info_id").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("label").cast("long").alias("positives"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from boreline.operators import learning
 from boreline.plans import learning_jobs
 
 
@@ -58,3 +59,10 @@ def test_anomaly_score_flags_injected_fault(spark):
     top = robust_scores(df, ["rop", "wt_on_bit", "rotary"]).orderBy(F.col("score").desc()).first()
     assert top.timepoint == t0 + dt.timedelta(seconds=1234)
     assert top.top_channel == "wt_on_bit"
+
+
+def test_large_training_tables_are_spread_over_tasks(spark):
+    rows = spark.range(1000).coalesce(1)
+    small = learning.spread(rows, most=100)
+    assert small.rdd.getNumPartitions() == 10 and small.distinct().count() == small.count() == 1000
+    assert learning.spread(rows, most=1000) is rows
