@@ -37,21 +37,27 @@ PART = ["well_info_id", "day"]
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
-def _write_partitions(df: DataFrame, path: str, partition_by) -> None:
-    df.write.mode("overwrite").options(**DYNAMIC).partitionBy(*partition_by).parquet(path)
+def _write_partitions(df: DataFrame, path: str, partition_by, gather: bool = True) -> None:
+    """Replace the partitions that ``df`` has rows of.
+
+    Rows are gathered by partition first, unless they already are: otherwise
+    every task would write a small file into each partition.
+    """
+    rows = df.hint("rebalance", *map(F.col, partition_by)) if gather else df
+    rows.write.mode("overwrite").options(**DYNAMIC).partitionBy(*partition_by).parquet(path)
 
 
 def row_states(raw: DataFrame) -> DataFrame:
-    """Distinct raw rows of whole partitions with copy counts and status."""
-    distinct = raw.groupBy(*PART, *[c for c in TRACE_COLUMNS if c != "well_info_id"]).agg(
+    """Distinct raw rows of whole partitions with copy counts and status.
+
+    Rows move once, by well and day, of which a task holds a day's seconds at most, and stay there.
+    """
+    distinct = raw.repartition(*PART).groupBy(*PART, *[c for c in TRACE_COLUMNS if c != "well_info_id"]).agg(
         F.count(F.lit(1)).alias("copies"))
-    variants = F.count(F.lit(1)).over(Window.partitionBy("well_info_id", "timepoint"))
-    with_depth = distinct.where(F.col("hole_depth").isNotNull()).withColumn("_variants", variants)
-    kept = with_depth.withColumn(
-        "status", F.when(F.col("_variants") > 1, F.lit("conflict")).otherwise(F.lit("clean"))
-    ).drop("_variants")
-    missing = distinct.where(F.col("hole_depth").isNull()).withColumn("status", F.lit("null_depth"))
-    return kept.unionByName(missing)
+    variants = F.count("hole_depth").over(Window.partitionBy(*PART, "timepoint"))
+    return distinct.withColumn("_variants", variants).withColumn(
+        "status", F.when(F.col("hole_depth").isNull(), F.lit("null_depth"))
+        .when(F.col("_variants") > 1, F.lit("conflict")).otherwise(F.lit("clean"))).drop("_variants")
 
 
 def clean_from_states(states: DataFrame) -> DataFrame:
@@ -160,7 +166,7 @@ class TraceIngest:
             return
         touched = self.spark.createDataFrame(pairs, "well_info_id long, day date")
         raw = self._partitions("raw", pairs)
-        _write_partitions(row_states(raw.drop("batch")), self.rows_path, PART)
+        _write_partitions(row_states(raw.drop("batch")), self.rows_path, PART, gather=False)
         if self.hourly:
             self._refresh_hourly(touched, pairs)
         if self.stalls_min_seconds is not None:

@@ -197,3 +197,11 @@ def test_a_late_conflict_takes_the_last_reading_back(spark, tmp_path):
         spark.createDataFrame(rows, SCHEMAS["traces"]).write.mode("append").parquet(f"{source}/traces.parquet")
         boards.append([(r.hole_depth, r.state, r.footage_24h) for r in stream_jobs.stream_well_status(spark, source, out_dir=out).collect()])
     assert boards == [[(905.0, "off_bottom", 5.0)], [(900.0, "rotating", 0.0)], []]
+
+
+def test_a_batch_writes_one_file_per_well_and_day(spark, sf001, scratch):
+    raw = spark.read.parquet(f"{sf001}/traces.parquet").limit(20_000).repartition(8)
+    TraceIngest(spark, f"{scratch}/files").process(raw, 0)
+    days = raw.select("well_info_id", F.to_date("timepoint")).distinct().count()
+    for table in ("raw", "rows"):
+        assert len(spark.read.parquet(f"{scratch}/files/{table}").inputFiles()) == days
