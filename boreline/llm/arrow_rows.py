@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
@@ -18,3 +20,15 @@ def one_task_each(rows: DataFrame, key: str) -> DataFrame:
     The number is given because adaptive execution would join tasks whose rows are short.
     """
     return rows.repartitionByRange(max(1, rows.count()), key)
+
+
+@contextmanager
+def short_batches(spark: SparkSession, rows: int):
+    """What is computed meanwhile moves at most so many rows at once between Spark and Python, for rows that are long."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = int(spark.conf.get(setting))
+    spark.conf.set(setting, min(before, rows) if before > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

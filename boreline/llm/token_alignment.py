@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from boreline.llm.arrow_rows import with_columns
+from boreline.llm.arrow_rows import short_batches, with_columns
 from boreline.llm.token_files import BYTE_TOKENIZER
 from boreline.llm.token_pieces import PieceCodes, byte_characters, read_tokenizer, tokenizer_path, worker_cache
 from boreline.session import fresh_output_dir, materialize
@@ -20,8 +21,10 @@ from boreline.session import fresh_output_dir, materialize
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 # Alignments that one Python worker remembers, about 100 MB; others are worked out each time they occur.
 KNOWN_WINDOWS = 300_000
-KNOWN_WORDS = 300_000  # whose piece ids it remembers
+KNOWN_WORDS = 600_000  # whose ids it remembers
+KNOWN_PIECES = 50_000  # from which it puts together the ids of new words
 NEW_WINDOWS = 100_000  # aligned at once
+BATCH_ROWS = 500  # texts that a task holds at once
 SLICE_CHARACTERS = 1_000_000  # text aligned at once, unless one text is longer
 HELD_PAIRS = 1_000_000  # pair counts a task holds before it hands them on
 # Every worker gets the counts of at most this many linked pairs, the most common ones (50 MB); a join counts the others.
@@ -43,6 +46,11 @@ def piece_token_bytes(processor: sentencepiece.SentencePieceProcessor) -> list[b
             else processor.id_to_piece(i).replace("▁", " ").encode() for i in range(processor.get_piece_size())]
 
 
+def window_key(a: bytes, b: bytes) -> bytes:
+    """A window's key from its ids on both sides."""
+    return a + b"\xff\xff\xff\xff" + b
+
+
 class WindowAlignments(dict):
     """Numbers of windows, each the ids that both tokenizers have between two places where they certainly agree.
 
@@ -52,6 +60,7 @@ class WindowAlignments(dict):
     """
 
     SEPARATOR = 2**32 - 1
+    BETWEEN = (2**32 - 2).to_bytes(4, "little")  # between the keys of a stored text; ids are too small to look like it
 
     def __init__(self, first: list[bytes], second: list[bytes]):
         super().__init__()
@@ -62,7 +71,7 @@ class WindowAlignments(dict):
         # Every id in digits with what can follow it: a token, the second side, a group, or the window's end.
         self.words = [f"{i}{mark}" for i in range(max(len(first), len(second))) for mark in (",", "|", ";", "")]
         self.texts: list[str] = []
-        self.n_groups, self.n_links, self.pairs, self.times = (array("q") for _ in range(4))
+        self.n_first, self.n_second, self.n_groups, self.n_links, self.pairs, self.times = (array("q") for _ in range(6))
         self.ends = array("q", [0])  # of each window's pairs, after a first 0
         self.keys_held: list[bytes] = []
 
@@ -106,9 +115,9 @@ class WindowAlignments(dict):
         linked = (np.repeat(window[group_a], times) << 2 * ID_BITS) + (np.repeat(a, times) << ID_BITS) + b[other]
         linked, times = np.unique(linked, return_counts=True)
         base, links = self.ends[-1], np.bincount(window, n_a * n_b, len(keys)).astype(np.int64)
-        new = (np.diff(group_ends, prepend=0), links, linked & (2**(2 * ID_BITS) - 1), times,
+        new = (cuts - np.append(0, stops[:-1]), stops - cuts - 1, np.diff(group_ends, prepend=0), links, linked & (2**(2 * ID_BITS) - 1), times,
                base + np.searchsorted(linked >> 2 * ID_BITS, np.arange(len(keys)), "right"))
-        for held, values in zip((self.n_groups, self.n_links, self.pairs, self.times, self.ends), new):
+        for held, values in zip((self.n_first, self.n_second, self.n_groups, self.n_links, self.pairs, self.times, self.ends), new):
             held.frombytes(values.astype(np.int64).tobytes())
         self.update(zip(keys, range(len(self.keys_held), len(self.keys_held) + len(keys))))
         self.keys_held += keys
@@ -118,35 +127,28 @@ class WindowAlignments(dict):
         if len(self.texts) > most:
             for key in self.keys_held[most:]:
                 del self[key]
-            for held in (self.texts, self.n_groups, self.n_links, self.keys_held):
+            for held in (self.texts, self.n_first, self.n_second, self.n_groups, self.n_links, self.keys_held):
                 del held[most:]
             del self.ends[most + 1:]
             del self.pairs[self.ends[-1]:], self.times[self.ends[-1]:]
 
-    def numbers(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The windows of some texts in a row, and where each begins in ``a``.
-
-        Every text must begin with a space and have the same bytes on both sides.
-        """
-        if not len(a):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    def keys_between(self, a: np.ndarray, b: np.ndarray) -> list[bytes]:
+        """The keys of a text's windows; it must begin with a space and have the same bytes on both sides."""
         starts = [np.cumsum(size[ids]) - size[ids] for size, ids in zip(self.sizes, (a, b))]
         spaced = [flags[ids] for flags, ids in zip(self.spaced, (a, b))]
         seen = np.zeros(max(int(starts[0][-1]), int(starts[1][-1])) + 1, np.uint8)
         for start, flags in zip(starts, spaced):
             seen[start[flags]] += 1
         from_a, from_b = (np.flatnonzero(flags & (seen[start] == 2)) for start, flags in zip(starts, spaced))
-        to_a, to_b, order = np.append(from_a[1:], len(a)), np.append(from_b[1:], len(b)), np.arange(len(from_a))
-        keys = np.empty(len(a) + len(b) + len(order), "<u4")
-        keys[np.repeat(from_b + order, to_a - from_a) + np.arange(len(a))] = a
-        keys[to_a + from_b + order] = self.SEPARATOR
-        keys[np.repeat(to_a + order + 1, to_b - from_b) + np.arange(len(b))] = b
-        data, begin, end = keys.tobytes(), 4 * (from_a + from_b + order), 4 * (to_a + to_b + order + 1)
-        found = [data[i:j] for i, j in zip(begin.tolist(), end.tolist())]
-        new = list(set(found) - self.keys())
+        to_a, to_b = np.append(from_a[1:], len(a)), np.append(from_b[1:], len(b))
+        return [window_key(a[i:j].tobytes(), b[k:m].tobytes()) for i, j, k, m in zip(from_a, to_a, from_b, to_b)]
+
+    def numbers(self, keys: list[bytes]) -> np.ndarray:
+        """The numbers of some windows; new ones are aligned first."""
+        new = list(set(keys) - self.keys())
         for k in range(0, len(new), NEW_WINDOWS):
             self._learn(new[k:k + NEW_WINDOWS])
-        return np.fromiter(map(self.__getitem__, found), np.int64, len(order)), from_a
+        return np.fromiter(map(self.__getitem__, keys), np.int64, len(keys))
 
     def linked(self, windows: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All linked pairs of some windows, how often each is linked there, and its window's owner."""
@@ -176,7 +178,7 @@ class PieceIds(dict):
     def __missing__(self, word: str) -> bytes:
         before, self.changed = self.changed, False
         ids = self.encoded(word)
-        if not self.changed and len(self) < KNOWN_WORDS:
+        if not self.changed and len(self) < KNOWN_PIECES:
             self[word] = ids
         self.changed |= before
         return ids
@@ -189,17 +191,40 @@ class PieceIds(dict):
         return None if self.changed else ids
 
 
-class Both:
-    """The two tokenizers, and alignments seen so far."""
+class Both(dict):
+    """The two tokenizers, the window of every common word, and alignments seen so far.
+
+    Where all spaces are single, both sides begin a token at each, so a word
+    and the space before it are a window.  A word that the pieces change has an empty key.
+    """
 
     def __init__(self, byte_json: str, piece_model: bytes):
+        super().__init__()
         self.codes, self.pieces = PieceCodes(byte_json, plain=True), PieceIds(piece_model)
         self.windows = WindowAlignments(byte_token_bytes(byte_json), self.pieces.bytes)
 
-    def ids(self, text: str | None) -> tuple[bytes, bytes]:
-        """Ids on both sides, or none if the text is empty or the pieces change it; byte-level tokens never do."""
+    def learn(self, words: set[str]) -> None:
+        """Tokenize words not known yet, all at once."""
+        if len(self.codes) > KNOWN_PIECES:
+            self.codes.clear()
+        new = list(words - self.keys())
+        for word, ids in zip(new, self.pieces.processor.encode(new, num_threads=1)):
+            same = b"".join(map(self.pieces.bytes.__getitem__, ids)) == b" " + word.encode()
+            self[word] = window_key(self.codes[word], np.array(ids, "<u4").tobytes()) if same else b""
+
+    def keys_of(self, texts: list[str | None]) -> list[list[bytes]]:
+        """Keys of each text's windows; none if it is empty or the pieces change it, which byte-level tokens never do."""
+        single = [text.split(" ") if text and not self.codes.OTHER_SPACE.search(" " + text) else [] for text in texts]
+        self.learn(set(chain.from_iterable(single)))
+        keys = [[*map(self.__getitem__, words)] if words else self.between_tokens(text) for text, words in zip(texts, single)]
+        while len(self) > KNOWN_WORDS:
+            self.popitem()
+        return [[] if b"" in found else found for found in keys]
+
+    def between_tokens(self, text: str | None) -> list[bytes]:
+        """The same for one text with any spaces."""
         pieces = self.pieces.of_text(text) if text else None
-        return (self.codes.of_text(" " + text), pieces) if pieces else (b"", b"")
+        return self.windows.keys_between(*(np.frombuffer(x, "<u4") for x in (self.codes.of_text(" " + text), pieces))) if pieces else []
 
 
 def _merged(pairs: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -215,26 +240,24 @@ def stored_ids(docs: DataFrame, shared, digest: str, id_column: str, text_column
 
     def encode(batches):
         both = worker_cache(Both, digest, *shared.value)
-        kinds = [id_column, "row", "a", "b", "pairs", "times"]
+        kinds = [id_column, "row", "windows", "pairs", "times"]
         pairs, times, held = [], [], 0
 
         def counts():
             lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x, pa.int64())) for x in _merged(pairs, times)]
-            return pa.RecordBatch.from_arrays([pa.nulls(1, id_type), pa.nulls(1, pa.int64()), *[pa.nulls(1, pa.binary())] * 2, *lists], kinds)
+            return pa.RecordBatch.from_arrays([pa.nulls(1, id_type), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), *lists], kinds)
 
         for batch in batches:
             id_type = batch.column(0).type
             texts, start = batch.column(1), 0
             while start < batch.num_rows:
-                a, b, size, end = [], [], 0, start
+                size, end = 0, start
                 while end < batch.num_rows and size < SLICE_CHARACTERS:
-                    text = texts[end].as_py()
-                    size += len(text or "")
-                    for side, ids in zip((a, b), both.ids(text)):
-                        side.append(ids)
+                    size += len(texts[end].as_py() or "")
                     end += 1
-                windows, at = both.windows.numbers(*(np.frombuffer(b"".join(side), "<u4") for side in (a, b)))
-                owners = np.searchsorted(np.cumsum([len(x) // 4 for x in a]), at, "right")
+                keys = both.keys_of(texts[start:end].to_pylist())
+                windows = both.windows.numbers([*chain.from_iterable(keys)])
+                owners = np.repeat(np.arange(len(keys)), [len(x) for x in keys])
                 # A pair counts once per document: first leave out repeated windows, then repeated pairs.
                 once = np.unique((owners << 32) + windows)
                 linked, _, owner = both.windows.linked(once & (2**32 - 1), once >> 32)
@@ -244,7 +267,7 @@ def stored_ids(docs: DataFrame, shared, digest: str, id_column: str, text_column
                 held += len(found)
                 both.windows.forget_beyond(KNOWN_WINDOWS)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[start:end], batch.column(2)[start:end], pa.array(a, pa.binary()), pa.array(b, pa.binary()),
+                    [batch.column(0)[start:end], batch.column(2)[start:end], pa.array(map(both.windows.BETWEEN.join, keys), pa.binary()),
                      *[pa.nulls(end - start, pa.list_(pa.int64()))] * 2], kinds)
                 if held > HELD_PAIRS:
                     yield counts()
@@ -253,11 +276,12 @@ def stored_ids(docs: DataFrame, shared, digest: str, id_column: str, text_column
         if held:
             yield counts()
 
-    schema = with_columns(docs, id_column, "row bigint, a binary, b binary, pairs array<bigint>, times array<bigint>")
+    schema = with_columns(docs, id_column, "row bigint, windows binary, pairs array<bigint>, times array<bigint>")
     path = fresh_output_dir(docs.sparkSession, "both-tokens")
     # Ids are small numbers in four bytes each, which this codec halves.
-    (docs.select(id_column, text_column, F.monotonically_increasing_id()).mapInArrow(encode, schema)
-     .write.option("compression", "zstd").parquet(path))
+    with short_batches(docs.sparkSession, BATCH_ROWS):
+        (docs.select(id_column, text_column, F.monotonically_increasing_id()).mapInArrow(encode, schema)
+         .write.option("compression", "zstd").parquet(path))
     return docs.sparkSession.read.parquet(path)
 
 
@@ -309,19 +333,20 @@ def align_tokenizers(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str,
 
     def score(batches):
         both = worker_cache(Both, digest, *shared.value)
-        both.codes.clear()  # texts are all tokenized by now
-        both.pieces.clear()
+        for held in (both, both.codes, both.pieces):  # texts are all tokenized by now
+            held.clear()
         pairs, n, best = known.value
         for batch in batches:
             sizes = np.array([len(x.as_buffer() or b"") // 4 for x in batch.column(2)], np.int64)
             cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // (SLICE_CHARACTERS // 4))) + 1
             for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
                 rows = batch.slice(start, end - start)
-                a, b = ([x.as_py() for x in rows.column(k)] for k in (2, 3))
-                windows, at = both.windows.numbers(*(np.frombuffer(b"".join(side), "<u4") for side in (a, b)))
-                n_a = sizes[start:end]
-                owners = np.searchsorted(np.cumsum(n_a), at, "right")
-                per_document = lambda x, own=owners: pa.array(np.bincount(own, x, len(n_a)).astype(np.int64))
+                keys = [x.split(both.windows.BETWEEN) if x else [] for x in rows.column(2).to_pylist()]
+                windows = both.windows.numbers([*chain.from_iterable(keys)])
+                owners = np.repeat(np.arange(len(keys)), [len(x) for x in keys])
+                per_document = lambda x, own=owners, n=len(keys): pa.array(np.bincount(own, x, n).astype(np.int64))
+                known_sizes = (np.frombuffer(x, np.int64)[windows] for x in (
+                    both.windows.n_first, both.windows.n_second, both.windows.n_groups, both.windows.n_links))
                 # Each of the slice's windows is scored once, and the scores are then added up by document.
                 own, place = np.unique(windows, return_inverse=True)
                 linked, times, window = both.windows.linked(own, np.arange(len(own)))
@@ -334,13 +359,12 @@ def align_tokenizers(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str,
                 if len(pairs):
                     out = pairs[np.minimum(np.searchsorted(pairs, rare), len(pairs) - 1)] != rare
                     rare, rare_times, owner = rare[out], rare_times[out], owner[out]
-                lists = pa.array(np.searchsorted(owner, np.arange(len(n_a) + 1)), pa.int32())
-                texts, bounds = both.windows.texts, np.searchsorted(owners, np.arange(len(n_a) + 1))
+                lists = pa.array(np.searchsorted(owner, np.arange(len(keys) + 1)), pa.int32())
+                texts, bounds = both.windows.texts, np.searchsorted(owners, np.arange(len(keys) + 1))
                 numbers = windows.tolist()
                 groups = [";".join([texts[w] for w in numbers[i:j]]) for i, j in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), rows.column(1), pa.array(n_a), pa.array([len(x) // 4 for x in b], pa.int64()),
-                     per_document(np.frombuffer(both.windows.n_groups, np.int64)[windows]), per_document(np.frombuffer(both.windows.n_links, np.int64)[windows]),
+                    [rows.column(0), rows.column(1), *map(per_document, known_sizes),
                      per_document(tops[place]), per_document(total[place]), pa.array(groups, pa.string()),
                      pa.ListArray.from_arrays(lists, pa.array(rare, pa.int64())), pa.ListArray.from_arrays(lists, pa.array(rare_times, pa.int64()))],
                     [id_column, "row", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups", "rare", "rare_times"])
@@ -348,8 +372,9 @@ def align_tokenizers(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str,
 
     schema = with_columns(docs, id_column, "row bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, "
                                            "count_sum bigint, groups string, rare array<bigint>, rare_times array<bigint>")
-    scored = stored.where("pairs IS NULL").select(id_column, "row", "a", "b").mapInArrow(score, schema)
-    scored = materialize(scored.withColumn("groups", groups(F.col("groups"))), "aligned")
+    scored = stored.where("pairs IS NULL").select(id_column, "row", "windows").mapInArrow(score, schema)
+    with short_batches(spark, BATCH_ROWS):
+        scored = materialize(scored.withColumn("groups", groups(F.col("groups"))), "aligned")
     rest = (scored.select("row", F.explode(F.arrays_zip("rare", "rare_times")).alias("e"))
             .select("row", F.col("e.rare").alias("pair"), F.col("e.rare_times").alias("times"))
             .join(others, "pair").groupBy("row")

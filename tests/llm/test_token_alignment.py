@@ -7,6 +7,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from boreline.llm import token_alignment as ta
+from boreline.llm.arrow_rows import short_batches
 from boreline.llm.token_files import BYTE_TOKENIZER
 from boreline.llm.token_pieces import read_tokenizer, tokenizer_path
 
@@ -70,3 +71,29 @@ def test_words_are_tokenized_as_in_the_whole_text():
 
 def test_no_documents(table):
     assert ta.align_tokenizers(table([]), *FILES).count() == 0
+
+
+def test_tasks_hold_few_texts_at_once(table):
+    spark = table([]).sparkSession
+    sizes = spark.sparkContext.accumulator(0)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+
+    def batches(rows):
+        for batch in rows:
+            sizes.add(batch.num_rows > 3)
+            yield batch
+
+    docs = table([(k, "made-up text", None) for k in range(40)]).select("doc_id").coalesce(1)
+    with short_batches(spark, 3):
+        assert docs.mapInArrow(batches, docs.schema).count() == 40
+    assert sizes.value == 0 and spark.conf.get(setting) == before
+
+
+def test_a_worker_remembers_a_bounded_number_of_words(monkeypatch):
+    monkeypatch.setattr(ta, "KNOWN_WORDS", 5)
+    with open(FILES[0], encoding="utf-8") as a, open(FILES[1], "rb") as b:
+        both = ta.Both(a.read(), b.read())
+    text = "each of these eight words is made up"
+    assert len(both.keys_of([text, None, ""])[0]) == 8 and len(both) == 5
+    assert both.keys_of([text])[0] == both.keys_of([text, "each"])[0]
