@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from boreline.functions.columns import round_doubles
 from boreline.operators import footage, phases, profiles
@@ -140,6 +141,12 @@ def _fingerprints(windows: DataFrame, rows: DataFrame) -> DataFrame:
             .select(*WELL, F.xxhash64("_w", "_n", "_h", "_h2").alias("fingerprint")))
 
 
+def _stored_profiles(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The rows of a stored profile table, without the markers of wells that lost their profile."""
+    stored = spark.read.schema(schema).parquet(table).withColumn("well_info_id", F.col("well_info_id").cast("long"))
+    return stored.where(F.col("depth").isNotNull()).select(*CL_COLUMNS)
+
+
 def profile_table_refresh(spark: SparkSession, source_dir: str, as_of=REPORT_AS_OF,
                           table_dir: str | None = None,
                           digits: int | None = None) -> DataFrame:
@@ -148,7 +155,7 @@ def profile_table_refresh(spark: SparkSession, source_dir: str, as_of=REPORT_AS_
     The table is partitioned by well.  A per-well fingerprint of the window
     and its readings is kept beside it; wells whose fingerprint changed are
     recomputed and their partitions replaced with dynamic partition
-    overwrite, wells that lost their profile get a marker row that readers
+    overwrite, stored wells that lost their profile get a marker row that readers
     skip, and all other partitions are left untouched.
 
     Each run adds a version of the fingerprints after the table is written, so
@@ -177,16 +184,17 @@ def profile_table_refresh(spark: SparkSession, source_dir: str, as_of=REPORT_AS_
     changed = materialize(changed, "changed_wells")
     fresh_rows = rows.join(changed, WELL, "left_semi")
     fresh_windows = windows.join(changed, WELL, "left_semi")
-    prof = _profile(fresh_rows, fresh_windows, "curve_lateral", digits)
-    gone = changed.join(prof.select(*WELL).distinct(), WELL, "left_anti")
-    markers = gone.select(*WELL, *[F.lit(None).cast(prof.schema[c].dataType).alias(c)
-                                   for c in CL_COLUMNS if c != "well_info_id"])
-    update = prof.unionByName(markers.select(*CL_COLUMNS))
-    (update.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    update = prof = materialize(_profile(fresh_rows, fresh_windows, "curve_lateral", digits), "changed_profiles")
+    if path_exists(spark, table):
+        gone = (changed.join(_stored_profiles(spark, table, prof.schema), WELL, "left_semi")
+                .join(prof, WELL, "left_anti"))
+        update = prof.unionByName(gone, allowMissingColumns=True)
+    # Every well is a file of its own, which takes longer than its few rows: a fixed number of tasks share them.
+    (update.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *WELL)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("well_info_id").parquet(table))
     current.coalesce(1).write.parquet(f"{state_path}/version={version + 1}")
-    stored = spark.read.schema(update.schema).parquet(table).withColumn("well_info_id", F.col("well_info_id").cast("long"))
-    return stored.where(F.col("depth").isNotNull()).select(*CL_COLUMNS)
+    return _stored_profiles(spark, table, prof.schema)
 
 
 # Reference SQL (DuckDB over the source tables) stating what the jobs above return.
