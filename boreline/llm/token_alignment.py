@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ KNOWN_WINDOWS = 300_000
 KNOWN_WORDS = 600_000  # whose ids it remembers
 KNOWN_PIECES = 50_000  # from which it puts together the ids of new words
 NEW_WINDOWS = 100_000  # aligned at once
+LINE_WORDS = 50  # new words tokenized as one text
 BATCH_ROWS = 500  # texts that a task holds at once
 SLICE_CHARACTERS = 1_000_000  # text aligned at once, unless one text is longer
 HELD_PAIRS = 1_000_000  # pair counts a task holds before it hands them on
@@ -46,6 +47,17 @@ def piece_token_bytes(processor: sentencepiece.SentencePieceProcessor) -> list[b
             else processor.id_to_piece(i).replace("▁", " ").encode() for i in range(processor.get_piece_size())]
 
 
+def looked_up(known: dict, keys: list, learn: Callable[[list], None]) -> list:
+    """What is known of each key; ``learn`` first adds those that are new."""
+    found = [*map(known.get, keys)]
+    unknown = [k for k, value in enumerate(found) if value is None]
+    if unknown:
+        learn([*{keys[k] for k in unknown}])
+    for k in unknown:
+        found[k] = known[keys[k]]
+    return found
+
+
 def window_key(a: bytes, b: bytes) -> bytes:
     """A window's key from its ids on both sides."""
     return a + b"\xff\xff\xff\xff" + b
@@ -76,7 +88,11 @@ class WindowAlignments(dict):
         self.keys_held: list[bytes] = []
 
     def _learn(self, keys: list[bytes]) -> None:
-        """Align new windows, all at once."""
+        """Align new windows, many at once."""
+        for k in range(0, len(keys), NEW_WINDOWS):
+            self._align(keys[k:k + NEW_WINDOWS])
+
+    def _align(self, keys: list[bytes]) -> None:
         ids = np.frombuffer(b"".join(keys), "<u4")
         cuts = np.flatnonzero(ids == self.SEPARATOR)
         stops = np.cumsum([len(k) // 4 for k in keys])
@@ -145,10 +161,7 @@ class WindowAlignments(dict):
 
     def numbers(self, keys: list[bytes]) -> np.ndarray:
         """The numbers of some windows; new ones are aligned first."""
-        new = list(set(keys) - self.keys())
-        for k in range(0, len(new), NEW_WINDOWS):
-            self._learn(new[k:k + NEW_WINDOWS])
-        return np.fromiter(map(self.__getitem__, keys), np.int64, len(keys))
+        return np.array(looked_up(self, keys, self._learn), np.int64)
 
     def linked(self, windows: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All linked pairs of some windows, how often each is linked there, and its window's owner."""
@@ -203,20 +216,26 @@ class Both(dict):
         self.codes, self.pieces = PieceCodes(byte_json, plain=True), PieceIds(piece_model)
         self.windows = WindowAlignments(byte_token_bytes(byte_json), self.pieces.bytes)
 
-    def learn(self, words: set[str]) -> None:
-        """Tokenize words not known yet, all at once."""
-        if len(self.codes) > KNOWN_PIECES:
-            self.codes.clear()
-        new = list(words - self.keys())
-        for word, ids in zip(new, self.pieces.processor.encode(new, num_threads=1)):
-            same = b"".join(map(self.pieces.bytes.__getitem__, ids)) == b" " + word.encode()
-            self[word] = window_key(self.codes[word], np.array(ids, "<u4").tobytes()) if same else b""
+    def learn(self, words: list[str]) -> None:
+        """Tokenize new words, many in a row as if they were a text."""
+        lines = [words[k:k + LINE_WORDS] for k in range(0, len(words), LINE_WORDS)]
+        for line, ids in zip(lines, self.pieces.processor.encode([*map(" ".join, lines)], num_threads=1)):
+            keys = self.keys_from(" " + " ".join(line), ids)
+            if len(keys) != len(line):  # the pieces change one of these words
+                keys = [b"".join(self.keys_from(" " + word, self.pieces.processor.encode(word))) for word in line]
+            self.update(zip(line, keys))
+
+    def keys_from(self, text: str, pieces: list[int]) -> list[bytes]:
+        """Keys of a text's windows from its pieces; none if these change it."""
+        if b"".join(map(self.pieces.bytes.__getitem__, pieces)) != text.encode():
+            return []
+        return self.windows.keys_between(np.array(self.codes.tokenizer.encode(text, add_special_tokens=False).ids, "<u4"), np.array(pieces, "<u4"))
 
     def keys_of(self, texts: list[str | None]) -> list[list[bytes]]:
         """Keys of each text's windows; none if it is empty or the pieces change it, which byte-level tokens never do."""
         single = [text.split(" ") if text and not self.codes.OTHER_SPACE.search(" " + text) else [] for text in texts]
-        self.learn(set(chain.from_iterable(single)))
-        keys = [[*map(self.__getitem__, words)] if words else self.between_tokens(text) for text, words in zip(texts, single)]
+        found = iter(looked_up(self, [*chain.from_iterable(single)], self.learn))
+        keys = [[*islice(found, len(words))] if words else self.between_tokens(text) for text, words in zip(texts, single)]
         while len(self) > KNOWN_WORDS:
             self.popitem()
         return [[] if b"" in found else found for found in keys]

@@ -97,3 +97,27 @@ def test_a_worker_remembers_a_bounded_number_of_words(monkeypatch):
     text = "each of these eight words is made up"
     assert len(both.keys_of([text, None, ""])[0]) == 8 and len(both) == 5
     assert both.keys_of([text])[0] == both.keys_of([text, "each"])[0]
+
+
+class Counting:
+    """Anything, with the number of times that it is used."""
+
+    def __init__(self, thing):
+        self.thing, self.uses = thing, 0
+
+    def __getattr__(self, name):
+        self.uses += 1
+        return getattr(self.thing, name)
+
+
+def test_new_words_are_tokenized_many_at_once():
+    with open(FILES[0], encoding="utf-8") as a, open(FILES[1], "rb") as b:
+        files = a.read(), b.read()
+    both, alone = ta.Both(*files), ta.Both(*files)
+    both.codes.tokenizer = Counting(both.codes.tokenizer)
+    # Made-up words; the pieces change only the very last, "a▁".
+    words = [f"{stem}{k}{mark}" for k in range(50) for stem, mark in (("größe", "!?"), ("word", ".\nnext"))]
+    [keys] = both.keys_of([" ".join(words)])
+    assert both.codes.tokenizer.uses < 10
+    assert keys == [key for word in words for key in alone.keys_of([word])[0]]
+    assert both.keys_of([" ".join([*words, "new", "a▁"]), "new"]) == [[], alone.keys_of(["new"])[0]]
